@@ -29,6 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT or (not isinstance(v, (str, bytes, list, tuple)) and pd.api.types.is_scalar(v) and pd.isna(v)):
+        return None
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return str(pd.Timestamp(v).date()) if getattr(v, "hour", 0) == 0 and getattr(v, "minute", 0) == 0 \
             and getattr(v, "second", 0) == 0 and getattr(v, "microsecond", 0) == 0 else str(pd.Timestamp(v))
