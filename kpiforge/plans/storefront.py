@@ -175,12 +175,13 @@ def _edge_check(cols, label: str):
 
 
 def rfm_scores(rfm: DataFrame, approximate: bool = False, relative_rank_error: float = 0.001,
-               rows_per_bucket: int | None = None) -> DataFrame:
+               rows_per_bucket: int | None = None, allow_equal_edges: bool = False) -> DataFrame:
     """Quartile scores 1-4 for recency (reversed), frequency rank and monetary, and their sum.
 
     Edges are the 0/25/50/75/100% quantiles; a value's bin is 1 plus the number
     of inner edges it exceeds. Frequency is scored by its unique rank ordered by
     (frequency, customer_id). Repeated edges fail the job, unless
+    ``allow_equal_edges`` is set (repeated edges then leave bins empty) or
     ``approximate`` is set, which takes recency and monetary edges from a
     quantile sketch instead.
     """
@@ -200,7 +201,7 @@ def rfm_scores(rfm: DataFrame, approximate: bool = False, relative_rank_error: f
     edges = edges.crossJoin(n)
     for i in range(5):
         edges = edges.withColumn(f"f_e{i}", F.lit(1.0) + (F.col("__n") - 1) * F.lit(probs[i]))
-    if not approximate:
+    if not (approximate or allow_equal_edges):
         edges = edges.withColumn("__ok", _edge_check([f"r_{e}" for e in names], "recency")
                                  & _edge_check([f"m_{e}" for e in names], "monetary")
                                  & _edge_check([f"f_{e}" for e in names], "frequency rank"))
