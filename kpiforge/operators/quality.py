@@ -40,12 +40,12 @@ def split_invalid(df: DataFrame, invalid: Column) -> tuple[DataFrame, DataFrame]
 
 
 def null_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 3.0,
-                  flag_col: str | None = None) -> DataFrame:
+                  flag_col: str | None = None, sizes: tuple[int, int] | None = None) -> DataFrame:
     """Blank values above the group's ``Q3 + k * (Q3 - Q1)``; the fence is upper-only and strict.
 
     With ``flag_col`` the row also records whether its value was blanked.
     """
-    q = exact_quantiles(df, column, [0.25, 0.75], by, names=["__q1", "__q3"])
+    q = exact_quantiles(df, column, [0.25, 0.75], by, names=["__q1", "__q3"], sizes=sizes)
     fenced = join_on(df, q, list(by), "left")
     fence = F.col("__q3") + F.lit(k) * (F.col("__q3") - F.col("__q1"))
     fenced = fenced.withColumn("__out", F.coalesce(F.col(column) > fence, F.lit(False)))
@@ -56,9 +56,10 @@ def null_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float =
     return out.drop("__q1", "__q3", "__out")
 
 
-def fill_group_median(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+def fill_group_median(df: DataFrame, column: str, by: Sequence[str],
+                      sizes: tuple[int, int] | None = None) -> DataFrame:
     """Fill NULLs with the exact median of the group's non-NULL values; an all-NULL group stays NULL."""
-    med = exact_quantiles(df, column, [0.5], by, names=["__med"])
+    med = exact_quantiles(df, column, [0.5], by, names=["__med"], sizes=sizes)
     joined = join_on(df, med, list(by), "left")
     dtype = df.schema[column].dataType
     return joined.withColumn(column, F.coalesce(F.col(column), F.col("__med").cast(dtype))).drop("__med")

@@ -53,13 +53,22 @@ def _prob_names(probs: Sequence[float], names: Sequence[str] | None) -> list[str
     return [f"p{int(round(p * 100))}" for p in probs]
 
 
+def input_sizes(df: DataFrame, value: str, by: Sequence[str] = ()) -> tuple[int, int]:
+    """(non-NULL values, approximate number of groups) of ``df``: the sizes that choose a quantile plan."""
+    group_key = F.struct(*[F.col(b) for b in by]) if by else F.lit(0)
+    row = df.agg(F.count(F.col(value)).alias("n"), F.approx_count_distinct(group_key).alias("g")).first()
+    return int(row["n"]), int(row["g"])
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                     names: Sequence[str] | None = None, in_memory_limit: int | None = None,
-                    rows_per_bucket: int | None = None) -> DataFrame:
+                    rows_per_bucket: int | None = None, sizes: tuple[int, int] | None = None) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``by`` group; NULLs are ignored.
 
     Returns one row per group present with a non-NULL value, columns ``by`` and
-    one double per probability. Groups with only NULLs are absent.
+    one double per probability. Groups with only NULLs are absent. ``sizes``
+    may give upper bounds (values, groups) already known to the caller, which
+    saves the sizing job.
     """
     by = list(by)
     names = _prob_names(probs, names)
@@ -67,9 +76,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     data = df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
 
-    group_key = F.struct(*[F.col(b) for b in by]) if by else F.lit(0)
-    sizes = data.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(group_key).alias("g")).first()
-    n_rows, n_groups = int(sizes["n"]), int(sizes["g"])
+    n_rows, n_groups = sizes if sizes is not None else input_sizes(data, "__v", by)
 
     if n_rows <= in_memory_limit:
         q = F.percentile(F.col("__v"), F.array(*[F.lit(float(p)) for p in probs]))

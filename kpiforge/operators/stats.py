@@ -122,33 +122,27 @@ def standardize(df: DataFrame, columns: Sequence[str], prefix: str = "z_", keep:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows, as (x, y, correlation).
 
-    NULL where either side is constant; the diagonal is 1 otherwise. One
-    aggregate computes the co-moments of all pairs.
+    NULL where either side is constant; the diagonal is 1 otherwise. Each row
+    is expanded into its (pair, x, y) values and one grouped aggregate, partial
+    per task, computes the co-moments of all pairs.
     """
     columns = list(columns)
-    aggs, pairs = [], []
-    for i, x in enumerate(columns):
-        for j, y in enumerate(columns):
-            if j < i:
-                continue
-            k = len(pairs)
-            pairs.append((i, j))
-            xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
-            aggs += [F.regr_sxy(yd, xd).alias(f"__sxy{k}"), F.regr_sxx(yd, xd).alias(f"__sxx{k}"),
-                     F.regr_syy(yd, xd).alias(f"__syy{k}")]
-    m = df.agg(*aggs)
-    entries = []
-    for k, (i, j) in enumerate(pairs):
-        sxy, sxx, syy = F.col(f"__sxy{k}"), F.col(f"__sxx{k}"), F.col(f"__syy{k}")
-        if i == j:
-            corr = F.when(sxx > 0, F.lit(1.0))
-        else:
-            corr = F.when((sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
-        entries.append(F.struct(F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"), corr.alias("correlation")))
-        if i != j:
-            entries.append(F.struct(F.lit(columns[j]).alias("x"), F.lit(columns[i]).alias("y"),
-                                    corr.alias("correlation")))
-    return m.select(F.inline(F.array(*entries)))
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    expanded = df.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(columns[i]).cast("double").alias("x"),
+                 F.col(columns[j]).cast("double").alias("y"))
+        for k, (i, j) in enumerate(pairs)])).alias("p")).select("p.*")
+    moments = expanded.groupBy("k").agg(F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+                                        F.regr_syy("y", "x").alias("syy"))
+    names = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"))
+                      for k, (i, j) in enumerate(pairs)])
+    pair_names = df.sparkSession.range(1).select(F.inline(names))
+    sxy, sxx, syy = F.col("sxy"), F.col("sxx"), F.col("syy")
+    corr = (F.when((F.col("x") == F.col("y")) & (sxx > 0), F.lit(1.0))
+            .when((F.col("x") != F.col("y")) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy))))
+    upper = F.broadcast(pair_names).join(moments, "k", "left").select("x", "y", corr.alias("correlation"))
+    lower = upper.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "correlation")
+    return upper.unionByName(lower)
 
 
 def box_stats(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.expressions import (label_by_rules, money_text, month_diff, month_start, net_revenue,
                                             percent_text)
 from kpiforge.operators.joins import join_on
-from kpiforge.operators.quality import (audit_table, dedupe_exact, fill_group_median, fill_median,
-                                        null_outliers, standardize_values)
+from kpiforge.operators.quality import (AUDIT_SCHEMA, audit_table, dedupe_exact, fill_group_median,
+                                        fill_median, null_outliers, standardize_values)
 from kpiforge.operators.quantiles import approx_quantiles, exact_quantiles
 from kpiforge.operators.ranking import global_rank, quantile_bin
-from kpiforge.session import materialize, run_folder
+from kpiforge.session import materialize, run_folder, run_parallel
 from kpiforge.sources.tables import read_table, write_table
 
 # Known misspellings of shopper countries and their canonical names (whole, case-sensitive values).
@@ -35,9 +35,11 @@ PURCHASE_COLUMNS = ["order_id", "customer_id", "order_date", "product_category",
 
 
 class CleanedPurchases(NamedTuple):
-    orders: DataFrame    # cleaned rows with revenue
-    returns: DataFrame   # rows with negative quantity, set aside
-    audit: DataFrame     # one row per cleaning step
+    orders: DataFrame      # cleaned rows with revenue
+    returns: DataFrame     # rows with negative quantity, set aside
+    audit: DataFrame       # one row per cleaning step
+    flagged: DataFrame     # cleaned rows with revenue and the per-row step flags
+    early_counts: dict     # raw, dedup, returns, null_qty, null_cat
 
 
 def read_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,11 +50,29 @@ def read_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shoppers")
 
 
+def _screened() -> Column:
+    return (F.col("quantity") >= 0) & F.col("product_category").isNotNull()
+
+
 def screened_purchases(purchases: DataFrame) -> DataFrame:
     """Steps 1-3: exact copies dropped, rows with NULL or negative quantity dropped, NULL category dropped."""
-    return (dedupe_exact(purchases)
-            .where(F.col("quantity") >= 0)
-            .where(F.col("product_category").isNotNull()))
+    return dedupe_exact(purchases).where(_screened())
+
+
+AUDIT_STEPS = ("dedupe_exact", "drop_returns", "drop_missing_quantity", "drop_missing_category",
+               "null_price_outliers", "fill_discount", "fill_price")
+
+
+def audit_rows(c: dict) -> list[tuple]:
+    """The seven audit rows (step_no, step, rows_before, rows_affected, rows_after) from step counts."""
+    after_returns = c["dedup"] - c["returns"]
+    after_qty = after_returns - c["null_qty"]
+    after_cat = after_qty - c["null_cat"]
+    final = c["final"]
+    spans = [(c["raw"], c["raw"] - c["dedup"], c["dedup"]), (c["dedup"], c["returns"], after_returns),
+             (after_returns, c["null_qty"], after_qty), (after_qty, c["null_cat"], after_cat),
+             (after_cat, c["outliers"], final), (final, c["null_disc"], final), (final, c["null_price"], final)]
+    return [(i + 1, name, int(b), int(a), int(o)) for i, (name, (b, a, o)) in enumerate(zip(AUDIT_STEPS, spans))]
 
 
 def clean_purchases(purchases: DataFrame, outlier_k: float = OUTLIER_K, checkpoint: bool = True) -> CleanedPurchases:
@@ -62,37 +82,50 @@ def clean_purchases(purchases: DataFrame, outlier_k: float = OUTLIER_K, checkpoi
     and drop NULL quantities; (3) drop NULL categories; (4) blank unit prices
     above the category's Q3 + k*IQR; (5) NULL discount becomes 0; (6) NULL price
     becomes the category's median after step 4; (7) revenue.
+
+    The deduplicated rows are written once; one aggregate over them gives the
+    early audit counts and the sizes that choose the quantile plans.
     """
+    spark = purchases.sparkSession
     deduped = dedupe_exact(purchases)
     if checkpoint:
-        deduped = materialize(deduped)
+        deduped = materialize(deduped, "purchases_deduped")
+    keep = _screened()
+    early = deduped.agg(
+        F.count(F.lit(1)).alias("dedup"),
+        F.count_if(F.col("quantity") < 0).alias("returns"),
+        F.count_if(F.col("quantity").isNull()).alias("null_qty"),
+        F.count_if((F.col("quantity") >= 0) & F.col("product_category").isNull()).alias("null_cat"),
+        F.count_if(keep & F.col("unit_price").isNotNull()).alias("priced"),
+        F.approx_count_distinct(F.when(keep, F.col("product_category"))).alias("categories")).first().asDict()
+    early["raw"] = purchases.count()
+    sizes = (int(early["priced"]), int(early["categories"]))
+
     returns = deduped.where(F.col("quantity") < 0)
-    screened = deduped.where(F.col("quantity") >= 0).where(F.col("product_category").isNotNull())
-    blanked = null_outliers(screened, "unit_price", ["product_category"], outlier_k, flag_col="__outlier")
+    screened = deduped.where(keep)
+    blanked = null_outliers(screened, "unit_price", ["product_category"], outlier_k, flag_col="__outlier",
+                            sizes=sizes)
     flagged = (blanked
                .withColumn("__disc_null", F.col("discount_pct").isNull())
                .withColumn("__price_null", F.col("unit_price").isNull())
                .fillna({"discount_pct": 0.0}))
-    filled = fill_group_median(flagged, "unit_price", ["product_category"])
+    filled = fill_group_median(flagged, "unit_price", ["product_category"], sizes=sizes)
     with_revenue = filled.withColumn("revenue", net_revenue("unit_price", "quantity", "discount_pct"))
     orders = with_revenue.select(*PURCHASE_COLUMNS, "revenue")
 
-    raw = purchases.agg(F.count(F.lit(1)).alias("raw"))
-    early = deduped.agg(
-        F.count(F.lit(1)).alias("dedup"),
-        F.count_if(F.col("quantity") < 0).alias("returns"),
-        F.count_if(F.col("quantity").isNull()).alias("null_qty"),
-        F.count_if((F.col("quantity") >= 0) & F.col("product_category").isNull()).alias("null_cat"))
+    early_row = spark.createDataFrame(
+        [tuple(int(early[k]) for k in ("raw", "dedup", "returns", "null_qty", "null_cat"))],
+        "raw long, dedup long, returns long, null_qty long, null_cat long")
     late = with_revenue.agg(
         F.count(F.lit(1)).alias("final"),
         F.count_if("__outlier").alias("outliers"),
         F.count_if("__disc_null").alias("null_disc"),
         F.count_if("__price_null").alias("null_price"))
-    counts = (raw.crossJoin(early).crossJoin(late)
+    counts = (early_row.crossJoin(late)
               .withColumn("after_returns", F.col("dedup") - F.col("returns"))
               .withColumn("after_qty", F.col("after_returns") - F.col("null_qty"))
               .withColumn("after_cat", F.col("after_qty") - F.col("null_cat")))
-    audit = audit_table(purchases.sparkSession, counts, [
+    audit = audit_table(spark, counts, [
         ("dedupe_exact", "raw", F.col("raw") - F.col("dedup"), "dedup"),
         ("drop_returns", "dedup", "returns", "after_returns"),
         ("drop_missing_quantity", "after_returns", "null_qty", "after_qty"),
@@ -101,7 +134,26 @@ def clean_purchases(purchases: DataFrame, outlier_k: float = OUTLIER_K, checkpoi
         ("fill_discount", "final", "null_disc", "final"),
         ("fill_price", "final", "null_price", "final"),
     ])
-    return CleanedPurchases(orders, returns.select(*PURCHASE_COLUMNS), audit)
+    return CleanedPurchases(orders, returns.select(*PURCHASE_COLUMNS), audit, with_revenue, early)
+
+
+def write_cleaned_purchases(cleaned: CleanedPurchases, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the cleaned orders, the returns and the audit below ``out``; return (orders, audit) as written.
+
+    The late audit counts are observed while the cleaned table is written, so
+    the audit costs no extra pass over the data.
+    """
+    spark = cleaned.orders.sparkSession
+    observed = Observation("purchase_cleaning")
+    rows = cleaned.flagged.observe(
+        observed, F.count(F.lit(1)).alias("final"), F.count_if("__outlier").alias("outliers"),
+        F.count_if("__disc_null").alias("null_disc"), F.count_if("__price_null").alias("null_price"))
+    run_parallel(lambda: write_table(rows.select(*PURCHASE_COLUMNS, "revenue"), f"{out}/orders"),
+                 lambda: write_table(cleaned.returns, f"{out}/returns"))
+    counts = {**cleaned.early_counts, **{k: int(v) for k, v in observed.get.items()}}
+    audit = spark.createDataFrame(audit_rows(counts), AUDIT_SCHEMA)
+    write_table(audit.coalesce(1), f"{out}/audit")
+    return spark.read.parquet(f"{out}/orders"), spark.read.parquet(f"{out}/audit")
 
 
 def price_outlier_report(purchases: DataFrame, outlier_k: float = OUTLIER_K) -> DataFrame:
@@ -350,18 +402,14 @@ def orphan_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
 def run_storefront_order_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean purchases; write the cleaned table, the returns and the audit; return the cleaned table."""
     out = run_folder(spark, "storefront_order_cleaning")
-    cleaned = clean_purchases(read_purchases(spark, tables_dir))
-    write_table(cleaned.orders, f"{out}/orders")
-    write_table(cleaned.returns, f"{out}/returns")
-    write_table(cleaned.audit, f"{out}/audit")
-    return spark.read.parquet(f"{out}/orders")
+    orders, _ = write_cleaned_purchases(clean_purchases(read_purchases(spark, tables_dir)), out)
+    return orders
 
 
 def run_order_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "order_quality_audit")
-    cleaned = clean_purchases(read_purchases(spark, tables_dir))
-    write_table(cleaned.audit.coalesce(1), f"{out}/audit")
-    return spark.read.parquet(f"{out}/audit")
+    _, audit = write_cleaned_purchases(clean_purchases(read_purchases(spark, tables_dir)), out)
+    return audit
 
 
 def run_purchase_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,29 +496,36 @@ def storefront_report(spark: SparkSession, tables_dir: str, out: str | None = No
     """The whole storefront job: every table it publishes is written below ``out``.
 
     Writes the standardized shoppers, cleaning audit, cleaned orders, returns,
-    per-customer RFM table, segment summary, monthly and category revenue,
-    activity cohort matrix and the KPI row. Later steps read the written
-    tables, so each stage runs once.
+    orphan purchases, per-customer RFM table, segment summary, monthly and
+    category revenue, activity cohort matrix and the KPI row. Later steps read
+    the written tables, so each stage runs once; independent tables are
+    written as concurrent jobs.
     """
     out = out or run_folder(spark, "storefront_report")
     shoppers = read_shoppers(spark, tables_dir)
-    write_table(standardize_shoppers(shoppers), f"{out}/shoppers_standardized")
-    shoppers_std = spark.read.parquet(f"{out}/shoppers_standardized")
+    purchases = read_purchases(spark, tables_dir)
 
-    cleaned = clean_purchases(read_purchases(spark, tables_dir))
-    write_table(cleaned.orders, f"{out}/orders_clean")
-    write_table(cleaned.returns, f"{out}/returns")
-    write_table(cleaned.audit.coalesce(1), f"{out}/cleaning_audit")
-    orders = spark.read.parquet(f"{out}/orders_clean")
-    write_table(orphan_purchases(read_purchases(spark, tables_dir), shoppers), f"{out}/orphan_purchases")
-
-    write_table(rfm_segments(rfm_scores(materialize(rfm_metrics(orders)))), f"{out}/rfm_segments")
-    segments = spark.read.parquet(f"{out}/rfm_segments")
-    write_table(segment_summary(segments).coalesce(1), f"{out}/segment_summary")
-    write_table(monthly_revenue(orders), f"{out}/monthly_revenue")
-    write_table(category_revenue(orders), f"{out}/category_revenue")
-    write_table(activity_retention(orders, shoppers_std), f"{out}/activity_retention")
-    write_table(sales_kpis(orders, segments).coalesce(1), f"{out}/sales_kpis")
+    def shoppers_step():
+        write_table(standardize_shoppers(shoppers), f"{out}/shoppers_standardized")
+
+    def orders_step():
+        write_cleaned_purchases(clean_purchases(purchases), out)
+
+    run_parallel(shoppers_step, orders_step,
+                 lambda: write_table(orphan_purchases(purchases, shoppers), f"{out}/orphan_purchases"))
+    shoppers_std = spark.read.parquet(f"{out}/shoppers_standardized")
+    orders = spark.read.parquet(f"{out}/orders")
+
+    def segments_step():
+        write_table(rfm_segments(rfm_scores(materialize(rfm_metrics(orders), "rfm_metrics"))), f"{out}/rfm_segments")
+        segments = spark.read.parquet(f"{out}/rfm_segments")
+        run_parallel(lambda: write_table(segment_summary(segments).coalesce(1), f"{out}/segment_summary"),
+                     lambda: write_table(sales_kpis(orders, segments).coalesce(1), f"{out}/sales_kpis"))
+
+    run_parallel(segments_step,
+                 lambda: write_table(monthly_revenue(orders), f"{out}/monthly_revenue"),
+                 lambda: write_table(category_revenue(orders), f"{out}/category_revenue"),
+                 lambda: write_table(activity_retention(orders, shoppers_std), f"{out}/activity_retention"))
     return StorefrontReport(out, spark.read.parquet(f"{out}/segment_summary"))
 
 
@@ -480,8 +535,8 @@ def run_storefront_segment_report(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "sales_kpis")
-    orders = materialize(_cleaned(spark, tables_dir))
-    segments = rfm_segments(rfm_scores(materialize(rfm_metrics(orders))))
+    orders = materialize(_cleaned(spark, tables_dir), "orders_clean")
+    segments = rfm_segments(rfm_scores(materialize(rfm_metrics(orders), "rfm_metrics")))
     write_table(sales_kpis(orders, segments).coalesce(1), f"{out}/kpis")
     return spark.read.parquet(f"{out}/kpis")
 

@@ -69,12 +69,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a parquet table in the shared output folder and continue from the written copy.
 
     Used where a job reads an intermediate several times (sizes, split points,
-    then the join itself): the lineage is cut, and a lost executor does not
-    force the upstream shuffles to run again.
+    then the join itself): upstream shuffles run once, the lineage is cut, a
+    lost executor does not force them to run again, and later reads prune
+    columns and push filters into the scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, f"_stages/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def run_parallel(*tasks):
+    """Run independent write tasks (functions of no arguments) as concurrent Spark jobs; return their results."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
