@@ -20,6 +20,7 @@ from kpiforge.operators.quality import (AUDIT_SCHEMA, audit_table, dedupe_exact,
                                         fill_median, null_outliers, standardize_values)
 from kpiforge.operators.quantiles import approx_quantiles, exact_quantiles
 from kpiforge.operators.ranking import global_rank, quantile_bin
+from kpiforge.operators.relational import arg_max
 from kpiforge.session import materialize, run_folder, run_parallel
 from kpiforge.sources.tables import read_table, write_table
 
@@ -351,8 +352,7 @@ def sales_kpis(orders: DataFrame, segments: DataFrame) -> DataFrame:
     totals = orders.agg(F.sum("revenue").alias("total_revenue"),
                         F.count_distinct("order_id").alias("total_orders"))
     per_cat = orders.groupBy("product_category").agg(F.sum("revenue").alias("__rev"))
-    top = per_cat.agg(F.min_by("product_category",
-                               F.struct(-F.col("__rev"), F.col("product_category"))).alias("top_category"))
+    top = arg_max(per_cat, "product_category", "__rev", out="top_category")
     seg = segments.agg(
         F.try_divide(F.count_if(F.col("segment") == "Champions").cast("double"),
                      F.count(F.lit(1)).cast("double")).alias("champions_share"),

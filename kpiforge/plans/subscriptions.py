@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.expressions import clip, month_diff, month_start, round_half_even
 from kpiforge.operators.quality import audit_table, dedupe_ignoring, missing_profile
+from kpiforge.operators.relational import pivot_matrix
 from kpiforge.operators.scoring import rule_score
 from kpiforge.operators.stats import box_stats, chi_square_tests, welch_tests
 from kpiforge.session import materialize, run_folder
@@ -131,12 +132,15 @@ def survival_retention(subs: DataFrame, obs_end=OBS_END, max_offset: int = MAX_O
 
 
 def survival_grid(retention: DataFrame, cohorts: int = 12, offsets: int = 7) -> DataFrame:
-    """The first ``cohorts`` cohort months by the first ``offsets`` offsets, one column per offset."""
+    """The first ``cohorts`` cohort months by offsets 0..offsets-1, one column per offset (m0, m1, ...).
+
+    Offsets past the observation end have no cell and show as NULL.
+    """
     first = retention.select("cohort_month").distinct().orderBy("cohort_month").limit(cohorts)
     kept = retention.join(F.broadcast(first), "cohort_month", "left_semi").where(F.col("month_offset") < offsets)
-    wide = kept.groupBy("cohort_month").pivot("month_offset", list(range(offsets))).agg(F.first("retained_pct"))
-    wide = first.join(wide, "cohort_month", "left")
-    return wide.select("cohort_month", *[F.col(str(k)).cast("double").alias(f"m{k}") for k in range(offsets)])
+    wide = pivot_matrix(kept, "cohort_month", "month_offset", "retained_pct", list(range(offsets)), prefix="m")
+    return first.join(wide, "cohort_month", "left").select(
+        "cohort_month", *[F.col(f"m{k}").cast("double").alias(f"m{k}") for k in range(offsets)])
 
 
 def churn_chi_square(cleaned: DataFrame) -> DataFrame:

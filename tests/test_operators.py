@@ -125,3 +125,21 @@ def test_seeded_hash_is_md5_prefix(spark):
     got = [r.h for r in df.select(seeded_hash("k", "sample", 42).alias("h")).collect()]
     want = [int(hashlib.md5(f"42|sample|{k}".encode()).hexdigest()[:8], 16) for k in ("ORD000000001", "ORD999")]
     assert got == want
+
+
+def test_relational_helpers(spark):
+    from kpiforge.operators.relational import (arg_max, calendar_spine, matrix_head, normalize_to_base,
+                                               pivot_matrix, previous_period, top_k, value_shares)
+
+    df = spark.createDataFrame([("a", 0, 2.0), ("a", 1, 4.0), ("b", 1, 3.0), ("b", 2, 1.0)], "g string, p int, v double")
+    assert {r.g: r.share for r in value_shares(df, "g").collect()} == {"a": 0.5, "b": 0.5}
+    wide = {r.g: (r.c0, r.c1, r.c2) for r in pivot_matrix(df, "g", "p", "v", [0, 1, 2], prefix="c").collect()}
+    assert wide == {"a": (2.0, 4.0, None), "b": (None, 3.0, 1.0)}
+    norm = {(r.g, r.p): r.n for r in normalize_to_base(df, ["g"], "p", "v", 0, "n").collect()}
+    assert norm == {("a", 0): 1.0, ("a", 1): 2.0, ("b", 1): None, ("b", 2): None}
+    prev = {(r.g, r.p): r.prev for r in previous_period(df, "p", "v", "prev", by=["g"]).collect()}
+    assert prev == {("a", 0): None, ("a", 1): 2.0, ("b", 1): None, ("b", 2): 3.0}
+    assert [r.v for r in top_k(df, [F.col("v").desc(), F.col("g")], 2).collect()] == [4.0, 3.0]
+    assert arg_max(df, "g", "v").first()[0] == "a"
+    assert matrix_head(df, "g", "p", rows=1, columns=2).count() == 2
+    assert calendar_spine(spark, "2024-01-30", "2024-02-02").count() == 4
