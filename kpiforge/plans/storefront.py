@@ -382,6 +382,20 @@ def sales_cube(orders: DataFrame, shoppers_std: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"))
 
 
+def channel_revenue(orders: DataFrame, shoppers_std: DataFrame) -> DataFrame:
+    """Cleaned revenue, distinct orders and buyers by the shopper's acquisition channel and standardized country.
+
+    Orders of customers missing from shoppers drop out (inner join); order
+    lines are first summed per (customer, order), so repeated lines shrink
+    before the join.
+    """
+    per_customer = orders.groupBy("customer_id", "order_id").agg(F.sum("revenue").alias("__rev"))
+    joined = per_customer.join(shoppers_std.select("customer_id", "acquisition_channel", "country"), "customer_id")
+    return joined.groupBy("acquisition_channel", "country").agg(
+        F.sum("__rev").alias("revenue"), F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("buyers"))
+
+
 def purchase_returns(purchases: DataFrame) -> DataFrame:
     """Rows with negative quantity after exact copies are dropped."""
     return dedupe_exact(purchases).where(F.col("quantity") < 0).select(*PURCHASE_COLUMNS)
@@ -483,6 +497,10 @@ def run_storefront_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame
     return sales_cube(_cleaned(spark, tables_dir), standardize_shoppers(read_shoppers(spark, tables_dir)))
 
 
+def run_storefront_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_revenue(_cleaned(spark, tables_dir), standardize_shoppers(read_shoppers(spark, tables_dir)))
+
+
 def run_orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_purchases(read_purchases(spark, tables_dir), read_shoppers(spark, tables_dir))
 

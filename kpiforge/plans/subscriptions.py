@@ -165,8 +165,9 @@ def exposure_months(obs_end=OBS_END) -> Column:
     return F.greatest(F.lit(1), month_diff("signup_date", end))
 
 
-def exposure_churn_rate(cleaned: DataFrame, obs_end=OBS_END) -> DataFrame:
-    per = cleaned.groupBy("plan").agg(F.count_if(F.col("is_churned")).cast("long").alias("churned"),
+def exposure_churn_rate(cleaned: DataFrame, obs_end=OBS_END, by: str = "plan") -> DataFrame:
+    """Churned customers over customer-months observed, per ``by`` (plan by default)."""
+    per = cleaned.groupBy(by).agg(F.count_if(F.col("is_churned")).cast("long").alias("churned"),
                                       F.sum(exposure_months(obs_end)).cast("long").alias("exposure_months"))
     return per.withColumn("monthly_churn_rate", F.try_divide(F.col("churned").cast("double"),
                                                              F.col("exposure_months").cast("double")))
@@ -319,6 +320,11 @@ def run_exposure_churn_rate(spark, tables_dir):
     return exposure_churn_rate(_cleaned(spark, tables_dir))
 
 
+def run_exposure_churn_by_channel(spark, tables_dir):
+    """Monthly churn rate per acquisition channel: where churn comes from, beside the per-plan view."""
+    return exposure_churn_rate(_cleaned(spark, tables_dir), by="acquisition_channel")
+
+
 def run_ltv_by_plan(spark, tables_dir):
     return ltv_by_plan(_cleaned(spark, tables_dir))
 
