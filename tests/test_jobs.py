@@ -172,3 +172,19 @@ def test_orphan_scan_prunes_columns(spark):
     df = storefront.orphan_purchases(storefront.read_purchases(spark, tables()), storefront.read_shoppers(spark, tables()))
     text = plan_text(df)
     assert "ReadSchema: struct<customer_id:string,order_date:date>" in text
+
+
+def test_large_scale_paths_give_the_same_cleaning_and_scores(spark, monkeypatch):
+    from kpiforge.operators import quantiles, ranking
+
+    purchases = storefront.read_purchases(spark, tables())
+    small_orders = storefront.clean_purchases(purchases).orders
+    small = sorted(map(tuple, storefront.rfm_scores(storefront.rfm_metrics(small_orders)).collect()))
+    monkeypatch.setattr(quantiles, "IN_MEMORY_LIMIT", 0)
+    monkeypatch.setattr(quantiles, "ROWS_PER_BUCKET", 300)
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 40)
+    big_orders = storefront.clean_purchases(purchases).orders
+    cols = ["order_id", "ingested_at", "unit_price", "quantity", "discount_pct", "revenue"]
+    assert sorted(map(tuple, big_orders.select(*cols).collect())) == sorted(map(tuple, small_orders.select(*cols).collect()))
+    big = sorted(map(tuple, storefront.rfm_scores(storefront.rfm_metrics(big_orders)).collect()))
+    assert big == small
