@@ -184,11 +184,35 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"))
 
 
-def approx_monthly_buyers(orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct buyers and orders per month from HyperLogLog++ sketches."""
-    return orders.groupBy(month_start("order_date").alias("month")).agg(
-        F.approx_count_distinct("customer_id", relative_error).alias("buyers"),
-        F.approx_count_distinct("order_id", relative_error).alias("orders"))
+# Sketch estimates up to this value are replaced by exact counts (sketches are exact only in expectation).
+EXACT_BELOW = 1000
+
+
+def approx_monthly_buyers(orders: DataFrame, relative_error: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct buyers and orders per month: HyperLogLog++ sketches, exact where the count is small.
+
+    Months whose sketch estimate could be at or below ``exact_below`` are
+    recounted exactly over their own rows only, so large months keep the
+    bounded-memory estimate while small counts are never approximated.
+    """
+    month = month_start("order_date").alias("month")
+    approx = orders.groupBy(month).agg(
+        F.approx_count_distinct("customer_id", relative_error).alias("__b"),
+        F.approx_count_distinct("order_id", relative_error).alias("__o"))
+    margin = 1.0 + 6.0 * relative_error
+    small = approx.where((F.col("__b") <= F.lit(exact_below * margin)) | (F.col("__o") <= F.lit(exact_below * margin)))
+    # One row per calendar month present: a small table.
+    exact = (orders.select(month, "customer_id", "order_id")
+             .join(F.broadcast(small.select("month")), "month", "left_semi")
+             .groupBy("month").agg(F.count_distinct("customer_id").alias("__xb"),
+                                   F.count_distinct("order_id").alias("__xo")))
+    out = approx.join(exact, "month", "left")
+    def pick(exact_col: str, approx_col: str):
+        exact_value = F.col(exact_col)
+        return F.when(exact_value.isNotNull() & (exact_value <= exact_below), exact_value).otherwise(F.col(approx_col))
+
+    return out.select("month", pick("__xb", "__b").cast("long").alias("buyers"),
+                      pick("__xo", "__o").cast("long").alias("orders"))
 
 
 def category_revenue(orders: DataFrame) -> DataFrame:

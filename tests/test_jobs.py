@@ -188,3 +188,18 @@ def test_large_scale_paths_give_the_same_cleaning_and_scores(spark, monkeypatch)
     assert sorted(map(tuple, big_orders.select(*cols).collect())) == sorted(map(tuple, small_orders.select(*cols).collect()))
     big = sorted(map(tuple, storefront.rfm_scores(storefront.rfm_metrics(big_orders)).collect()))
     assert big == small
+
+
+def test_approx_monthly_buyers_exact_for_small_counts(spark):
+    cleaned = storefront.clean_purchases(storefront.read_purchases(spark, tables("sf0.01"))).orders
+    exact = {r.month: (r.orders,) for r in storefront.monthly_revenue(cleaned).collect()}
+    buyers = {r.month: r.n for r in cleaned.groupBy(F.trunc("order_date", "month").alias("month"))
+              .agg(F.count_distinct("customer_id").alias("n")).collect()}
+    got = {r.month: r for r in storefront.approx_monthly_buyers(cleaned).collect()}
+    assert got.keys() == exact.keys()
+    for m, r in got.items():
+        for value, want in ((r.buyers, buyers[m]), (r.orders, exact[m][0])):
+            if want <= 1000:
+                assert value == want
+            else:
+                assert abs(value - want) <= 0.05 * want
