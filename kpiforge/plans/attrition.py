@@ -18,7 +18,7 @@ from kpiforge.operators.quantiles import exact_quantiles
 from kpiforge.operators.scoring import rescale_min_max, rule_score
 from kpiforge.operators.stats import (chi_square_tests, correlation_matrix, crosstab, logistic_drivers,
                                       rate_by, standardize, welch_tests)
-from kpiforge.session import materialize, run_folder
+from kpiforge.session import materialize, run_folder, stage_scope
 from kpiforge.sources.tables import read_table, write_table
 
 FILL_COLUMNS = ["job_satisfaction", "distance_from_home_km"]
@@ -140,18 +140,19 @@ def driver_findings(cleaned: DataFrame, chi: DataFrame, welch: DataFrame, driver
 
 def attrition_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The whole attrition job; writes the cleaning log, tests, drivers and findings below ``out``."""
-    out = out or run_folder(spark, "attrition_report")
-    roster = clean_employees(read_employees(spark, tables_dir))
-    write_table(roster.employees, f"{out}/employees_clean")
-    write_table(roster.log.coalesce(1), f"{out}/cleaning_log")
-    cleaned = spark.read.parquet(f"{out}/employees_clean")
-    write_table(attrition_chi_square(cleaned).coalesce(1), f"{out}/chi_square")
-    write_table(attrition_welch_tests(cleaned).coalesce(1), f"{out}/t_tests")
-    write_table(attrition_logistic_drivers(cleaned).coalesce(1), f"{out}/logistic_drivers")
-    findings = driver_findings(cleaned, spark.read.parquet(f"{out}/chi_square"),
-                               spark.read.parquet(f"{out}/t_tests"), spark.read.parquet(f"{out}/logistic_drivers"))
-    write_table(findings.coalesce(1), f"{out}/findings")
-    return spark.read.parquet(f"{out}/findings")
+    with stage_scope(spark, "attrition_report"):
+        out = out or run_folder(spark, "attrition_report")
+        roster = clean_employees(read_employees(spark, tables_dir))
+        write_table(roster.employees, f"{out}/employees_clean")
+        write_table(roster.log.coalesce(1), f"{out}/cleaning_log")
+        cleaned = spark.read.parquet(f"{out}/employees_clean")
+        write_table(attrition_chi_square(cleaned).coalesce(1), f"{out}/chi_square")
+        write_table(attrition_welch_tests(cleaned).coalesce(1), f"{out}/t_tests")
+        write_table(attrition_logistic_drivers(cleaned).coalesce(1), f"{out}/logistic_drivers")
+        findings = driver_findings(cleaned, spark.read.parquet(f"{out}/chi_square"),
+                                   spark.read.parquet(f"{out}/t_tests"), spark.read.parquet(f"{out}/logistic_drivers"))
+        write_table(findings.coalesce(1), f"{out}/findings")
+        return spark.read.parquet(f"{out}/findings")
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,11 +161,12 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_employee_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the roster; write it and its cleaning log; return the cleaned roster."""
-    out = run_folder(spark, "employee_cleaning")
-    roster = clean_employees(read_employees(spark, tables_dir))
-    write_table(roster.employees, f"{out}/employees_clean")
-    write_table(roster.log.coalesce(1), f"{out}/cleaning_log")
-    return spark.read.parquet(f"{out}/employees_clean")
+    with stage_scope(spark, "employee_cleaning"):
+        out = run_folder(spark, "employee_cleaning")
+        roster = clean_employees(read_employees(spark, tables_dir))
+        write_table(roster.employees, f"{out}/employees_clean")
+        write_table(roster.log.coalesce(1), f"{out}/cleaning_log")
+        return spark.read.parquet(f"{out}/employees_clean")
 
 
 def run_attrition_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:

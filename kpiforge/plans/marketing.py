@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators.joins import keep_members
 from kpiforge.operators.quality import audit_table, dedupe_exact, fill_group_median, missing_profile
-from kpiforge.session import materialize, run_folder
+from kpiforge.session import materialize, run_folder, stage_scope
 from kpiforge.sources.tables import read_table, write_table
 
 SPEND_COLUMNS = ["date", "channel", "campaign_id", "spend", "impressions", "clicks", "conversions", "revenue"]
@@ -84,15 +84,16 @@ def campaign_calendar_gaps(raw: DataFrame) -> DataFrame:
 
 def channel_roi_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The whole marketing job; writes the cleaning log, cleaned rows, summary and top-channel revenue."""
-    out = out or run_folder(spark, "channel_roi_report")
-    cleaned = clean_channel_spend(read_channel_spend(spark, tables_dir))
-    write_table(cleaned.spend, f"{out}/channel_spend_clean")
-    write_table(cleaned.log.coalesce(1), f"{out}/cleaning_log")
-    spend = spark.read.parquet(f"{out}/channel_spend_clean")
-    write_table(channel_summary(spend).coalesce(1), f"{out}/channel_summary")
-    summary = spark.read.parquet(f"{out}/channel_summary")
-    write_table(top_channel_daily_revenue(spend, summary), f"{out}/top_channel_daily_revenue")
-    return summary
+    with stage_scope(spark, "channel_roi_report"):
+        out = out or run_folder(spark, "channel_roi_report")
+        cleaned = clean_channel_spend(read_channel_spend(spark, tables_dir))
+        write_table(cleaned.spend, f"{out}/channel_spend_clean")
+        write_table(cleaned.log.coalesce(1), f"{out}/cleaning_log")
+        spend = spark.read.parquet(f"{out}/channel_spend_clean")
+        write_table(channel_summary(spend).coalesce(1), f"{out}/channel_summary")
+        summary = spark.read.parquet(f"{out}/channel_summary")
+        write_table(top_channel_daily_revenue(spend, summary), f"{out}/top_channel_daily_revenue")
+        return summary
 
 
 def _cleaned(spark, tables_dir):
@@ -101,11 +102,12 @@ def _cleaned(spark, tables_dir):
 
 def run_channel_spend_cleaning(spark, tables_dir):
     """Clean the export; write it and the cleaning log; return the cleaned rows."""
-    out = run_folder(spark, "channel_spend_cleaning")
-    cleaned = clean_channel_spend(read_channel_spend(spark, tables_dir))
-    write_table(cleaned.spend, f"{out}/channel_spend_clean")
-    write_table(cleaned.log.coalesce(1), f"{out}/cleaning_log")
-    return spark.read.parquet(f"{out}/channel_spend_clean")
+    with stage_scope(spark, "channel_spend_cleaning"):
+        out = run_folder(spark, "channel_spend_cleaning")
+        cleaned = clean_channel_spend(read_channel_spend(spark, tables_dir))
+        write_table(cleaned.spend, f"{out}/channel_spend_clean")
+        write_table(cleaned.log.coalesce(1), f"{out}/cleaning_log")
+        return spark.read.parquet(f"{out}/channel_spend_clean")
 
 
 def run_channel_summary(spark, tables_dir):

@@ -21,7 +21,7 @@ from kpiforge.operators.quality import (AUDIT_SCHEMA, audit_table, dedupe_exact,
 from kpiforge.operators.quantiles import approx_quantiles, exact_quantiles
 from kpiforge.operators.ranking import global_rank, quantile_bin
 from kpiforge.operators.relational import arg_max
-from kpiforge.session import materialize, run_folder, run_parallel
+from kpiforge.session import materialize, run_folder, run_parallel, stage_scope
 from kpiforge.sources.tables import read_table, write_table
 
 # Known misspellings of shopper countries and their canonical names (whole, case-sensitive values).
@@ -439,15 +439,17 @@ def orphan_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 def run_storefront_order_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean purchases; write the cleaned table, the returns and the audit; return the cleaned table."""
-    out = run_folder(spark, "storefront_order_cleaning")
-    orders, _ = write_cleaned_purchases(clean_purchases(read_purchases(spark, tables_dir)), out)
-    return orders
+    with stage_scope(spark, "storefront_order_cleaning"):
+        out = run_folder(spark, "storefront_order_cleaning")
+        orders, _ = write_cleaned_purchases(clean_purchases(read_purchases(spark, tables_dir)), out)
+        return orders
 
 
 def run_order_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_folder(spark, "order_quality_audit")
-    _, audit = write_cleaned_purchases(clean_purchases(read_purchases(spark, tables_dir)), out)
-    return audit
+    with stage_scope(spark, "order_quality_audit"):
+        out = run_folder(spark, "order_quality_audit")
+        _, audit = write_cleaned_purchases(clean_purchases(read_purchases(spark, tables_dir)), out)
+        return audit
 
 
 def run_purchase_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -494,17 +496,19 @@ def run_approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and segment every ordering customer; write and return the per-customer table."""
-    out = run_folder(spark, "rfm_segments")
-    segments = rfm_segments(rfm_scores(materialize(rfm_metrics(_cleaned(spark, tables_dir)))))
-    write_table(segments, f"{out}/segments")
-    return spark.read.parquet(f"{out}/segments")
+    with stage_scope(spark, "rfm_segments"):
+        out = run_folder(spark, "rfm_segments")
+        segments = rfm_segments(rfm_scores(materialize(rfm_metrics(_cleaned(spark, tables_dir)))))
+        write_table(segments, f"{out}/segments")
+        return spark.read.parquet(f"{out}/segments")
 
 
 def run_activity_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_folder(spark, "activity_retention")
-    matrix = activity_retention(_cleaned(spark, tables_dir), read_shoppers(spark, tables_dir))
-    write_table(matrix, f"{out}/cohorts")
-    return spark.read.parquet(f"{out}/cohorts")
+    with stage_scope(spark, "activity_retention"):
+        out = run_folder(spark, "activity_retention")
+        matrix = activity_retention(_cleaned(spark, tables_dir), read_shoppers(spark, tables_dir))
+        write_table(matrix, f"{out}/cohorts")
+        return spark.read.parquet(f"{out}/cohorts")
 
 
 def run_activity_retention_by_cohort_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -543,32 +547,33 @@ def storefront_report(spark: SparkSession, tables_dir: str, out: str | None = No
     the written tables, so each stage runs once; independent tables are
     written as concurrent jobs.
     """
-    out = out or run_folder(spark, "storefront_report")
-    shoppers = read_shoppers(spark, tables_dir)
-    purchases = read_purchases(spark, tables_dir)
+    with stage_scope(spark, "storefront_report"):
+        out = out or run_folder(spark, "storefront_report")
+        shoppers = read_shoppers(spark, tables_dir)
+        purchases = read_purchases(spark, tables_dir)
 
-    def shoppers_step():
-        write_table(standardize_shoppers(shoppers), f"{out}/shoppers_standardized")
+        def shoppers_step():
+            write_table(standardize_shoppers(shoppers), f"{out}/shoppers_standardized")
 
-    def orders_step():
-        write_cleaned_purchases(clean_purchases(purchases), out)
+        def orders_step():
+            write_cleaned_purchases(clean_purchases(purchases), out)
 
-    run_parallel(shoppers_step, orders_step,
-                 lambda: write_table(orphan_purchases(purchases, shoppers), f"{out}/orphan_purchases"))
-    shoppers_std = spark.read.parquet(f"{out}/shoppers_standardized")
-    orders = spark.read.parquet(f"{out}/orders")
+        run_parallel(shoppers_step, orders_step,
+                     lambda: write_table(orphan_purchases(purchases, shoppers), f"{out}/orphan_purchases"))
+        shoppers_std = spark.read.parquet(f"{out}/shoppers_standardized")
+        orders = spark.read.parquet(f"{out}/orders")
 
-    def segments_step():
-        write_table(rfm_segments(rfm_scores(materialize(rfm_metrics(orders), "rfm_metrics"))), f"{out}/rfm_segments")
-        segments = spark.read.parquet(f"{out}/rfm_segments")
-        run_parallel(lambda: write_table(segment_summary(segments).coalesce(1), f"{out}/segment_summary"),
-                     lambda: write_table(sales_kpis(orders, segments).coalesce(1), f"{out}/sales_kpis"))
+        def segments_step():
+            write_table(rfm_segments(rfm_scores(materialize(rfm_metrics(orders), "rfm_metrics"))), f"{out}/rfm_segments")
+            segments = spark.read.parquet(f"{out}/rfm_segments")
+            run_parallel(lambda: write_table(segment_summary(segments).coalesce(1), f"{out}/segment_summary"),
+                         lambda: write_table(sales_kpis(orders, segments).coalesce(1), f"{out}/sales_kpis"))
 
-    run_parallel(segments_step,
-                 lambda: write_table(monthly_revenue(orders), f"{out}/monthly_revenue"),
-                 lambda: write_table(category_revenue(orders), f"{out}/category_revenue"),
-                 lambda: write_table(activity_retention(orders, shoppers_std), f"{out}/activity_retention"))
-    return StorefrontReport(out, spark.read.parquet(f"{out}/segment_summary"))
+        run_parallel(segments_step,
+                     lambda: write_table(monthly_revenue(orders), f"{out}/monthly_revenue"),
+                     lambda: write_table(category_revenue(orders), f"{out}/category_revenue"),
+                     lambda: write_table(activity_retention(orders, shoppers_std), f"{out}/activity_retention"))
+        return StorefrontReport(out, spark.read.parquet(f"{out}/segment_summary"))
 
 
 def run_storefront_segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -576,11 +581,12 @@ def run_storefront_segment_report(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_folder(spark, "sales_kpis")
-    orders = materialize(_cleaned(spark, tables_dir), "orders_clean")
-    segments = rfm_segments(rfm_scores(materialize(rfm_metrics(orders), "rfm_metrics")))
-    write_table(sales_kpis(orders, segments).coalesce(1), f"{out}/kpis")
-    return spark.read.parquet(f"{out}/kpis")
+    with stage_scope(spark, "sales_kpis"):
+        out = run_folder(spark, "sales_kpis")
+        orders = materialize(_cleaned(spark, tables_dir), "orders_clean")
+        segments = rfm_segments(rfm_scores(materialize(rfm_metrics(orders), "rfm_metrics")))
+        write_table(sales_kpis(orders, segments).coalesce(1), f"{out}/kpis")
+        return spark.read.parquet(f"{out}/kpis")
 
 
 def run_segment_report_display(spark: SparkSession, tables_dir: str) -> DataFrame:

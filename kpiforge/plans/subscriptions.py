@@ -19,7 +19,7 @@ from kpiforge.operators.quality import audit_table, dedupe_ignoring, missing_pro
 from kpiforge.operators.relational import pivot_matrix
 from kpiforge.operators.scoring import rule_score
 from kpiforge.operators.stats import box_stats, chi_square_tests, welch_tests
-from kpiforge.session import materialize, run_folder
+from kpiforge.session import materialize, run_folder, stage_scope
 from kpiforge.sources.tables import read_table, write_table
 
 OBS_END = dt.date(2024, 12, 31)
@@ -252,21 +252,22 @@ def subscription_report(spark: SparkSession, tables_dir: str, out: str | None =
     Analysis tables keep full precision; the ``*_report`` tables are rounded
     for publication (MRR and LTV 2 places, churn 4, lifetime 1).
     """
-    out = out or run_folder(spark, "subscription_report")
-    ledger = clean_subscriptions(read_subscriptions(spark, tables_dir))
-    write_table(ledger.subscriptions, f"{out}/subscriptions_clean")
-    write_table(ledger.log.coalesce(1), f"{out}/cleaning_log")
-    cleaned = spark.read.parquet(f"{out}/subscriptions_clean")
-    write_table(mrr_trend(cleaned, obs_end).coalesce(1), f"{out}/mrr_trend")
-    trend = spark.read.parquet(f"{out}/mrr_trend")
-    write_table(mrr_report(trend).coalesce(1), f"{out}/mrr_trend_report")
-    write_table(survival_retention(cleaned, obs_end).coalesce(1), f"{out}/survival_cohorts")
-    write_table(churn_chi_square(cleaned).coalesce(1), f"{out}/chi_square")
-    write_table(churn_welch_tests(cleaned).coalesce(1), f"{out}/t_tests")
-    write_table(ltv_by_plan(cleaned, obs_end).coalesce(1), f"{out}/ltv_by_plan")
-    write_table(ltv_report(spark.read.parquet(f"{out}/ltv_by_plan")).coalesce(1), f"{out}/ltv_by_plan_report")
-    write_table(subscription_kpis(cleaned, trend, obs_end).coalesce(1), f"{out}/kpis")
-    return trend
+    with stage_scope(spark, "subscription_report"):
+        out = out or run_folder(spark, "subscription_report")
+        ledger = clean_subscriptions(read_subscriptions(spark, tables_dir))
+        write_table(ledger.subscriptions, f"{out}/subscriptions_clean")
+        write_table(ledger.log.coalesce(1), f"{out}/cleaning_log")
+        cleaned = spark.read.parquet(f"{out}/subscriptions_clean")
+        write_table(mrr_trend(cleaned, obs_end).coalesce(1), f"{out}/mrr_trend")
+        trend = spark.read.parquet(f"{out}/mrr_trend")
+        write_table(mrr_report(trend).coalesce(1), f"{out}/mrr_trend_report")
+        write_table(survival_retention(cleaned, obs_end).coalesce(1), f"{out}/survival_cohorts")
+        write_table(churn_chi_square(cleaned).coalesce(1), f"{out}/chi_square")
+        write_table(churn_welch_tests(cleaned).coalesce(1), f"{out}/t_tests")
+        write_table(ltv_by_plan(cleaned, obs_end).coalesce(1), f"{out}/ltv_by_plan")
+        write_table(ltv_report(spark.read.parquet(f"{out}/ltv_by_plan")).coalesce(1), f"{out}/ltv_by_plan_report")
+        write_table(subscription_kpis(cleaned, trend, obs_end).coalesce(1), f"{out}/kpis")
+        return trend
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,11 +276,12 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_subscription_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the ledger; write it and its cleaning log; return the cleaned ledger."""
-    out = run_folder(spark, "subscription_cleaning")
-    ledger = clean_subscriptions(read_subscriptions(spark, tables_dir))
-    write_table(ledger.subscriptions, f"{out}/subscriptions_clean")
-    write_table(ledger.log.coalesce(1), f"{out}/cleaning_log")
-    return spark.read.parquet(f"{out}/subscriptions_clean")
+    with stage_scope(spark, "subscription_cleaning"):
+        out = run_folder(spark, "subscription_cleaning")
+        ledger = clean_subscriptions(read_subscriptions(spark, tables_dir))
+        write_table(ledger.subscriptions, f"{out}/subscriptions_clean")
+        write_table(ledger.log.coalesce(1), f"{out}/cleaning_log")
+        return spark.read.parquet(f"{out}/subscriptions_clean")
 
 
 def run_mrr_trend(spark, tables_dir):
@@ -295,9 +297,10 @@ def run_subscription_metrics_report(spark, tables_dir):
 
 
 def run_survival_retention(spark, tables_dir):
-    out = run_folder(spark, "survival_retention")
-    write_table(survival_retention(_cleaned(spark, tables_dir)), f"{out}/cohorts")
-    return spark.read.parquet(f"{out}/cohorts")
+    with stage_scope(spark, "survival_retention"):
+        out = run_folder(spark, "survival_retention")
+        write_table(survival_retention(_cleaned(spark, tables_dir)), f"{out}/cohorts")
+        return spark.read.parquet(f"{out}/cohorts")
 
 
 def run_survival_retention_grid(spark, tables_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
 
@@ -69,24 +71,47 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+# The stage folder of the job run in progress in this context (see stage_scope).
+_STAGE_DIR: contextvars.ContextVar[str | None] = contextvars.ContextVar("kpiforge_stage_dir", default=None)
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as a parquet table in the shared output folder and continue from the written copy.
 
     Used where a job reads an intermediate several times (sizes, split points,
     then the join itself): upstream shuffles run once, the lineage is cut, a
     lost executor does not force them to run again, and later reads prune
-    columns and push filters into the scan.
+    columns and push filters into the scan. Inside :func:`stage_scope` the copy
+    is removed when the scope ends.
     """
     spark = df.sparkSession
-    path = run_folder(spark, f"_stages/{name}")
+    scope = _STAGE_DIR.get()
+    path = f"{scope}/{name}-{uuid.uuid4().hex}" if scope else run_folder(spark, f"_stages/{name}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def stage_scope(spark: SparkSession, job: str):
+    """Stage intermediates of one job run in a fresh folder and delete that folder when the run ends.
+
+    Only for jobs whose results are written tables: DataFrames returned from
+    inside the scope must not read staged copies after it closes.
+    """
+    folder = run_folder(spark, f"_stages/{job}")
+    token = _STAGE_DIR.set(folder)
+    try:
+        yield folder
+    finally:
+        _STAGE_DIR.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_parallel(*tasks):
     """Run independent write tasks (functions of no arguments) as concurrent Spark jobs; return their results."""
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(contextvars.copy_context().run, t) for t in tasks]
         return [f.result() for f in futures]

@@ -203,3 +203,15 @@ def test_approx_monthly_buyers_exact_for_small_counts(spark):
                 assert value == want
             else:
                 assert abs(value - want) <= 0.05 * want
+
+
+def test_stage_scope_removes_only_its_own_folder(spark):
+    from kpiforge.session import materialize, stage_scope
+
+    df = spark.range(10)
+    outside = materialize(df, "kept")
+    with stage_scope(spark, "probe") as folder:
+        inside = materialize(df, "scratch")
+        assert inside.count() == 10
+    assert not os.path.exists(folder.replace("file:", ""))
+    assert outside.count() == 10
