@@ -66,7 +66,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     """Linearly interpolated quantiles of ``value`` per ``by`` group; NULLs are ignored.
 
     Returns one row per group present with a non-NULL value, columns ``by`` and
-    one double per probability. Groups with only NULLs are absent. ``sizes``
+    one double per probability. Groups with only NULLs are absent; with no
+    ``by`` the result is one row, NULL when there are no values. ``sizes``
     may give upper bounds (values, groups) already known to the caller, which
     saves the sizing job.
     """

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.functions.expressions import clip, flag
+from kpiforge.functions.expressions import flag
 
 
 def rule_score(terms: Sequence[tuple[float, Column]], base: float = 0.0) -> Column:
@@ -26,7 +26,3 @@ def rescale_min_max(df: DataFrame, column: str, low: float = 0.0, high: float =
     unit = F.try_divide(F.col(column) - F.col("__lo"), F.col("__hi") - F.col("__lo"))
     unit = F.when(F.col("__hi") == F.col("__lo"), F.lit(None).cast("double")).otherwise(unit)
     return joined.withColumn(scaled_col or column, F.lit(low) + F.lit(high - low) * unit).drop("__lo", "__hi")
-
-
-def clipped(c: Column, low: float, high: float) -> Column:
-    return clip(c, low, high)
