@@ -46,19 +46,27 @@ def _bucket_expr(cols: Sequence[str], splits: Sequence[Sequence]) -> Column:
 
 
 def global_rank(df: DataFrame, order_by: Sequence[str], rank_col: str = "rank",
-                rows_per_bucket: int | None = None, seed: int = 17) -> DataFrame:
+                rows_per_bucket: int | None = None, seed: int = 17, weight: str | None = None) -> DataFrame:
     """Add ``rank_col`` = 1..n in ascending ``order_by`` order (NULL first).
 
     Rows equal on every ``order_by`` column get distinct ranks in an arbitrary
     order, so pass a unique tie-breaker as the last key for a reproducible rank.
+    With ``weight``, each row stands for that many rows and ``rank_col`` is the
+    position of its last one (the running sum of weights).
     """
     order_by = list(order_by)
     rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     n_rows = df.count()
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket))))
     order = [F.col(c).asc_nulls_first() for c in order_by]
+
+    def running(w):
+        if weight is None:
+            return F.row_number().over(w)
+        return F.sum(F.col(weight)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+
     if n_buckets == 1:
-        return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+        return df.withColumn(rank_col, running(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("long"))
 
     fraction = min(1.0, n_buckets * SAMPLE_PER_BUCKET / max(1, n_rows))
     sample = df.select(*order_by).sample(False, fraction, seed).orderBy(*order).collect()
@@ -70,14 +78,48 @@ def global_rank(df: DataFrame, order_by: Sequence[str], rank_col: str = "rank",
             dedup.append(s)
     bucketed = df.withColumn("__b", _bucket_expr(order_by, dedup) if dedup else F.lit(0))
 
-    local = bucketed.withColumn("__lr", F.row_number().over(Window.partitionBy("__b").orderBy(*order)))
-    sizes = bucketed.groupBy("__b").agg(F.count(F.lit(1)).alias("__bn"))
+    local = bucketed.withColumn("__lr", running(Window.partitionBy("__b").orderBy(*order)))
+    size = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
+    sizes = bucketed.groupBy("__b").agg(size.alias("__bn"))
     before = Window.partitionBy(F.lit(0)).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__b", F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__off"))
     ranked = local.join(F.broadcast(offsets), "__b")
     return ranked.withColumn(rank_col, (F.col("__off") + F.col("__lr")).cast("long")).drop("__b", "__lr", "__off")
 
 
+# Copies of one row beyond this many are expanded in chunks spread over tasks.
+EXPAND_CHUNK = 1_000_000
+
+
+def expand_counted(df: DataFrame, count_col: str, first_col: str, position_col: str,
+                   limit_col: str | None = None, chunk: int | None = None) -> DataFrame:
+    """Expand each row standing for ``count_col`` copies into one row per copy.
+
+    Copy i (0-based) gets ``position_col`` = ``first_col`` + i; with
+    ``limit_col`` only copies whose position is at most that value are made.
+    Rows with more than ``chunk`` copies are first cut into chunks that are
+    redistributed across tasks, so one heavily repeated row never expands
+    inside a single task.
+    """
+    chunk = EXPAND_CHUNK if chunk is None else chunk
+    n = F.col(count_col)
+    if limit_col is not None:
+        n = F.least(n, F.col(limit_col) - F.col(first_col) + 1)
+    sized = df.withColumn("__n", n).where(F.col("__n") > 0)
+    sized = sized.withColumn("__n", F.col("__n").cast("long"))
+    zero = F.lit(0).cast("long")
+    small = sized.where(F.col("__n") <= chunk).withColumn("__i", F.explode(F.sequence(zero, F.col("__n") - 1)))
+    last_chunk = F.floor((F.col("__n") - 1) / F.lit(chunk)).cast("long")
+    start = F.col("__c") * F.lit(chunk).cast("long")
+    big = (sized.where(F.col("__n") > chunk)
+           .withColumn("__c", F.explode(F.sequence(zero, last_chunk)))
+           .repartition("__c", first_col)
+           .withColumn("__i", F.explode(F.sequence(start, F.least(start + chunk, F.col("__n")) - 1)))
+           .drop("__c"))
+    out = small.unionByName(big)
+    return out.withColumn(position_col, (F.col(first_col) + F.col("__i")).cast("long")).drop("__n", "__i")
+
+
 def quantile_bin(value: str | Column, e1: str | Column, e2: str | Column, e3: str | Column) -> Column:
     """Right-closed quartile bin 1-4: ``1 + (x > e1) + (x > e2) + (x > e3)``."""
     x = F.col(value) if isinstance(value, str) else value

@@ -13,13 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.functions.expressions import hash_below, seeded_hash
-from kpiforge.operators.ranking import global_rank
+from kpiforge.operators.ranking import expand_counted, global_rank
 
 # Up to this many rows an exact-count sample is a top-k (each task keeps its k
 # smallest, one task merges); above it a distributed rank selects the rows.
 TOP_K_LIMIT = 100_000
 
 
+def _ranked_copies(df: DataFrame, key: str, salt: str, seed: int, tie_break: Sequence[str]) -> DataFrame:
+    """Identical rows collapsed to one with a count, ranked by (hash, key, *tie_break, other columns).
+
+    ``__last`` is the position of the group's last copy and ``__first`` of its first.
+    """
+    others = [c for c in df.columns if c != key and c not in tie_break]
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    hashed = counted.withColumn("__h", seeded_hash(key, salt, seed))
+    ranked = global_rank(hashed, ["__h", key, *tie_break, *others], "__last", weight="__copies")
+    return ranked.withColumn("__first", F.col("__last") - F.col("__copies") + 1)
+
+
 def sample_rows(df: DataFrame, key: str, seed: int = 42, fraction: float | None = None, n: int | None = None,
                 tie_break: Sequence[str] = (), salt: str = "sample") -> DataFrame:
     """Seeded sample without replacement.
@@ -31,21 +43,24 @@ def sample_rows(df: DataFrame, key: str, seed: int = 42, fraction: float | None
         raise ValueError("give exactly one of fraction and n")
     if fraction is not None:
         return df.where(hash_below(key, salt, fraction, seed))
-    order = ["__h", key, *tie_break]
-    hashed = df.withColumn("__h", seeded_hash(key, salt, seed))
     if n <= TOP_K_LIMIT:
+        order = ["__h", key, *tie_break]
+        hashed = df.withColumn("__h", seeded_hash(key, salt, seed))
         return hashed.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n).drop("__h")
-    ranked = global_rank(hashed, order, "__pos")
-    return ranked.where(F.col("__pos") <= n).drop("__h", "__pos")
+    ranked = _ranked_copies(df, key, salt, seed, tie_break).where(F.col("__first") <= n)
+    expanded = expand_counted(ranked.withColumn("__n_limit", F.lit(n)), "__copies", "__first", "__pos", "__n_limit")
+    return expanded.select(*df.columns)
 
 
 def shuffle_rows(df: DataFrame, key: str, seed: int = 42, tie_break: Sequence[str] = (),
                  position_col: str = "position", salt: str = "shuffle") -> DataFrame:
-    """Seeded permutation: ``position`` 1..n ordered by (hash, key, *tie_break, every other column)."""
-    others = [c for c in df.columns if c != key and c not in tie_break]
-    hashed = df.withColumn("__h", seeded_hash(key, salt, seed))
-    ranked = global_rank(hashed, ["__h", key, *tie_break, *others], position_col)
-    return ranked.drop("__h")
+    """Seeded permutation: ``position`` 1..n ordered by (hash, key, *tie_break, every other column).
+
+    Identical rows are ranked once with their count and then expanded, so a
+    row repeated a great many times does not load one task.
+    """
+    ranked = _ranked_copies(df, key, salt, seed, tie_break)
+    return expand_counted(ranked, "__copies", "__first", position_col).select(*df.columns, position_col)
 
 
 def inject_faults(df: DataFrame, key: str, seed: int = 42, scale: dict | None = None,

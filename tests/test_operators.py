@@ -143,3 +143,23 @@ def test_relational_helpers(spark):
     assert arg_max(df, "g", "v").first()[0] == "a"
     assert matrix_head(df, "g", "p", rows=1, columns=2).count() == 2
     assert calendar_spine(spark, "2024-01-30", "2024-02-02").count() == 4
+
+
+@pytest.mark.parametrize("chunk", [None, 2])
+def test_shuffle_expands_repeated_rows(spark, chunk, monkeypatch):
+    from kpiforge.operators import ranking, sampling
+
+    if chunk:
+        monkeypatch.setattr(ranking, "EXPAND_CHUNK", chunk)
+    rows = [("k1", 1.0)] * 7 + [("k2", 2.0), ("k3", None), ("k3", None)]
+    df = spark.createDataFrame(rows, "key string, v double")
+    out = sampling.shuffle_rows(df, "key").collect()
+    assert sorted(r.position for r in out) == list(range(1, 11))
+    assert sorted((r.key, r.v) for r in out) == sorted(rows, key=lambda t: (t[0], t[1] is None, t[1] or 0))
+    by_key = {}
+    for r in out:
+        by_key.setdefault(r.key, []).append(r.position)
+    for positions in by_key.values():
+        assert max(positions) - min(positions) == len(positions) - 1
+    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 0)
+    assert sampling.sample_rows(df, "key", n=5).count() == 5
