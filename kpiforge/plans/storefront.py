@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.expressions import (label_by_rules, money_text, month_diff, month_start, net_revenue,
                                             percent_text)
-from kpiforge.operators.joins import join_on
+from kpiforge.operators.joins import join_on, skew_safe_join
 from kpiforge.operators.quality import (AUDIT_SCHEMA, audit_table, dedupe_exact, fill_group_median,
                                         fill_median, null_outliers, standardize_values)
 from kpiforge.operators.quantiles import approx_quantiles, exact_quantiles
@@ -396,11 +396,12 @@ def sales_cube(orders: DataFrame, shoppers_std: DataFrame) -> DataFrame:
 
     Unknown customers keep their rows with a NULL country. Lines are first
     summed per (month, category, customer, order), so repeated order lines
-    shrink before the join.
+    shrink before the join, and a customer holding a large share of the
+    orders joins through a broadcast of its own row.
     """
     lines = orders.groupBy(month_start("order_date").alias("month"), "product_category", "customer_id",
                            "order_id").agg(F.sum("revenue").alias("__rev"))
-    joined = lines.join(shoppers_std.select("customer_id", "country"), "customer_id", "left")
+    joined = skew_safe_join(lines, shoppers_std.select("customer_id", "country"), "customer_id", "left")
     return joined.groupBy("month", "product_category", "country").agg(
         F.sum("__rev").alias("revenue"), F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"))
@@ -414,7 +415,8 @@ def channel_revenue(orders: DataFrame, shoppers_std: DataFrame) -> DataFrame:
     before the join.
     """
     per_customer = orders.groupBy("customer_id", "order_id").agg(F.sum("revenue").alias("__rev"))
-    joined = per_customer.join(shoppers_std.select("customer_id", "acquisition_channel", "country"), "customer_id")
+    joined = skew_safe_join(per_customer, shoppers_std.select("customer_id", "acquisition_channel", "country"),
+                            "customer_id")
     return joined.groupBy("acquisition_channel", "country").agg(
         F.sum("__rev").alias("revenue"), F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("buyers"))

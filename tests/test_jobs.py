@@ -215,3 +215,27 @@ def test_stage_scope_removes_only_its_own_folder(spark):
         assert inside.count() == 10
     assert not os.path.exists(folder.replace("file:", ""))
     assert outside.count() == 10
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from kpiforge.operators.joins import skew_safe_join
+
+    fact = spark.createDataFrame([("hot", i) for i in range(30)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)],
+                                 "k string, v int")
+    dim = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B")], "k string, name string")
+    for how in ("inner", "left"):
+        want = sorted(map(tuple, fact.join(dim, "k", how).select("k", "v", "name").collect()), key=str)
+        got = sorted(map(tuple, skew_safe_join(fact, dim, "k", how, hot_rows=10).select("k", "v", "name").collect()),
+                     key=str)
+        assert got == want
+
+
+def test_sales_cube_with_hot_customers_split_off(spark, monkeypatch):
+    from kpiforge.operators import joins
+    from kpiforge.plans.sql import reference_sql
+    from tests.compare import assert_same
+
+    monkeypatch.setattr(joins, "HOT_ROWS", 20)
+    d = tables()
+    assert joins.hot_keys(storefront.read_purchases(spark, d), "customer_id")
+    assert_same(storefront.run_storefront_sales_cube(spark, d), reference_sql("storefront_sales_cube"), d)
