@@ -21,6 +21,20 @@ from kpiforge.streaming.sinks import newest_batch, read_all_batches, read_batch,
 # Files per micro-batch: arrival order is kept one file at a time.
 FILES_PER_TRIGGER = 1
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state (deduplication keys, running aggregates) in RocksDB on local disk.
+
+    Only when the session still uses the default in-memory provider; the
+    choice is recorded in each query's checkpoint, so restarts keep it.
+    """
+    if spark.conf.get(_STATE_PROVIDER, _IN_MEMORY) == _IN_MEMORY:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
 
 def read_arrivals(spark: SparkSession, source_dir: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
@@ -43,6 +57,7 @@ def ingest_purchases(spark: SparkSession, source_dir: str, landing_dir: str, che
     watermark's span instead of for the whole history. The file sink and the
     checkpoint together write each row exactly once across restarts.
     """
+    prefer_rocksdb_state(spark)
     rows = (read_arrivals(spark, source_dir, PURCHASES)
             .withColumn("__event_time", F.col("ingested_at").cast("timestamp"))
             .withWatermark("__event_time", watermark))
@@ -56,6 +71,7 @@ def channel_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str,
     Re-exported copies may arrive at any time, so every distinct row stays in
     the deduplication state; the totals table is rewritten per micro-batch.
     """
+    prefer_rocksdb_state(spark)
     rows = read_arrivals(spark, source_dir, CHANNEL_SPEND).dropDuplicates()
     totals = rows.groupBy("date", "channel").agg(
         F.sum(F.coalesce(F.col("spend"), F.lit(0.0))).alias("spend"),
@@ -68,6 +84,7 @@ def channel_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str,
 
 def arm_day_counts(spark: SparkSession, source_dir: str, counts_dir: str, checkpoint_dir: str) -> None:
     """Per (arm, day) assignments and conversions with running totals per arm, as rows arrive."""
+    prefer_rocksdb_state(spark)
     rows = read_arrivals(spark, source_dir, CHECKOUT_TRIAL)
     counts = rows.groupBy("arm", F.to_date("assigned_at").alias("day")).agg(
         F.count(F.lit(1)).alias("users"), F.sum("converted").cast("long").alias("conversions"))
