@@ -531,8 +531,22 @@ def run_storefront_channel_revenue(spark: SparkSession, tables_dir: str) -> Data
     return channel_revenue(_cleaned(spark, tables_dir), standardize_shoppers(read_shoppers(spark, tables_dir)))
 
 
+def orphan_audit(purchases: DataFrame, orphans: DataFrame) -> DataFrame:
+    """Audit row for the join to shoppers: purchase rows before, rows with no shopper, rows that find one."""
+    counts = purchases.agg(F.count(F.lit(1)).alias("raw")).crossJoin(
+        orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphans")))
+    return audit_table(purchases.sparkSession, counts, [
+        ("orphan_customer_rows", "raw", "orphans", F.col("raw") - F.col("orphans"))])
+
+
 def run_orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orphan_purchases(read_purchases(spark, tables_dir), read_shoppers(spark, tables_dir))
+    """List purchase customers missing from shoppers; write the list and its audit row; return the list."""
+    out = run_folder(spark, "orphan_purchases")
+    purchases = read_purchases(spark, tables_dir)
+    write_table(orphan_purchases(purchases, read_shoppers(spark, tables_dir)), f"{out}/orphans")
+    orphans = spark.read.parquet(f"{out}/orphans")
+    write_table(orphan_audit(purchases, orphans).coalesce(1), f"{out}/audit")
+    return orphans
 
 
 class StorefrontReport(NamedTuple):
@@ -544,7 +558,7 @@ def storefront_report(spark: SparkSession, tables_dir: str, out: str | None = No
     """The whole storefront job: every table it publishes is written below ``out``.
 
     Writes the standardized shoppers, cleaning audit, cleaned orders, returns,
-    orphan purchases, per-customer RFM table, segment summary, monthly and
+    orphan purchases and their audit row, per-customer RFM table, segment summary, monthly and
     category revenue, activity cohort matrix and the KPI row. Later steps read
     the written tables, so each stage runs once; independent tables are
     written as concurrent jobs.
@@ -560,8 +574,12 @@ def storefront_report(spark: SparkSession, tables_dir: str, out: str | None = No
         def orders_step():
             write_cleaned_purchases(clean_purchases(purchases), out)
 
-        run_parallel(shoppers_step, orders_step,
-                     lambda: write_table(orphan_purchases(purchases, shoppers), f"{out}/orphan_purchases"))
+        def orphans_step():
+            write_table(orphan_purchases(purchases, shoppers), f"{out}/orphan_purchases")
+            orphans = spark.read.parquet(f"{out}/orphan_purchases")
+            write_table(orphan_audit(purchases, orphans).coalesce(1), f"{out}/orphan_audit")
+
+        run_parallel(shoppers_step, orders_step, orphans_step)
         shoppers_std = spark.read.parquet(f"{out}/shoppers_standardized")
         orders = spark.read.parquet(f"{out}/orders")
 

@@ -239,3 +239,11 @@ def test_sales_cube_with_hot_customers_split_off(spark, monkeypatch):
     d = tables()
     assert joins.hot_keys(storefront.read_purchases(spark, d), "customer_id")
     assert_same(storefront.run_storefront_sales_cube(spark, d), reference_sql("storefront_sales_cube"), d)
+
+
+def test_orphan_audit_balances(spark):
+    purchases = storefront.read_purchases(spark, tables())
+    orphans = storefront.orphan_purchases(purchases, storefront.read_shoppers(spark, tables()))
+    row = storefront.orphan_audit(purchases, orphans).first()
+    matched = purchases.join(storefront.read_shoppers(spark, tables()).select("customer_id"), "customer_id").count()
+    assert row.rows_before == purchases.count() and row.rows_after == matched
