@@ -61,15 +61,18 @@ def hot_keys(fact: DataFrame, key: str, hot_rows: int | None = None, max_keys: i
 
 
 def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot_rows: int | None = None,
-                   max_keys: int | None = None) -> DataFrame:
+                   max_keys: int | None = None, hot: list | None = None) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` when a few keys may hold a large share of the fact rows.
 
     Rows of hot keys join a broadcast of just those keys' dimension rows, so
     they stay spread over the tasks that read them; all other rows take the
     ordinary shuffled join. ``dim`` must hold one row per key. ``how`` is
-    'inner' or 'left'.
+    'inner' or 'left'. ``hot`` may give the hot keys already measured, e.g.
+    on the raw table the fact rows come from; which keys are treated as hot
+    never changes the result, only how the work is spread.
     """
-    hot = hot_keys(fact, key, hot_rows, max_keys)
+    if hot is None:
+        hot = hot_keys(fact, key, hot_rows, max_keys)
     if not hot:
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

@@ -46,17 +46,19 @@ def _bucket_expr(cols: Sequence[str], splits: Sequence[Sequence]) -> Column:
 
 
 def global_rank(df: DataFrame, order_by: Sequence[str], rank_col: str = "rank",
-                rows_per_bucket: int | None = None, seed: int = 17, weight: str | None = None) -> DataFrame:
+                rows_per_bucket: int | None = None, seed: int = 17, weight: str | None = None,
+                n_rows: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1..n in ascending ``order_by`` order (NULL first).
 
     Rows equal on every ``order_by`` column get distinct ranks in an arbitrary
     order, so pass a unique tie-breaker as the last key for a reproducible rank.
     With ``weight``, each row stands for that many rows and ``rank_col`` is the
-    position of its last one (the running sum of weights).
+    position of its last one (the running sum of weights). ``n_rows`` may give
+    the row count of ``df`` when the caller already knows it.
     """
     order_by = list(order_by)
     rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
-    n_rows = df.count()
+    n_rows = df.count() if n_rows is None else n_rows
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket))))
     order = [F.col(c).asc_nulls_first() for c in order_by]
 
@@ -92,14 +94,15 @@ EXPAND_CHUNK = 1_000_000
 
 
 def expand_counted(df: DataFrame, count_col: str, first_col: str, position_col: str,
-                   limit_col: str | None = None, chunk: int | None = None) -> DataFrame:
+                   limit_col: str | None = None, chunk: int | None = None, max_count: int | None = None) -> DataFrame:
     """Expand each row standing for ``count_col`` copies into one row per copy.
 
     Copy i (0-based) gets ``position_col`` = ``first_col`` + i; with
     ``limit_col`` only copies whose position is at most that value are made.
     Rows with more than ``chunk`` copies are first cut into chunks that are
     redistributed across tasks, so one heavily repeated row never expands
-    inside a single task.
+    inside a single task. With ``max_count`` known to be within one chunk,
+    only the direct expansion is planned.
     """
     chunk = EXPAND_CHUNK if chunk is None else chunk
     n = F.col(count_col)
@@ -116,7 +119,7 @@ def expand_counted(df: DataFrame, count_col: str, first_col: str, position_col:
            .repartition("__c", first_col)
            .withColumn("__i", F.explode(F.sequence(start, F.least(start + chunk, F.col("__n")) - 1)))
            .drop("__c"))
-    out = small.unionByName(big)
+    out = small if max_count is not None and max_count <= chunk else small.unionByName(big)
     return out.withColumn(position_col, (F.col(first_col) + F.col("__i")).cast("long")).drop("__n", "__i")
 
 

@@ -23,13 +23,16 @@ TOP_K_LIMIT = 100_000
 def _ranked_copies(df: DataFrame, key: str, salt: str, seed: int, tie_break: Sequence[str]) -> DataFrame:
     """Identical rows collapsed to one with a count, ranked by (hash, key, *tie_break, other columns).
 
-    ``__last`` is the position of the group's last copy and ``__first`` of its first.
+    ``__last`` is the position of the group's last copy and ``__first`` of its first; also
+    returns the largest number of copies of one row.
     """
     others = [c for c in df.columns if c != key and c not in tie_break]
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    sizes = counted.agg(F.count(F.lit(1)).alias("n"), F.max("__copies").alias("most")).first()
     hashed = counted.withColumn("__h", seeded_hash(key, salt, seed))
-    ranked = global_rank(hashed, ["__h", key, *tie_break, *others], "__last", weight="__copies")
-    return ranked.withColumn("__first", F.col("__last") - F.col("__copies") + 1)
+    ranked = global_rank(hashed, ["__h", key, *tie_break, *others], "__last", weight="__copies",
+                         n_rows=int(sizes["n"]))
+    return ranked.withColumn("__first", F.col("__last") - F.col("__copies") + 1), int(sizes["most"] or 0)
 
 
 def sample_rows(df: DataFrame, key: str, seed: int = 42, fraction: float | None = None, n: int | None = None,
@@ -47,8 +50,9 @@ def sample_rows(df: DataFrame, key: str, seed: int = 42, fraction: float | None
         order = ["__h", key, *tie_break]
         hashed = df.withColumn("__h", seeded_hash(key, salt, seed))
         return hashed.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n).drop("__h")
-    ranked = _ranked_copies(df, key, salt, seed, tie_break).where(F.col("__first") <= n)
-    expanded = expand_counted(ranked.withColumn("__n_limit", F.lit(n)), "__copies", "__first", "__pos", "__n_limit")
+    ranked, most = _ranked_copies(df, key, salt, seed, tie_break)
+    ranked = ranked.where(F.col("__first") <= n).withColumn("__n_limit", F.lit(n))
+    expanded = expand_counted(ranked, "__copies", "__first", "__pos", "__n_limit", max_count=most)
     return expanded.select(*df.columns)
 
 
@@ -59,8 +63,9 @@ def shuffle_rows(df: DataFrame, key: str, seed: int = 42, tie_break: Sequence[st
     Identical rows are ranked once with their count and then expanded, so a
     row repeated a great many times does not load one task.
     """
-    ranked = _ranked_copies(df, key, salt, seed, tie_break)
-    return expand_counted(ranked, "__copies", "__first", position_col).select(*df.columns, position_col)
+    ranked, most = _ranked_copies(df, key, salt, seed, tie_break)
+    return expand_counted(ranked, "__copies", "__first", position_col, max_count=most).select(*df.columns,
+                                                                                              position_col)
 
 
 def inject_faults(df: DataFrame, key: str, seed: int = 42, scale: dict | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.expressions import (label_by_rules, money_text, month_diff, month_start, net_revenue,
                                             percent_text)
-from kpiforge.operators.joins import join_on, skew_safe_join
+from kpiforge.operators.joins import hot_keys, join_on, skew_safe_join
 from kpiforge.operators.quality import (AUDIT_SCHEMA, audit_table, dedupe_exact, fill_group_median,
                                         fill_median, null_outliers, standardize_values)
 from kpiforge.operators.quantiles import approx_quantiles, exact_quantiles
@@ -391,7 +391,7 @@ def sales_kpis(orders: DataFrame, segments: DataFrame) -> DataFrame:
         "at_risk_value")
 
 
-def sales_cube(orders: DataFrame, shoppers_std: DataFrame) -> DataFrame:
+def sales_cube(orders: DataFrame, shoppers_std: DataFrame, hot_customers: list | None = None) -> DataFrame:
     """Revenue, distinct orders and distinct buyers by (month, category, standardized country).
 
     Unknown customers keep their rows with a NULL country. Lines are first
@@ -401,13 +401,14 @@ def sales_cube(orders: DataFrame, shoppers_std: DataFrame) -> DataFrame:
     """
     lines = orders.groupBy(month_start("order_date").alias("month"), "product_category", "customer_id",
                            "order_id").agg(F.sum("revenue").alias("__rev"))
-    joined = skew_safe_join(lines, shoppers_std.select("customer_id", "country"), "customer_id", "left")
+    joined = skew_safe_join(lines, shoppers_std.select("customer_id", "country"), "customer_id", "left",
+                            hot=hot_customers)
     return joined.groupBy("month", "product_category", "country").agg(
         F.sum("__rev").alias("revenue"), F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"))
 
 
-def channel_revenue(orders: DataFrame, shoppers_std: DataFrame) -> DataFrame:
+def channel_revenue(orders: DataFrame, shoppers_std: DataFrame, hot_customers: list | None = None) -> DataFrame:
     """Cleaned revenue, distinct orders and buyers by the shopper's acquisition channel and standardized country.
 
     Orders of customers missing from shoppers drop out (inner join); order
@@ -416,7 +417,7 @@ def channel_revenue(orders: DataFrame, shoppers_std: DataFrame) -> DataFrame:
     """
     per_customer = orders.groupBy("customer_id", "order_id").agg(F.sum("revenue").alias("__rev"))
     joined = skew_safe_join(per_customer, shoppers_std.select("customer_id", "acquisition_channel", "country"),
-                            "customer_id")
+                            "customer_id", hot=hot_customers)
     return joined.groupBy("acquisition_channel", "country").agg(
         F.sum("__rev").alias("revenue"), F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("buyers"))
@@ -524,11 +525,16 @@ def run_shopper_standardization(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_storefront_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_cube(_cleaned(spark, tables_dir), standardize_shoppers(read_shoppers(spark, tables_dir)))
+    """Cube of cleaned sales; customers are measured for hotness on the raw purchases (one cheap scan)."""
+    purchases = read_purchases(spark, tables_dir)
+    return sales_cube(clean_purchases(purchases).orders, standardize_shoppers(read_shoppers(spark, tables_dir)),
+                      hot_customers=hot_keys(purchases, "customer_id"))
 
 
 def run_storefront_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return channel_revenue(_cleaned(spark, tables_dir), standardize_shoppers(read_shoppers(spark, tables_dir)))
+    purchases = read_purchases(spark, tables_dir)
+    return channel_revenue(clean_purchases(purchases).orders, standardize_shoppers(read_shoppers(spark, tables_dir)),
+                           hot_customers=hot_keys(purchases, "customer_id"))
 
 
 def orphan_audit(purchases: DataFrame, orphans: DataFrame) -> DataFrame:
