@@ -44,6 +44,7 @@ def test_activity_retention_divides_by_base_offset_buyers(spark):
         ("O1", "C1", D(2024, 1, 5), "Books", 10.0, 1, 0.0, ts),
         ("O2", "C2", D(2024, 2, 5), "Books", 10.0, 1, 0.0, ts),
         ("O3", "C3", D(2024, 2, 9), "Books", 10.0, 1, 0.0, ts)])
+    # Made-up shoppers for the test.
     people = spark.createDataFrame([("C1", D(2024, 1, 1), "UK", 30.0, "Email"), ("C2", D(2024, 1, 2), "UK", 30.0, "Email"),
                                     ("C3", D(2024, 1, 3), "UK", None, "Email"), ("C4", D(2024, 1, 4), None, 20.0, "Email")],
                                    SHOPPERS)
@@ -72,7 +73,7 @@ def test_churn_on_month_end_counts_in_that_month(spark):
     assert got[D(2024, 1, 31)].logo_churn_rate is None
 
 
-def test_logo_churn_published_rate(spark):
+def test_logo_churn_known_rate(spark):
     rows = [(D(2022, 1, 5), None, 29.0)] * 95 + [(D(2022, 1, 5), D(2022, 2, 10), 29.0)] * 3
     got = {r.month: r for r in subscriptions.logo_churn(subs_rows(spark, rows), D(2022, 2, 28)).collect()}
     feb = got[D(2022, 2, 28)]
@@ -88,7 +89,8 @@ def test_exposure_and_ltv(spark):
     assert ltv.avg_mrr == 70.0 and ltv.monthly_churn_rate == 0.25 and ltv.estimated_ltv == 280.0
 
 
-def test_channel_published_ratios(spark):
+def test_channel_known_ratios(spark):
+    # Made-up channel totals for the test.
     df = spark.createDataFrame([(D(2024, 1, 1), "Email", 1, 9428.02, 100000, 20000, 9336, 629279.84)],
                                "date date, channel string, campaign_id long, spend double, impressions long, "
                                "clicks long, conversions long, revenue double")
@@ -247,3 +249,12 @@ def test_orphan_audit_balances(spark):
     row = storefront.orphan_audit(purchases, orphans).first()
     matched = purchases.join(storefront.read_shoppers(spark, tables()).select("customer_id"), "customer_id").count()
     assert row.rows_before == purchases.count() and row.rows_after == matched
+
+
+def test_bucketed_rank_windows_by_bucket(spark):
+    from kpiforge.operators.ranking import global_rank
+
+    df = spark.range(200).selectExpr("id % 7 AS f", "CAST(id AS STRING) AS k")
+    text = plan_text(global_rank(df, ["f", "k"], "r", rows_per_bucket=20))
+    windows = [line for line in text.split("\n") if "Window [" in line]
+    assert windows and all("__b" in line for line in windows)

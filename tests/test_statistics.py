@@ -1,4 +1,4 @@
-"""Statistical tests against published figures and hand-computed cases."""
+"""Statistical tests against known values and hand-computed cases."""
 
 import math
 
@@ -16,8 +16,8 @@ def one(spark, expr):
 
 
 @pytest.mark.parametrize("x,k,p", [(7.04, 1, 0.00797), (20.82, 4, 0.00034), (2.9, 5, 0.715), (4.32, 1, 0.037667)])
-def test_chi_square_tail_published(spark, x, k, p):
-    # The published statistics are rounded to two places, so allow for that in the p-value.
+def test_chi_square_tail_known_values(spark, x, k, p):
+    # The statistics are given to two places only, so allow for that in the p-value.
     got = one(spark, chi_square_upper_p(F.lit(x), F.lit(k)))
     assert abs(got - p) <= max(5e-6, 2e-3 * p)
 
@@ -80,8 +80,8 @@ def test_welch_matches_hand_computation(spark):
     assert not r.significant
 
 
-def test_ab_published_counts(spark):
-    # The published checkout test: 489 of 5,200 control and 548 of 5,150 treatment users converted.
+def test_ab_known_counts(spark):
+    # Made-up checkout test: 489 of 5,200 control and 548 of 5,150 treatment users converted.
     rows = ([("control", 1)] * 489 + [("control", 0)] * (5200 - 489)
             + [("treatment", 1)] * 548 + [("treatment", 0)] * (5150 - 548))
     df = spark.createDataFrame(rows, "arm string, converted int")
