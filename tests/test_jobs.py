@@ -258,3 +258,16 @@ def test_bucketed_rank_windows_by_bucket(spark):
     text = plan_text(global_rank(df, ["f", "k"], "r", rows_per_bucket=20))
     windows = [line for line in text.split("\n") if "Window [" in line]
     assert windows and all("__b" in line for line in windows)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_rfm_scores_match_pandas_qcut(spark, sf):
+    import pandas as pd
+
+    metrics = storefront.rfm_metrics(storefront.clean_purchases(storefront.read_purchases(spark, tables(sf))).orders)
+    scored = storefront.rfm_scores(metrics).toPandas().set_index("customer_id").sort_index()
+    frame = metrics.toPandas().set_index("customer_id").sort_index()
+    r = pd.qcut(frame["recency"], 4, labels=[4, 3, 2, 1]).astype(int)
+    f = pd.qcut(frame["frequency"].rank(method="first"), 4, labels=[1, 2, 3, 4]).astype(int)
+    m = pd.qcut(frame["monetary"], 4, labels=[1, 2, 3, 4]).astype(int)
+    assert (scored["r_score"] == r).all() and (scored["f_score"] == f).all() and (scored["m_score"] == m).all()
