@@ -451,8 +451,9 @@ def run_storefront_order_cleaning(spark: SparkSession, tables_dir: str) -> DataF
 def run_order_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     with stage_scope(spark, "order_quality_audit"):
         out = run_folder(spark, "order_quality_audit")
-        _, audit = write_cleaned_purchases(clean_purchases(read_purchases(spark, tables_dir)), out)
-        return audit
+        # Only the audit is published: its late counts come from one aggregate, no cleaned table is written.
+        write_table(clean_purchases(read_purchases(spark, tables_dir)).audit.coalesce(1), f"{out}/audit")
+        return spark.read.parquet(f"{out}/audit")
 
 
 def run_purchase_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
