@@ -271,3 +271,33 @@ def test_rfm_scores_match_pandas_qcut(spark, sf):
     f = pd.qcut(frame["frequency"].rank(method="first"), 4, labels=[1, 2, 3, 4]).astype(int)
     m = pd.qcut(frame["monetary"], 4, labels=[1, 2, 3, 4]).astype(int)
     assert (scored["r_score"] == r).all() and (scored["f_score"] == f).all() and (scored["m_score"] == m).all()
+
+
+def test_censoring_twice_changes_nothing(spark):
+    subs = subs_rows(spark, [(D(2024, 1, 1), D(2025, 2, 1), 10.0), (D(2024, 1, 1), D(2024, 6, 1), 10.0),
+                             (D(2024, 3, 1), None, 10.0)])
+    once = subscriptions.censor_churn(subs, D(2024, 12, 31))
+    twice = subscriptions.censor_churn(once, D(2024, 12, 31))
+    got = sorted(map(tuple, once.collect()), key=str)
+    assert got == sorted(map(tuple, twice.collect()), key=str)
+    assert [(r.churn_date, r.is_churned) for r in sorted(once.collect(), key=lambda r: r.customer_id)] == [
+        (None, False), (D(2024, 6, 1), True), (None, False)]
+
+
+def test_hazard_is_clipped(spark):
+    # Made-up subscriptions for the test: one with every risk, one with every protection.
+    rows = [("S1", D(2024, 1, 1), "Basic", "Organic", 29.0, 1.0, 5, -50.0, None, False),
+            ("S2", D(2024, 1, 1), "Enterprise", "Sales-led", 499.0, 9.0, 0, 80.0, None, False)]
+    got = {r.customer_id: r.hazard for r in subscriptions.hazard_score(spark.createDataFrame(rows, PLAN_SUBSCRIPTIONS)).collect()}
+    assert got["S1"] == pytest.approx(0.028 + 0.035 + 0.03 + 0.02) and got["S2"] == 0.005
+
+
+def test_risk_probability_is_null_when_all_scores_are_equal(spark):
+    from kpiforge.plans import attrition
+    from kpiforge.sources.schemas import EMPLOYEES
+
+    # Made-up employees for the test, identical apart from the id.
+    base = (40, "Sales", 2, 5000.0, 5, 1, 3.0, "No", 3.0, 3, 3, 3, 2, "No")
+    df = spark.createDataFrame([("E1",) + base, ("E2",) + base], EMPLOYEES)
+    rows = attrition.employee_risk_score(df).collect()
+    assert all(r.risk == rows[0].risk and r.probability is None for r in rows)
