@@ -76,29 +76,29 @@ def checkout_report(spark: SparkSession, tables_dir: str, out: str | None = None
     return spark.read.parquet(f"{out}/test_result")
 
 
-def run_ab_arm_summary(spark, tables_dir):
+def run_ab_arm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arm_summary(read_checkout_trial(spark, tables_dir))
 
 
-def run_ab_ztest(spark, tables_dir):
+def run_ab_ztest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ztest(read_checkout_trial(spark, tables_dir))
 
 
-def run_ab_lift_interval(spark, tables_dir):
+def run_ab_lift_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lift_interval(read_checkout_trial(spark, tables_dir))
 
 
-def run_checkout_experiment_report(spark, tables_dir):
+def run_checkout_experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkout_report(spark, tables_dir)
 
 
-def run_ab_arm_intervals(spark, tables_dir):
+def run_ab_arm_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arm_intervals(read_checkout_trial(spark, tables_dir))
 
 
-def run_ab_device_breakdown(spark, tables_dir):
+def run_ab_device_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_breakdown(read_checkout_trial(spark, tables_dir))
 
 
-def run_checkout_repeat_assignments(spark, tables_dir):
+def run_checkout_repeat_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_assignments(read_checkout_trial(spark, tables_dir))

@@ -96,11 +96,11 @@ def channel_roi_report(spark: SparkSession, tables_dir: str, out: str | None = N
         return summary
 
 
-def _cleaned(spark, tables_dir):
+def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_channel_spend(read_channel_spend(spark, tables_dir)).spend
 
 
-def run_channel_spend_cleaning(spark, tables_dir):
+def run_channel_spend_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the export; write it and the cleaning log; return the cleaned rows."""
     with stage_scope(spark, "channel_spend_cleaning"):
         out = run_folder(spark, "channel_spend_cleaning")
@@ -110,26 +110,26 @@ def run_channel_spend_cleaning(spark, tables_dir):
         return spark.read.parquet(f"{out}/channel_spend_clean")
 
 
-def run_channel_summary(spark, tables_dir):
+def run_channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_summary(_cleaned(spark, tables_dir))
 
 
-def run_channel_roi_report(spark, tables_dir):
+def run_channel_roi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_roi_report(spark, tables_dir)
 
 
-def run_channel_funnel_ratios(spark, tables_dir):
+def run_channel_funnel_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel_ratios(_cleaned(spark, tables_dir))
 
 
-def run_top_channel_daily_revenue(spark, tables_dir):
+def run_top_channel_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     spend = materialize(_cleaned(spark, tables_dir))
     return top_channel_daily_revenue(spend, channel_summary(spend))
 
 
-def run_campaign_calendar_gaps(spark, tables_dir):
+def run_campaign_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign_calendar_gaps(read_channel_spend(spark, tables_dir))
 
 
-def run_channel_missing_profile(spark, tables_dir):
+def run_channel_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_profile(read_channel_spend(spark, tables_dir))

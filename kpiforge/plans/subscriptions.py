@@ -284,78 +284,78 @@ def run_subscription_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame
         return spark.read.parquet(f"{out}/subscriptions_clean")
 
 
-def run_mrr_trend(spark, tables_dir):
+def run_mrr_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mrr_trend(_cleaned(spark, tables_dir))
 
 
-def run_logo_churn(spark, tables_dir):
+def run_logo_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logo_churn(_cleaned(spark, tables_dir))
 
 
-def run_subscription_metrics_report(spark, tables_dir):
+def run_subscription_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscription_report(spark, tables_dir)
 
 
-def run_survival_retention(spark, tables_dir):
+def run_survival_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     with stage_scope(spark, "survival_retention"):
         out = run_folder(spark, "survival_retention")
         write_table(survival_retention(_cleaned(spark, tables_dir)), f"{out}/cohorts")
         return spark.read.parquet(f"{out}/cohorts")
 
 
-def run_survival_retention_grid(spark, tables_dir):
+def run_survival_retention_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survival_grid(survival_retention(_cleaned(spark, tables_dir)))
 
 
-def run_churn_chi_square(spark, tables_dir):
+def run_churn_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn_chi_square(_cleaned(spark, tables_dir))
 
 
-def run_churn_welch_tests(spark, tables_dir):
+def run_churn_welch_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn_welch_tests(_cleaned(spark, tables_dir))
 
 
-def run_plan_churn_share(spark, tables_dir):
+def run_plan_churn_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_churn_share(_cleaned(spark, tables_dir))
 
 
-def run_exposure_churn_rate(spark, tables_dir):
+def run_exposure_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure_churn_rate(_cleaned(spark, tables_dir))
 
 
-def run_exposure_churn_by_channel(spark, tables_dir):
+def run_exposure_churn_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly churn rate per acquisition channel: where churn comes from, beside the per-plan view."""
     return exposure_churn_rate(_cleaned(spark, tables_dir), by="acquisition_channel")
 
 
-def run_ltv_by_plan(spark, tables_dir):
+def run_ltv_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ltv_by_plan(_cleaned(spark, tables_dir))
 
 
-def run_subscription_kpis(spark, tables_dir):
+def run_subscription_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = _cleaned(spark, tables_dir)
     return subscription_kpis(cleaned, mrr_trend(cleaned))
 
 
-def run_active_subscriptions_at(spark, tables_dir, as_of=OBS_END):
+def run_active_subscriptions_at(spark: SparkSession, tables_dir: str, as_of=OBS_END) -> DataFrame:
     return active_at(_cleaned(spark, tables_dir), as_of)
 
 
-def run_subscription_active_months(spark, tables_dir):
+def run_subscription_active_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active_months(_cleaned(spark, tables_dir))
 
 
-def run_churn_driver_box_stats(spark, tables_dir):
+def run_churn_driver_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn_box_stats(_cleaned(spark, tables_dir))
 
 
-def run_censor_churn_dates(spark, tables_dir):
+def run_censor_churn_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return censor_churn(read_subscriptions(spark, tables_dir))
 
 
-def run_subscription_hazard_score(spark, tables_dir):
+def run_subscription_hazard_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hazard_score(read_subscriptions(spark, tables_dir))
 
 
-def run_subscription_missing_profile(spark, tables_dir):
+def run_subscription_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_profile(_cleaned(spark, tables_dir))
