@@ -301,3 +301,17 @@ def test_risk_probability_is_null_when_all_scores_are_equal(spark):
     df = spark.createDataFrame([("E1",) + base, ("E2",) + base], EMPLOYEES)
     rows = attrition.employee_risk_score(df).collect()
     assert all(r.risk == rows[0].risk and r.probability is None for r in rows)
+
+
+def test_hot_branch_is_broadcast(spark):
+    from kpiforge.operators.joins import skew_safe_join
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = spark.range(500).selectExpr("CASE WHEN id < 400 THEN 'hot' ELSE CAST(id AS STRING) END AS k", "id AS v")
+        dim = spark.range(500).selectExpr("CAST(id AS STRING) AS k", "id AS w").unionByName(
+            spark.createDataFrame([("hot", -1)], "k string, w long"))
+        text = plan_text(skew_safe_join(fact, dim, "k", "left", hot_rows=100))
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" in text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
