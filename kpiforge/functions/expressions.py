@@ -83,6 +83,11 @@ def clip(c: str | Column, low: float | None = None, high: float | None = None) -
     return out
 
 
+def zero_to_null(c: str | Column) -> Column:
+    """NULL where the value is 0, e.g. before using it as a denominator."""
+    return F.nullif(col(c), F.lit(0))
+
+
 def shortest_decimal_text(c: str | Column) -> Column:
     """Text of a double without a trailing '.0': 3.0 gives '3', 2.5 gives '2.5'."""
     return F.regexp_replace(col(c).cast("string"), r"\.0$", "")

@@ -128,3 +128,29 @@ def quantile_bin(value: str | Column, e1: str | Column, e2: str | Column, e3: st
     x = F.col(value) if isinstance(value, str) else value
     edges = [F.col(e) if isinstance(e, str) else e for e in (e1, e2, e3)]
     return (F.lit(1) + sum((F.when(x > e, F.lit(1)).otherwise(F.lit(0)) for e in edges), F.lit(0))).cast("int")
+
+
+def quantile_bins(df: DataFrame, column: str, q: int = 4, reverse: bool = False, out: str = "bin",
+                  allow_equal_edges: bool = False) -> DataFrame:
+    """Right-closed quantile bins 1..q of ``column`` from its exact 0..100% quantile edges.
+
+    A value's bin is 1 plus the number of inner edges it exceeds; ``reverse``
+    labels them q..1. Repeated edges fail the job unless ``allow_equal_edges``.
+    """
+    from kpiforge.operators.quantiles import exact_quantiles
+
+    names = [f"__e{i}" for i in range(q + 1)]
+    edges = exact_quantiles(df, column, [i / q for i in range(q + 1)], names=names)
+    if not allow_equal_edges:
+        repeated = None
+        for a, b in zip(names, names[1:]):
+            same = F.coalesce(F.col(a) >= F.col(b), F.lit(True))
+            repeated = same if repeated is None else repeated | same
+        edges = edges.where(F.when(repeated, F.raise_error(F.lit(f"quantile edges of {column} are not distinct")))
+                            .otherwise(F.lit(True)))
+    joined = df.crossJoin(F.broadcast(edges))
+    x = F.col(column)
+    label = F.lit(1) + sum((F.when(x > F.col(e), F.lit(1)).otherwise(F.lit(0)) for e in names[1:-1]), F.lit(0))
+    if reverse:
+        label = F.lit(q + 1) - label
+    return joined.withColumn(out, F.when(x.isNotNull(), label.cast("int"))).drop(*names)

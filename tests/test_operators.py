@@ -163,3 +163,22 @@ def test_shuffle_expands_repeated_rows(spark, chunk, monkeypatch):
         assert max(positions) - min(positions) == len(positions) - 1
     monkeypatch.setattr(sampling, "TOP_K_LIMIT", 0)
     assert sampling.sample_rows(df, "key", n=5).count() == 5
+
+
+def test_quantile_bins_and_repeated_edges(spark):
+    from kpiforge.operators.ranking import quantile_bins
+
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 2, 2, 3, 4, 5, 6)], "x double")
+    assert sorted(r.bin for r in quantile_bins(df, "x").collect()) == [1, 1, 1, 1, 3, 3, 4, 4]
+    assert sorted(r.bin for r in quantile_bins(df, "x", reverse=True).collect()) == [1, 1, 2, 2, 4, 4, 4, 4]
+    dup = spark.createDataFrame([(float(v),) for v in (1, 1, 1, 1, 2)], "x double")
+    with pytest.raises(Exception, match="not distinct"):
+        quantile_bins(dup, "x").collect()
+    assert quantile_bins(dup, "x", allow_equal_edges=True).count() == 5
+
+
+def test_zero_to_null(spark):
+    from kpiforge.functions.expressions import zero_to_null
+
+    df = spark.createDataFrame([(0,), (3,)], "n int")
+    assert [r.z for r in df.select(zero_to_null("n").alias("z")).collect()] == [None, 3]
