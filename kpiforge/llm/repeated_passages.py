@@ -117,31 +117,34 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 heads = kept[np.append(True, np.diff(kept) > 1)[:len(kept)]]
                 tails = kept[np.append(np.diff(kept) > 1, True)[-len(kept):] if len(kept) else []]
                 texts[i] = b"".join(raw[cuts[h]:cuts[t + 1]] for h, t in zip(heads, tails)).decode()
+            others = [c for c in part.schema.names if c not in ("text", "places")]
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in part.schema.names if c not in ("text", "places")), pa.array(texts, pa.string()),
-                 pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64())],
-                [*(c for c in part.schema.names if c not in ("text", "places")), "text", "n_words", "n_removed"])
+                [*(part.column(c) for c in others), pa.array(texts, pa.string()), pa.array(words.counts, pa.int64()),
+                 pa.array(removed, pa.int64())], [*others, "text", "n_words", "n_removed"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, n_words, n_removed): every row of ``docs`` (doc_id, text), its text without repeated passages.
+    """Every row of ``docs`` (doc_id, text and others), its text without repeated passages, with n_words and n_removed.
 
     NULL texts stay NULL and have no words. Rows without a doc_id keep their text and are compared with nothing. Rows
     that repeat both doc_id and text count as one document. Shorter texts than a window stay whole. The smaller doc_id
-    keeps a passage that several have. Other columns are ignored.
+    keeps a passage that several have. Other columns stay; n_words, n_removed and places are replaced or dropped.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    named = docs.where("doc_id is not null and text is not null")
+    docs = docs.drop("places", "n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
+    named = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     bits = bucket_bits(named)
     hits = named.mapInArrow(_probes(bits), PACKED).groupBy("bucket").applyInArrow(_hits(bits), PACKED)
     hits = stage(gather_places(hits), "anchor_hits")
     windows = named.join(hits, "doc_id").mapInArrow(_extended(bits), PACKED)
     repeats = stage(gather_places(windows.groupBy("bucket").applyInArrow(_repeats(bits), PACKED)), "repeats")
-    return docs.join(repeats, "doc_id", "left").mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")
+    marked = docs.join(repeats, "doc_id", "left")
+    schema = marked.drop("text", "places").schema.add("text", "string").add("n_words", "long").add("n_removed", "long")
+    return marked.mapInArrow(_cut, schema)
 
 
 def repeat_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words, removed words and a digest of the kept words of every row of the ``documents`` table."""
-    kept = without_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    kept = without_repeats(docs.select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
