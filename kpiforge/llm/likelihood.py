@@ -23,14 +23,14 @@ from kpiforge.llm.packing import PACKED, bucket_bits, homes, joined, pack, stage
 from kpiforge.llm.words import Words, find_words, slices
 
 VOCABULARY = "piece_bpe_32k.model"
-#: log10 probability of a byte that no piece covers, and the longest piece in bytes.
-UNCOVERED, LONGEST = -6.0, 16
+#: Log probability of a byte that no piece covers, and the longest piece in bytes.
+UNCOVERED, LONGEST = float(np.log(1e-6)), 16
 _SPACE = "▁"
 
 
 @dataclass
 class Pieces:
-    """Sorted hashes of the pieces (a word's first piece carries its leading space) and their log10 weights."""
+    """Sorted hashes of the pieces (a word's first piece carries its leading space) and the logarithms of their weights."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -48,14 +48,23 @@ class Pieces:
         hashes = np.array([piece_hash(t) for t in first], np.uint64)
         weights = 1 / (np.array([*first.values()]) + 1.0)
         order = np.argsort(hashes)
-        return cls(hashes[order], np.log10(weights / weights.sum())[order])
+        return cls(hashes[order], np.log(weights / weights.sum())[order])
+
+    def __post_init__(self):
+        # Most runs of letters are no piece; a table of hash bits tells so without a search.
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.hashes * _SPREAD >> np.uint64(44)] = True
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return at, self.hashes[at] == hashes
+        """Which of the hashes are pieces, and the pieces' numbers."""
+        own = np.flatnonzero(self.maybe[hashes * _SPREAD >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[own]), len(self.hashes) - 1)
+        known = self.hashes[at] == hashes[own]
+        return own[known], at[known]
 
 
 _BASE = 0x100000001B3
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def piece_hash(piece: bytes) -> int:
@@ -81,13 +90,13 @@ def _layers(words: Words, chosen: np.ndarray, pieces: Pieces) -> Iterator[tuple[
         hashes.pop(end - 1 - LONGEST, None)
         for start, value in hashes.items():
             value[own] = value[own] * np.uint64(_BASE) + table[own, end - 1] + np.uint64(1)
-            at, known = pieces.find(value[own])
-            yield start, end, own[known], at[known]
+            known, at = pieces.find(value[own])
+            yield start, end, own[known], at
         yield -1, end, own, own
 
 
 def word_scores(words: Words, chosen: np.ndarray, pieces: Pieces, counts: np.ndarray | None = None):
-    """log10 marginal probability of each chosen word; with ``counts`` also the expected uses of each piece."""
+    """Log marginal probability of each chosen word; with ``counts`` also the expected uses of each piece."""
     lengths = (words.ends - words.starts)[chosen] + 1
     width = int(lengths.max())
     forward = np.full((width + 1, len(chosen)), -np.inf)
@@ -101,7 +110,7 @@ def word_scores(words: Words, chosen: np.ndarray, pieces: Pieces, counts: np.nda
             if counts is not None:
                 layers.append((start, end, own, at))
         # The uncovered step comes last for each end, so every piece that ends here is already in.
-        forward[end, own] = _add(forward[end, own], forward[start, own] + gain)
+        forward[end, own] = np.logaddexp(forward[end, own], forward[start, own] + gain)
     total = forward[lengths, np.arange(len(chosen))]
     if counts is None:
         return total
@@ -115,19 +124,13 @@ def word_scores(words: Words, chosen: np.ndarray, pieces: Pieces, counts: np.nda
         own = np.flatnonzero(lengths >= end)
         for start, _, inside, at in by_end.get(end, []):
             step = pieces.weights[at] + backward[end, inside]
-            share = 10 ** (forward[start, inside] + step - total[inside])
+            share = np.exp(forward[start, inside] + step - total[inside])
             uses += np.bincount(at, share * counts[inside], len(uses))
-            backward[start, inside] = _add(backward[start, inside], step)
-        backward[end - 1, own] = _add(backward[end - 1, own], UNCOVERED + backward[end, own])
+            backward[start, inside] = np.logaddexp(backward[start, inside], step)
+        backward[end - 1, own] = np.logaddexp(backward[end - 1, own], UNCOVERED + backward[end, own])
     return total, uses
 
 
-def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """log10 of the sum of two numbers given by their log10."""
-    high, low = np.maximum(a, b), np.minimum(a, b)
-    return high + np.log10(1 + 10 ** np.where(np.isneginf(low), -np.inf, low - np.where(np.isneginf(high), 0, high)))
-
-
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One place of each different word, the number of each word's kind, and how often each kind comes."""
     _, chosen, kind, counts = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
@@ -151,7 +154,7 @@ def fit_pieces(texts: DataFrame, pieces: Pieces) -> Pieces:
     uses = np.full(len(pieces.hashes), 0.1)
     for piece, n in rows:
         uses[piece] += n
-    return Pieces(pieces.hashes, np.log10(uses / uses.sum()))
+    return Pieces(pieces.hashes, np.log(uses / uses.sum()))
 
 
 def _send(bits: int, pieces: Pieces):
@@ -164,7 +167,7 @@ def _send(bits: int, pieces: Pieces):
                 score = np.zeros(len(ids))
                 if len(words.hashes):
                     chosen, kind, _ = _distinct(words)
-                    score = np.bincount(words.owners(), word_scores(words, chosen, pieces)[kind], len(ids))
+                    score = np.bincount(words.owners(), word_scores(words, chosen, pieces)[kind] / np.log(10), len(ids))
                     key = words.owners() * len(chosen) + kind
                     key, counts = np.unique(key, return_counts=True)
                     owner, hashes = key // len(chosen), words.hashes[chosen][key % len(chosen)]
