@@ -3,7 +3,7 @@
 The pieces come from an existing tokenizer vocabulary. Its scores rank the pieces; a piece of rank r starts with a
 weight in proportion to 1 / (r + 1), and the weights are then fitted to the words of the learning documents. A word's
 probability is the sum over all ways to cut it into pieces, found by a forward recursion in log space; a text's is the
-product over its words. Characters that no piece covers cost a fixed amount.
+product over its words. Any byte may also be spelled out at a small fixed probability, so every text has one.
 
 Beside it stands a word-count baseline whose counts come from all learning documents.
 """
@@ -23,7 +23,7 @@ from kpiforge.llm.packing import PACKED, bucket_bits, homes, joined, pack, stage
 from kpiforge.llm.words import Words, find_words, slices
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Log probability of a byte that no piece covers, and the longest piece in bytes.
+#: Log probability of a byte that is spelled out, and the longest piece in bytes.
 UNCOVERED, LONGEST = float(np.log(1e-6)), 16
 _SPACE = "▁"
 
@@ -109,7 +109,6 @@ def word_scores(words: Words, chosen: np.ndarray, pieces: Pieces, counts: np.nda
             gain = pieces.weights[at]
             if counts is not None:
                 layers.append((start, end, own, at))
-        # The uncovered step comes last for each end, so every piece that ends here is already in.
         forward[end, own] = np.logaddexp(forward[end, own], forward[start, own] + gain)
     total = forward[lengths, np.arange(len(chosen))]
     if counts is None:
