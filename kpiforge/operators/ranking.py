@@ -1,11 +1,10 @@
 """Global unique ranks and quantile bins.
 
 ``Window.orderBy`` without a partition puts every row in one task. The
-global rank here splits the key range into buckets at split points taken
-from a bounded sample, numbers rows within each bucket in parallel, and adds
-the row counts of the buckets before it (a table with one row per bucket).
-Split points are literals in the plan, so both branches that use the bucket
-column agree on it.
+global rank here range-partitions the rows once and writes them with the
+number of their partition; rows are then numbered within each partition in
+parallel, and the row counts of the partitions before it (a table with one row
+per partition) are added.
 """
 
 from __future__ import annotations
@@ -16,37 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiforge.session import materialize
+
 # Rows per bucket on the distributed path; below this the whole input is one window.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 64
-
-
-def _tuple_less_equal(cols: Sequence[str], values: Sequence) -> Column:
-    """(cols) <= (values) in ascending order with NULL first."""
-    def less(c: Column, v) -> Column:
-        if v is None:
-            return F.lit(False)
-        return F.coalesce(c.isNull() | (c < F.lit(v)), F.lit(False))
-
-    expr = F.lit(True)
-    for c_name, v in reversed(list(zip(cols, values))):
-        c = F.col(c_name)
-        expr = less(c, v) | (c.eqNullSafe(F.lit(v)) & expr)
-    return expr
-
-
-def _bucket_expr(cols: Sequence[str], splits: Sequence[Sequence]) -> Column:
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_tuple_less_equal(cols, splits[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(splits))
 
 
 def global_rank(df: DataFrame, order_by: Sequence[str], rank_col: str = "rank",
-                rows_per_bucket: int | None = None, seed: int = 17, weight: str | None = None,
+                rows_per_bucket: int | None = None, weight: str | None = None,
                 n_rows: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1..n in ascending ``order_by`` order (NULL first).
 
@@ -59,7 +35,7 @@ def global_rank(df: DataFrame, order_by: Sequence[str], rank_col: str = "rank",
     order_by = list(order_by)
     rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     n_rows = df.count() if n_rows is None else n_rows
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket))))
+    n_buckets = max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
     order = [F.col(c).asc_nulls_first() for c in order_by]
 
     def running(w):
@@ -70,15 +46,8 @@ def global_rank(df: DataFrame, order_by: Sequence[str], rank_col: str = "rank",
     if n_buckets == 1:
         return df.withColumn(rank_col, running(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("long"))
 
-    fraction = min(1.0, n_buckets * SAMPLE_PER_BUCKET / max(1, n_rows))
-    sample = df.select(*order_by).sample(False, fraction, seed).orderBy(*order).collect()
-    step = max(1, len(sample) // n_buckets)
-    splits = [tuple(sample[i]) for i in range(step - 1, len(sample) - 1, step)][: n_buckets - 1]
-    dedup = []
-    for s in splits:
-        if not dedup or dedup[-1] != s:
-            dedup.append(s)
-    bucketed = df.withColumn("__b", _bucket_expr(order_by, dedup) if dedup else F.lit(0))
+    ranged = df.repartitionByRange(n_buckets, *order).withColumn("__b", F.spark_partition_id())
+    bucketed = materialize(ranged, "rank_buckets")
 
     local = bucketed.withColumn("__lr", running(Window.partitionBy("__b").orderBy(*order)))
     size = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))

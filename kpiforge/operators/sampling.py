@@ -40,14 +40,14 @@ def sample_rows(df: DataFrame, key: str, seed: int = 42, fraction: float | None
     """Seeded sample without replacement.
 
     With ``fraction``: every row whose key hashes below ``fraction * 2^32``.
-    With ``n``: the ``n`` rows first by (hash, key, *tie_break).
+    With ``n``: the ``n`` rows first by (hash, key, *tie_break, every other column).
     """
     if (fraction is None) == (n is None):
         raise ValueError("give exactly one of fraction and n")
     if fraction is not None:
         return df.where(hash_below(key, salt, fraction, seed))
     if n <= TOP_K_LIMIT:
-        order = ["__h", key, *tie_break]
+        order = ["__h", key, *tie_break, *(c for c in df.columns if c != key and c not in tie_break)]
         hashed = df.withColumn("__h", seeded_hash(key, salt, seed))
         return hashed.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n).drop("__h")
     ranked, most = _ranked_copies(df, key, salt, seed, tie_break)

@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("spark.checkpoint.dir is not set: on a cluster it must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="kpiforge-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -75,6 +77,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
 _STAGE_DIR: contextvars.ContextVar[str | None] = contextvars.ContextVar("kpiforge_stage_dir", default=None)
 
 
+# Staged tables written outside a stage_scope, until release_stages removes them.
+_RELEASABLE: list[str] = []
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def release_stages(spark: SparkSession) -> None:
+    """Remove the intermediates that this process has staged for lazy results. Call it once those results are read."""
+    while _RELEASABLE:
+        _delete(spark, _RELEASABLE.pop())
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as a parquet table in the shared output folder and continue from the written copy.
 
@@ -82,11 +99,13 @@ def materialize(df, name: str = "stage"):
     then the join itself): upstream shuffles run once, the lineage is cut, a
     lost executor does not force them to run again, and later reads prune
     columns and push filters into the scan. Inside :func:`stage_scope` the copy
-    is removed when the scope ends.
+    is removed when the scope ends; else it stays until :func:`release_stages`.
     """
     spark = df.sparkSession
     scope = _STAGE_DIR.get()
     path = f"{scope}/{name}-{uuid.uuid4().hex}" if scope else run_folder(spark, f"_stages/{name}")
+    if not scope:
+        _RELEASABLE.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -104,8 +123,7 @@ def stage_scope(spark: SparkSession, job: str):
         yield folder
     finally:
         _STAGE_DIR.reset(token)
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _delete(spark, folder)
 
 
 def run_parallel(*tasks):

@@ -49,30 +49,34 @@ def _run(writer, checkpoint_dir: str) -> None:
 
 
 def ingest_purchases(spark: SparkSession, source_dir: str, landing_dir: str, checkpoint_dir: str,
-                     watermark: str = "1 day") -> None:
-    """Append arriving purchases to a landing table, one row per group of identical rows.
+                     files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Append arriving purchases to a landing table, one row per group of identical rows, however late they arrive.
 
-    Identical rows carry the same ``ingested_at``, and files arrive in
-    ``ingested_at`` order (the watermark reads it as a UTC timestamp), so deduplication state is kept only for the
-    watermark's span instead of for the whole history. The file sink and the
-    checkpoint together write each row exactly once across restarts.
+    Identical rows carry the same ``ingested_at``, so a micro-batch is compared only with the landed rows of the days
+    it contains. Each batch has its own folder, partitioned by day: a batch that is repeated after a failure replaces
+    its own output. Read the table with ``read_all_batches``.
     """
-    prefer_rocksdb_state(spark)
-    rows = (read_arrivals(spark, source_dir, PURCHASES)
-            .withColumn("__event_time", F.col("ingested_at").cast("timestamp"))
-            .withWatermark("__event_time", watermark))
-    deduped = rows.dropDuplicates([*PURCHASE_COLUMNS, "__event_time"]).drop("__event_time")
-    _run(deduped.writeStream.format("parquet").option("path", landing_dir).outputMode("append"), checkpoint_dir)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates().withColumn("ingested_on", F.to_date("ingested_at"))
+        if newest_batch(spark, landing_dir, below=batch_id) is not None:
+            days = [r.ingested_on for r in rows.select("ingested_on").distinct().collect()]
+            landed = spark.read.parquet(landing_dir).where((F.col("batch_id") < batch_id) & F.col("ingested_on").isin(days))
+            same = [rows[c].eqNullSafe(landed[c]) for c in PURCHASES.fieldNames()]
+            rows = rows.join(landed, same, "left_anti")
+        write_batch(rows, landing_dir, batch_id, ("ingested_on",))
+
+    _run(read_arrivals(spark, source_dir, PURCHASES, files_per_trigger).writeStream.foreachBatch(land), checkpoint_dir)
 
 
-def channel_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, checkpoint_dir: str) -> None:
+def channel_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, checkpoint_dir: str,
+                     files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Keep per (date, channel) totals over distinct arriving campaign-day rows.
 
     Re-exported copies may arrive at any time, so every distinct row stays in
     the deduplication state; the totals table is rewritten per micro-batch.
     """
     prefer_rocksdb_state(spark)
-    rows = read_arrivals(spark, source_dir, CHANNEL_SPEND).dropDuplicates()
+    rows = read_arrivals(spark, source_dir, CHANNEL_SPEND, files_per_trigger).dropDuplicates()
     totals = rows.groupBy("date", "channel").agg(
         F.sum(F.coalesce(F.col("spend"), F.lit(0.0))).alias("spend"),
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
@@ -82,10 +86,11 @@ def channel_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str,
          .foreachBatch(lambda df, batch_id: write_batch(df, totals_dir, batch_id)), checkpoint_dir)
 
 
-def arm_day_counts(spark: SparkSession, source_dir: str, counts_dir: str, checkpoint_dir: str) -> None:
+def arm_day_counts(spark: SparkSession, source_dir: str, counts_dir: str, checkpoint_dir: str,
+                     files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Per (arm, day) assignments and conversions with running totals per arm, as rows arrive."""
     prefer_rocksdb_state(spark)
-    rows = read_arrivals(spark, source_dir, CHECKOUT_TRIAL)
+    rows = read_arrivals(spark, source_dir, CHECKOUT_TRIAL, files_per_trigger)
     counts = rows.groupBy("arm", F.to_date("assigned_at").alias("day")).agg(
         F.count(F.lit(1)).alias("users"), F.sum("converted").cast("long").alias("conversions"))
 
@@ -99,7 +104,8 @@ def arm_day_counts(spark: SparkSession, source_dir: str, counts_dir: str, checkp
 
 
 def live_monthly_revenue(spark: SparkSession, source_dir: str, landing_dir: str, monthly_dir: str,
-                         checkpoint_dir: str) -> None:
+                         checkpoint_dir: str,
+                     files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Monthly cleaned revenue, kept current as purchases arrive, late rows included.
 
     Cleaning depends on whole-table statistics (copies, category price fences,
@@ -108,7 +114,7 @@ def live_monthly_revenue(spark: SparkSession, source_dir: str, landing_dir: str,
     table equals the batch job's result. Trigger it as often as the figures
     need refreshing.
     """
-    rows = read_arrivals(spark, source_dir, PURCHASES)
+    rows = read_arrivals(spark, source_dir, PURCHASES, files_per_trigger)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         write_batch(df, landing_dir, batch_id)
@@ -119,7 +125,8 @@ def live_monthly_revenue(spark: SparkSession, source_dir: str, landing_dir: str,
 
 
 def segment_migration(spark: SparkSession, source_dir: str, landing_dir: str, snapshot_dir: str,
-                      changes_dir: str, checkpoint_dir: str) -> None:
+                      changes_dir: str, checkpoint_dir: str,
+                     files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Recompute every customer's RFM segment per micro-batch and record each change of segment.
 
     Changes of batch n land in ``changes_dir/batch_id=n`` as (customer_id,
@@ -127,7 +134,7 @@ def segment_migration(spark: SparkSession, source_dir: str, landing_dir: str, sn
     while few customers have ordered, so repeated edges leave bins empty here
     instead of failing the stream.
     """
-    rows = read_arrivals(spark, source_dir, PURCHASES)
+    rows = read_arrivals(spark, source_dir, PURCHASES, files_per_trigger)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         write_batch(df, landing_dir, batch_id)
@@ -149,9 +156,10 @@ def segment_migration(spark: SparkSession, source_dir: str, landing_dir: str, sn
     _run(rows.writeStream.foreachBatch(publish), checkpoint_dir)
 
 
-def upsert_latest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+def upsert_latest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                     files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Merge each arriving batch of purchases into the latest-version order table."""
-    rows = read_arrivals(spark, source_dir, PURCHASES)
+    rows = read_arrivals(spark, source_dir, PURCHASES, files_per_trigger)
 
     def merge(df: DataFrame, batch_id: int) -> None:
         before = newest_batch(spark, table_dir, below=batch_id)

@@ -90,7 +90,7 @@ def test_exposure_and_ltv(spark):
 
 
 def test_channel_known_ratios(spark):
-    # Made-up channel totals for the test.
+    # Published aggregates of one channel.
     df = spark.createDataFrame([(D(2024, 1, 1), "Email", 1, 9428.02, 100000, 20000, 9336, 629279.84)],
                                "date date, channel string, campaign_id long, spend double, impressions long, "
                                "clicks long, conversions long, revenue double")

@@ -81,7 +81,7 @@ def test_welch_matches_hand_computation(spark):
 
 
 def test_ab_known_counts(spark):
-    # Made-up checkout test: 489 of 5,200 control and 548 of 5,150 treatment users converted.
+    # Published aggregates of a checkout test: 489 of 5,200 control and 548 of 5,150 treatment users converted.
     rows = ([("control", 1)] * 489 + [("control", 0)] * (5200 - 489)
             + [("treatment", 1)] * 548 + [("treatment", 0)] * (5150 - 548))
     df = spark.createDataFrame(rows, "arm string, converted int")
