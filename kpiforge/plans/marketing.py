@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.functions.expressions import weekday
 from kpiforge.operators.joins import keep_members
 from kpiforge.operators.quality import audit_table, dedupe_exact, fill_group_median, missing_profile
 from kpiforge.session import materialize, run_folder, stage_scope
@@ -73,6 +74,16 @@ def top_channel_daily_revenue(spend: DataFrame, summary: DataFrame, k: int = TOP
     return keep_members(spend, top, "channel").groupBy("date", "channel").agg(F.sum("revenue").alias("revenue"))
 
 
+def weekday_performance(spend: DataFrame) -> DataFrame:
+    """Per channel, year and weekday (Monday is 0): totals, return on spend, revenue per day and share of the year."""
+    per = spend.groupBy("channel", F.year("date").alias("year"), weekday("date").alias("weekday")).agg(
+        F.countDistinct("date").alias("days"), F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),
+        F.sum("conversions").cast("long").alias("conversions"), F.sum("revenue").alias("revenue"))
+    year = F.sum("revenue").over(Window.partitionBy("channel", "year"))
+    return per.withColumns({"roas": F.try_divide("revenue", "spend"), "revenue_per_day": F.col("revenue") / F.col("days"),
+                            "revenue_share": F.try_divide(F.col("revenue"), year)})
+
+
 def campaign_calendar_gaps(raw: DataFrame) -> DataFrame:
     """Days between each campaign's first and last reported day on which it has no row."""
     spans = raw.groupBy("campaign_id").agg(F.min("date").alias("__a"), F.max("date").alias("__b"),
@@ -127,6 +138,10 @@ def run_top_channel_daily_revenue(spark: SparkSession, tables_dir: str) -> DataF
     return top_channel_daily_revenue(spend, channel_summary(spend))
 
 
+def run_channel_weekday_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekday_performance(_cleaned(spark, tables_dir))
+
+
 def run_campaign_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign_calendar_gaps(read_channel_spend(spark, tables_dir))
 

@@ -225,6 +225,25 @@ def category_revenue(orders: DataFrame) -> DataFrame:
     return ranked.withColumn("share", F.try_divide(F.col("revenue"), F.sum("revenue").over(everything)))
 
 
+def second_order_timing(orders: DataFrame) -> DataFrame:
+    """Customers by the 30-day block, counted from their first order, in which they ordered again (NULL: never).
+
+    An order_id counts once, on its earliest day, so corrected copies are no second order. What is kept per customer is
+    at most one entry per calendar day.
+    """
+    dated = orders.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("day"))
+    days = dated.groupBy("customer_id", "day").agg(F.count("*").alias("n"))
+    per = days.groupBy("customer_id").agg(F.min_by("n", "day").alias("n"), F.array_sort(F.collect_set("day")).alias("days"))
+    gap = F.when(F.col("n") > 1, 0).otherwise(F.datediff(F.get("days", 1), F.get("days", 0)))
+    blocks = per.groupBy(F.floor(gap / 30).cast("int").alias("block")).agg(F.count("*").alias("customers"))
+    # One row per block.
+    every = Window.partitionBy(F.lit(0))
+    so_far = F.sum("customers").over(every.orderBy(F.col("block").asc_nulls_last()))
+    total = F.sum("customers").over(every)
+    return blocks.select("block", "customers", (F.col("customers") / total).alias("share"),
+                         F.when(F.col("block").isNotNull(), so_far / total).alias("cumulative_share"))
+
+
 def rfm_metrics(orders: DataFrame) -> DataFrame:
     """Per customer: days from the last order to the snapshot, distinct orders, total revenue.
 
@@ -478,6 +497,10 @@ def run_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_revenue(_cleaned(spark, tables_dir))
 
 
+def run_second_order_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return second_order_timing(_cleaned(spark, tables_dir))
+
+
 def run_approx_monthly_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_monthly_buyers(_cleaned(spark, tables_dir))
 

@@ -46,7 +46,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+    return tuple((0, "") if v is None else (1, round(float(v), 6) if isinstance(v, (int, float)) else str(v)) for v in row)
 
 
 def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
