@@ -2,8 +2,12 @@
 
 The pieces come from an existing tokenizer vocabulary. Its scores rank the pieces; a piece of rank r starts with a
 weight in proportion to 1 / (r + 1), and the weights are then fitted to the words of the learning documents. A word's
-probability is the sum over all ways to cut it into pieces, found by a forward recursion in log space; a text's is the
-product over its words. Any byte may also be spelled out at a small fixed probability, so every text has one.
+probability is the sum over all ways to cut it into pieces, found by a forward recursion in log space. Any byte may also
+be spelled out at a small fixed probability, so every text has one.
+
+Every word of the learning documents is a piece of its own too, as likely as it is common, so the lattice grows with the
+corpus. Words come back within a text: each is drawn from the lattice or repeats an earlier word of its text (a Polya
+urn), so a text's language and topic count without being named.
 
 Beside it stands a word-count baseline whose counts come from all learning documents.
 """
@@ -25,6 +29,9 @@ from kpiforge.llm.words import Words, find_words, slices
 VOCABULARY = "piece_bpe_32k.model"
 #: Log probability of a byte that is spelled out, and the longest piece in bytes.
 UNCOVERED, LONGEST = float(np.log(1e-6)), 16
+#: Share of words that are spelled in pieces instead of taken whole, and the number of words after which a text's own
+#: words weigh as much as the corpus.
+SPELLED, URN = 0.05, 2000.0
 _SPACE = "▁"
 
 
@@ -136,66 +143,97 @@ def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return chosen, kind, counts
 
 
-def fit_pieces(texts: DataFrame, pieces: Pieces) -> Pieces:
-    """Fit the weights to all of ``texts`` (text): one expectation step on every word, summed over the corpus."""
+def log_rising(start: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The logarithm of start * (start + 1) * ... with ``steps`` factors, for starts of 1 or more."""
+    def log_gamma(x: np.ndarray) -> np.ndarray:
+        y = x + 8  # Stirling's series is exact enough from here; the product leads back
+        series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3)
+        return series - sum(np.log((x + k) * (x + 7 - k)) for k in range(4))
+    return log_gamma(start + steps) - log_gamma(start)
+
+
+def fit_pieces(texts: DataFrame, pieces: Pieces) -> tuple[Pieces, int]:
+    """Fit the weights to all of ``texts`` (text): one expectation step on every word, summed over the corpus. Also
+    returns the number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(len(pieces.hashes))
+        uses, total = np.zeros(len(pieces.hashes)), 0
         for batch in batches:
             for part in slices(batch):
                 words = find_words(part.column("text"), lower=True)
                 if len(words.hashes):
                     chosen, _, counts = _distinct(words)
                     uses += word_scores(words, chosen, pieces, counts)[1]
+                    total += len(words.hashes)
+        # The number of words travels as the uses of piece -1.
         own = np.flatnonzero(uses)
-        yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(uses[own])], ["piece", "uses"])
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *own], pa.int64()), pa.array([total, *uses[own]], pa.float64())],
+                                         ["piece", "uses"])
 
     rows = texts.select("text").mapInArrow(run, "piece long, uses double").groupBy("piece").agg(F.sum("uses")).collect()
+    found = dict(map(tuple, rows))
+    total = int(found.pop(-1, 0))
     uses = np.full(len(pieces.hashes), 0.1)
-    for piece, n in rows:
+    for piece, n in found.items():
         uses[piece] += n
-    return Pieces(pieces.hashes, np.log(uses / uses.sum()))
+    return Pieces(pieces.hashes, np.log(uses / uses.sum())), total
 
 
 def _send(bits: int, pieces: Pieces):
-    """Each document's different words to their buckets; its totals to its home, under negative bucket numbers."""
+    """Each document's different words to their buckets, and each word's lattice score once for all documents of a slice;
+    a document's totals to its home, under negative bucket numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words = find_words(part.column("text"), lower=True)
                 ids, learn = part.column("doc_id").to_numpy(), part.column("learn").to_numpy(zero_copy_only=False)
-                score = np.zeros(len(ids))
                 if len(words.hashes):
                     chosen, kind, _ = _distinct(words)
-                    score = np.bincount(words.owners(), word_scores(words, chosen, pieces)[kind] / np.log(10), len(ids))
+                    scores, place = word_scores(words, chosen, pieces).astype(np.float32), words.hashes[chosen]
+                    yield pack((place >> np.uint64(64 - bits)).astype(np.int64), np.zeros(len(chosen), int), np.zeros(1),
+                               np.array([LATTICE]), place, scores.view(np.uint32).astype(np.int64), bits)
                     key = words.owners() * len(chosen) + kind
                     key, counts = np.unique(key, return_counts=True)
                     owner, hashes = key // len(chosen), words.hashes[chosen][key % len(chosen)]
                     yield pack((hashes >> np.uint64(64 - bits)).astype(np.int64), owner, ids, learn, hashes, counts, bits)
-                # A score travels as the bits of its double.
-                yield pack(-1 - homes(ids, bits), np.arange(len(ids)), ids, words.counts, score.view(np.uint64), width=64)
+                yield pack(-1 - homes(ids, bits), np.arange(len(ids)), ids, words.counts)
     return run
 
 
-PARTS = "home long, owners binary, known binary, logs binary, totals binary, scores binary, kinds long"
+#: Marks the lattice scores among the rows of a bucket, where others say whether their document is learned from.
+LATTICE = 2
+PARTS = "home long, owners binary, known binary, logs binary, scores binary, totals binary, kinds long"
 
 
-def _count(bits: int):
-    """Count the words of one bucket in the learning documents, and send each document its share of the baseline."""
+def _count(bits: int, total: int):
+    """Count the words of one bucket in the learning documents, and send each document its share of both scores."""
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        owners, extra, hashes, counts = unpack(table)
-        bucket, made = key[0].as_py(), {k: [] for k in ("home", "owners", "known", "logs", "totals", "scores", "kinds")}
+        bucket, made = key[0].as_py(), {k: [] for k in ("home", "owners", "known", "logs", "scores", "totals", "kinds")}
         if bucket < 0:
-            rows = [(-1 - bucket, owners, None, None, extra, hashes, 0)]
+            rows = [(-1 - bucket, joined(table, "owners", np.int64), None, None, None, joined(table, "sizes", np.uint32), 0)]
         else:
+            owners, extra, hashes, counts = unpack(table)
             _, word = np.unique(hashes, return_inverse=True)
-            seen = np.bincount(word, counts * extra)
+            lattice = extra == LATTICE
+            spelled = np.zeros(word.max() + 1)
+            spelled[word[lattice]] = counts[lattice].astype(np.uint32).view(np.float32)
+            owners, extra, word, counts = (x[~lattice] for x in (owners, extra, word, counts))
             ids, doc = np.unique(owners, return_inverse=True)
+            if (joined(table, "sizes", np.uint32) != LATTICE).sum() > len(ids):  # a document came more than once
+                _, once = np.unique(doc * len(spelled) + word, return_index=True)
+                extra, word, counts, doc = (x[once] for x in (extra, word, counts, doc))
+            seen = np.bincount(word, counts * extra, len(spelled))
             known = np.bincount(doc, counts * (seen[word] > 0)).astype(np.uint32)
             logs = np.bincount(doc, counts * np.log10(seen[word] + 0.5))
+            whole = np.log((1 - SPELLED) * seen / max(1, total), out=np.full(len(seen), -np.inf), where=seen > 0)
+            first = (np.logaddexp(whole, np.log(SPELLED) + spelled) + np.log(URN))[word]
+            again = np.flatnonzero(counts > 1)
+            gain = first.copy()
+            gain[again] += log_rising(1 + np.exp(first[again]), counts[again] - 1)
+            scores = np.bincount(doc, gain / np.log(10))
             home = homes(ids, bits)
             order = np.argsort(home, kind="stable")
             cuts = np.flatnonzero(np.append(True, np.diff(home[order]) > 0))
-            rows = [(int(home[o[0]]), ids[o], known[o], logs[o], None, None, 0) for o in np.split(order, cuts[1:])]
+            rows = [(int(home[o[0]]), ids[o], known[o], logs[o], scores[o], None, 0) for o in np.split(order, cuts[1:])]
             rows[0] = (*rows[0][:-1], int((seen > 0).sum()))
         for row in rows:
             for name, value in zip(made, row):
@@ -210,11 +248,12 @@ def _collect(table: pa.Table) -> pa.Table:
 
     whole = table.filter(pc.is_valid(table.column("totals")))
     ids, at = np.unique(joined(whole, "owners", np.int64), return_index=True)
-    totals, scores = joined(whole, "totals", np.uint32)[at], joined(whole, "scores", np.uint64)[at].view(np.float64)
+    totals = joined(whole, "totals", np.uint32)[at]
     part = table.filter(pc.is_valid(table.column("known")))
     place = np.searchsorted(ids, joined(part, "owners", np.int64))
     known = np.bincount(place, joined(part, "known", np.uint32), len(ids))
-    logs = np.bincount(place, joined(part, "logs", np.float64), len(ids))
+    logs, scores = (np.bincount(place, joined(part, c, np.float64), len(ids)) for c in ("logs", "scores"))
+    scores -= log_rising(np.full(len(ids), URN), totals) / np.log(10)
     kinds = pc.sum(table.column("kinds")).as_py() or 0
     add = lambda values, last, kind: pa.array([*values.tolist(), last], kind)
     return pa.table({"doc_id": add(ids, None, pa.int64()), "n_words": add(totals, 0, pa.int64()),
@@ -228,13 +267,13 @@ def text_likelihoods(docs: DataFrame, pieces: Pieces) -> DataFrame:
     Tokens are words (A-Z in lower case) and one end for each text. Counts come from the rows where ``learn`` is true.
     ``base_score`` and ``score`` are log10 probabilities under smoothed word counts and under the lattice, whose end
     costs the share of ends among the learning tokens. NULL and empty texts have only their end. Rows without a doc_id
-    are left out, and rows that repeat one count once.
+    are left out, and rows that repeat one count once; only the fit of the pieces takes rows as they come.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("learn", F.lit(False)).cast("int").alias("learn"))
     docs = docs.where("doc_id is not null")
-    pieces = fit_pieces(docs.where("learn = 1"), pieces)
+    pieces, words = fit_pieces(docs.where("learn = 1"), pieces)
     bits = bucket_bits(docs)
-    parts = docs.mapInArrow(_send(bits, pieces), PACKED).groupBy("bucket").applyInArrow(_count(bits), PARTS)
+    parts = docs.mapInArrow(_send(bits, pieces), PACKED).groupBy("bucket").applyInArrow(_count(bits, words), PARTS)
     rows = stage(parts.groupBy("home").applyInArrow(
         _collect, "doc_id long, n_words long, n_known long, logs double, score double, kinds long"), "word_counts")
     rows = rows.join(docs.select("doc_id", "learn").distinct(), "doc_id", "left")

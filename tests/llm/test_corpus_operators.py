@@ -156,22 +156,37 @@ def test_word_probability_sums_over_all_segmentations():
     assert np.allclose(np.exp(scores), [total(b" abc"), total(b" b"), total(b" xab")])
 
 
-def test_baseline_likelihood_matches_counts(spark, docs, texts):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY)
-    rows = likelihood.text_likelihoods(docs.withColumn("learn", F.col("doc_id") % 3 > 0), likelihood.Pieces.load(path)).collect()
+def test_likelihoods_match_counts(spark, docs, texts):
+    pieces = likelihood.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
+    table = docs.withColumn("learn", F.col("doc_id") % 3 > 0)
+    rows = likelihood.text_likelihoods(table.union(table.where("doc_id % 5 = 0")), pieces).collect()
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = [[*words((t or "").translate(fold)), None] for t in texts]
     counts = {}
     for i, own in enumerate(tokens):
         for w in own if i % 3 else ():
             counts[w] = counts.get(w, 0) + 1
-    n, v = sum(counts.values()), len(counts)
+    n, v, ends = sum(counts.values()), len(counts), counts[None]
     assert len(rows) == len(texts)
+    fitted, total_words = likelihood.fit_pieces(table.union(table.where("doc_id % 5 = 0")).where("learn"), pieces)
+    kinds = sorted({w for own in tokens for w in own[:-1]})
+    spelled = dict(zip(kinds, np.exp(likelihood.word_scores(likelihood.find_words(pa.array(kinds)), np.arange(len(kinds)), fitted))))
+    end = (ends + 0.5) / (n + 1)
+
+    def urn(own):
+        total, before = math.log(end), {}
+        for i, w in enumerate(own):
+            new = (1 - likelihood.SPELLED) * counts.get(w, 0) / total_words + likelihood.SPELLED * spelled[w]
+            total += math.log((1 - end) * (likelihood.URN * new + before.get(w, 0)) / (likelihood.URN + i))
+            before[w] = before.get(w, 0) + 1
+        return total / math.log(10)
+
     for r in rows:
         own = tokens[r.doc_id]
         expected = sum(math.log10((counts.get(w, 0) + 0.5) / (n + 0.5 * (v + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), n)
-        assert math.isclose(r.base_score, expected, rel_tol=1e-9) and r.score < 0
+        assert math.isclose(r.base_score, expected, rel_tol=1e-9)
+        assert math.isclose(r.score, urn(own[:-1]), rel_tol=1e-5)
 
 
 def test_license_templates(spark):
