@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,9 +179,14 @@ def fit_pieces(texts: DataFrame, pieces: Pieces) -> tuple[Pieces, int]:
     return Pieces(pieces.hashes, np.log(uses / uses.sum())), total
 
 
+#: Beside the packed columns, the different words of a slice: their hashes and the bits of their lattice scores.
+_KINDS = {"kind_high": "high", "kind_low": "low", "score_low": "place", "score_high": "place_high"}
+SENT = PACKED + "".join(f", {name} binary" for name in _KINDS)
+
+
 def _send(bits: int, pieces: Pieces):
-    """Each document's different words to their buckets, and each word's lattice score once for all documents of a slice;
-    a document's totals to its home, under negative bucket numbers."""
+    """Each document's words to their buckets, as numbers into the different words of its slice; a document's totals to
+    its home, under negative bucket numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -188,19 +194,25 @@ def _send(bits: int, pieces: Pieces):
                 ids, learn = part.column("doc_id").to_numpy(), part.column("learn").to_numpy(zero_copy_only=False)
                 if len(words.hashes):
                     chosen, kind, _ = _distinct(words)
-                    scores, place = word_scores(words, chosen, pieces).astype(np.float32), words.hashes[chosen]
-                    yield pack((place >> np.uint64(64 - bits)).astype(np.int64), np.zeros(len(chosen), int), np.zeros(1),
-                               np.array([LATTICE]), place, scores.view(np.uint32).astype(np.int64), bits)
-                    key = words.owners() * len(chosen) + kind
-                    key, counts = np.unique(key, return_counts=True)
-                    owner, hashes = key // len(chosen), words.hashes[chosen][key % len(chosen)]
-                    yield pack((hashes >> np.uint64(64 - bits)).astype(np.int64), owner, ids, learn, hashes, counts, bits)
-                yield pack(-1 - homes(ids, bits), np.arange(len(ids)), ids, words.counts)
+                    hashes, scores = words.hashes[chosen], word_scores(words, chosen, pieces).astype(np.float32)
+                    bucket = (hashes >> np.uint64(64 - bits)).astype(np.int64)  # ascending, as the hashes are
+                    kinds = pack(bucket, np.zeros(len(chosen), int), np.zeros(1), np.zeros(1), hashes,
+                                 scores.view(np.uint32).astype(np.int64), bits)
+                    key, counts = np.unique(words.owners() * len(chosen) + kind, return_counts=True)
+                    owner, kind = key // len(chosen), key % len(chosen)
+                    number = np.arange(len(chosen)) - np.searchsorted(bucket, bucket)
+                    # Both have one row for each bucket, in order. Counts travel as the upper half of a hash.
+                    sent = pack(bucket[kind], owner, ids, learn, counts.astype(np.uint64) << np.uint64(32), number[kind], width=32)
+                    for name, column in _KINDS.items():
+                        sent = sent.append_column(name, kinds.column(column))
+                    yield sent
+                home = pack(-1 - homes(ids, bits), np.arange(len(ids)), ids, words.counts)
+                for name in _KINDS:
+                    home = home.append_column(name, pa.nulls(home.num_rows, pa.binary()))
+                yield home
     return run
 
 
-#: Marks the lattice scores among the rows of a bucket, where others say whether their document is learned from.
-LATTICE = 2
 PARTS = "home long, owners binary, known binary, logs binary, scores binary, totals binary, kinds long"
 
 
@@ -211,14 +223,17 @@ def _count(bits: int, total: int):
         if bucket < 0:
             rows = [(-1 - bucket, joined(table, "owners", np.int64), None, None, None, joined(table, "sizes", np.uint32), 0)]
         else:
-            owners, extra, hashes, counts = unpack(table)
-            _, word = np.unique(hashes, return_inverse=True)
-            lattice = extra == LATTICE
-            spelled = np.zeros(word.max() + 1)
-            spelled[word[lattice]] = counts[lattice].astype(np.uint32).view(np.float32)
-            owners, extra, word, counts = (x[~lattice] for x in (owners, extra, word, counts))
+            owners, extra, _, number = unpack(table)
+            counts = joined(table, "high", np.uint32).astype(np.int64)
+            high, low, right, left = (joined(table, c, t) for c, t in zip(_KINDS, (np.uint32, np.uint16, np.uint16, np.uint16)))
+            scores = (right | left.astype(np.uint32) << np.uint32(16)).view(np.float32)
+            _, at, kind = np.unique(high.astype(np.uint64) << np.uint64(16) | low, return_index=True, return_inverse=True)
+            spelled = scores[at].astype(float)
+            # Numbers count from the first word of their own slice.
+            size = lambda column, width: pc.binary_length(table.column(column)).to_numpy() // width
+            word = kind[number + (np.cumsum(size("kind_low", 2)) - size("kind_low", 2)).repeat(size("place", 2))]
             ids, doc = np.unique(owners, return_inverse=True)
-            if (joined(table, "sizes", np.uint32) != LATTICE).sum() > len(ids):  # a document came more than once
+            if len(joined(table, "owners", np.int64)) > len(ids):  # a document came more than once
                 _, once = np.unique(doc * len(spelled) + word, return_index=True)
                 extra, word, counts, doc = (x[once] for x in (extra, word, counts, doc))
             seen = np.bincount(word, counts * extra, len(spelled))
@@ -229,7 +244,7 @@ def _count(bits: int, total: int):
             again = np.flatnonzero(counts > 1)
             gain = first.copy()
             gain[again] += log_rising(1 + np.exp(first[again]), counts[again] - 1)
-            scores = np.bincount(doc, gain / np.log(10))
+            scores = np.bincount(doc, gain / np.log(10)).astype(np.float32)
             home = homes(ids, bits)
             order = np.argsort(home, kind="stable")
             cuts = np.flatnonzero(np.append(True, np.diff(home[order]) > 0))
@@ -244,15 +259,13 @@ def _count(bits: int, total: int):
 
 def _collect(table: pa.Table) -> pa.Table:
     """One row per document of a home, and one without an id for the number of different words."""
-    import pyarrow.compute as pc
-
     whole = table.filter(pc.is_valid(table.column("totals")))
     ids, at = np.unique(joined(whole, "owners", np.int64), return_index=True)
     totals = joined(whole, "totals", np.uint32)[at]
     part = table.filter(pc.is_valid(table.column("known")))
     place = np.searchsorted(ids, joined(part, "owners", np.int64))
     known = np.bincount(place, joined(part, "known", np.uint32), len(ids))
-    logs, scores = (np.bincount(place, joined(part, c, np.float64), len(ids)) for c in ("logs", "scores"))
+    logs, scores = (np.bincount(place, joined(part, *c), len(ids)) for c in (("logs", np.float64), ("scores", np.float32)))
     scores -= log_rising(np.full(len(ids), URN), totals) / np.log(10)
     kinds = pc.sum(table.column("kinds")).as_py() or 0
     add = lambda values, last, kind: pa.array([*values.tolist(), last], kind)
@@ -273,7 +286,7 @@ def text_likelihoods(docs: DataFrame, pieces: Pieces) -> DataFrame:
     docs = docs.where("doc_id is not null")
     pieces, words = fit_pieces(docs.where("learn = 1"), pieces)
     bits = bucket_bits(docs)
-    parts = docs.mapInArrow(_send(bits, pieces), PACKED).groupBy("bucket").applyInArrow(_count(bits, words), PARTS)
+    parts = docs.mapInArrow(_send(bits, pieces), SENT).groupBy("bucket").applyInArrow(_count(bits, words), PARTS)
     rows = stage(parts.groupBy("home").applyInArrow(
         _collect, "doc_id long, n_words long, n_known long, logs double, score double, kinds long"), "word_counts")
     rows = rows.join(docs.select("doc_id", "learn").distinct(), "doc_id", "left")
