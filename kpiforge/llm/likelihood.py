@@ -266,7 +266,7 @@ def _collect(table: pa.Table) -> pa.Table:
     place = np.searchsorted(ids, joined(part, "owners", np.int64))
     known = np.bincount(place, joined(part, "known", np.uint32), len(ids))
     logs, scores = (np.bincount(place, joined(part, *c), len(ids)) for c in (("logs", np.float64), ("scores", np.float32)))
-    scores -= log_rising(np.full(len(ids), URN), totals) / np.log(10)
+    scores = scores - log_rising(np.full(len(ids), URN), totals) / np.log(10)
     kinds = pc.sum(table.column("kinds")).as_py() or 0
     add = lambda values, last, kind: pa.array([*values.tolist(), last], kind)
     return pa.table({"doc_id": add(ids, None, pa.int64()), "n_words": add(totals, 0, pa.int64()),

@@ -189,6 +189,15 @@ def test_likelihoods_match_counts(spark, docs, texts):
         assert math.isclose(r.score, urn(own[:-1]), rel_tol=1e-5)
 
 
+def test_likelihood_of_odd_texts(spark):
+    pieces = likelihood.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
+    rows = [(1, None, True), (2, "", False), (3, "x" * 20_000 + " b b", False)]
+    for own in ([], rows[:2], rows):
+        found = likelihood.text_likelihoods(spark.createDataFrame(own, "doc_id long, text string, learn boolean"), pieces).collect()
+        assert {r.doc_id: r.n_tokens for r in found} == {i: 4 if i == 3 else 1 for i, _, _ in own}
+        assert all(math.isfinite(r.score) and r.score <= 0 for r in found)
+
+
 def test_license_templates(spark):
     rows = ["Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3.",
             "licensed under the general public license", None, "", "under the MIT\nlicense; under the mit license",
