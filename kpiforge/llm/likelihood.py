@@ -24,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.packing import PACKED, bucket_bits, homes, joined, pack, stage, unpack
+from kpiforge.llm.packing import (PACKED, bucket_bits, gather_columns, homes, joined, pack, spread, spread_columns, stage,
+                                  unpack)
 from kpiforge.llm.words import Words, find_words, slices
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -182,6 +183,9 @@ def fit_pieces(texts: DataFrame, pieces: Pieces) -> tuple[Pieces, int]:
 #: Beside the packed columns, the different words of a slice: their hashes and the bits of their lattice scores.
 _KINDS = {"kind_high": "high", "kind_low": "low", "score_low": "place", "score_high": "place_high"}
 SENT = PACKED + "".join(f", {name} binary" for name in _KINDS)
+#: Columns that travel spread, and whether as steps: ids, numbers and hashes mostly ascend.
+_SENT_BYTES = {"owners": (np.int64, True), "runs": (np.uint32, False), "high": (np.uint32, False),
+                "place": (np.uint16, True), "kind_high": (np.uint32, True)}
 
 
 def _send(bits: int, pieces: Pieces):
@@ -205,20 +209,23 @@ def _send(bits: int, pieces: Pieces):
                     sent = pack(bucket[kind], owner, ids, learn, counts.astype(np.uint64) << np.uint64(32), number[kind], width=32)
                     for name, column in _KINDS.items():
                         sent = sent.append_column(name, kinds.column(column))
-                    yield sent
+                    yield spread_columns(sent, _SENT_BYTES)
                 home = pack(-1 - homes(ids, bits), np.arange(len(ids)), ids, words.counts)
                 for name in _KINDS:
                     home = home.append_column(name, pa.nulls(home.num_rows, pa.binary()))
-                yield home
+                yield spread_columns(home, _SENT_BYTES)
     return run
 
 
 PARTS = "home long, owners binary, known binary, logs binary, scores binary, totals binary, kinds long"
+_PART_BYTES = {"owners": (np.int64, True), "known": (np.uint32, False), "logs": (np.float64, False),
+                 "scores": (np.float32, False), "totals": (np.uint32, False)}
 
 
 def _count(bits: int, total: int):
     """Count the words of one bucket in the learning documents, and send each document its share of both scores."""
     def run(key: tuple, table: pa.Table) -> pa.Table:
+        table = gather_columns(table, _SENT_BYTES)
         bucket, made = key[0].as_py(), {k: [] for k in ("home", "owners", "known", "logs", "scores", "totals", "kinds")}
         if bucket < 0:
             rows = [(-1 - bucket, joined(table, "owners", np.int64), None, None, None, joined(table, "sizes", np.uint32), 0)]
@@ -252,13 +259,14 @@ def _count(bits: int, total: int):
             rows[0] = (*rows[0][:-1], int((seen > 0).sum()))
         for row in rows:
             for name, value in zip(made, row):
-                made[name].append(value.tobytes() if isinstance(value, np.ndarray) else value)
+                made[name].append(spread(value, name == "owners") if isinstance(value, np.ndarray) else value)
         return pa.table({k: pa.array(v, pa.int64() if k in ("home", "kinds") else pa.binary()) for k, v in made.items()})
     return run
 
 
 def _collect(table: pa.Table) -> pa.Table:
     """One row per document of a home, and one without an id for the number of different words."""
+    table = gather_columns(table, _PART_BYTES)
     whole = table.filter(pc.is_valid(table.column("totals")))
     ids, at = np.unique(joined(whole, "owners", np.int64), return_index=True)
     totals = joined(whole, "totals", np.uint32)[at]

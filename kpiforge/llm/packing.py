@@ -73,6 +73,34 @@ def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in table.column(column).to_pylist() if x), kind)
 
 
+def spread(values: np.ndarray, steps: bool = False) -> bytes:
+    """The first bytes of all values, then the second bytes, and so on, so that the shuffle's compression finds equal ones
+    side by side; with ``steps``, of each value's difference from the one before."""
+    if steps:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def spread_columns(batch: pa.RecordBatch, kinds: dict[str, tuple[type, bool]]) -> pa.RecordBatch:
+    """Spread the packed columns that ``kinds`` names, with their types and whether they are sent as steps."""
+    for name, (kind, steps) in kinds.items():
+        values = [x and spread(np.frombuffer(x, kind), steps) for x in batch.column(name).to_pylist()]
+        batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, pa.binary()))
+    return batch
+
+
+def gather_columns(table: pa.Table, kinds: dict[str, tuple[type, bool]]) -> pa.Table:
+    """Undo ``spread_columns``."""
+    def gather(values: bytes, kind: type, steps: bool) -> bytes:
+        found = np.frombuffer(values, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+        return (np.cumsum(found, dtype=kind) if steps else found).tobytes()
+
+    for name, (kind, steps) in kinds.items():
+        values = [x and gather(x, kind, steps) for x in table.column(name).to_pylist()]
+        table = table.set_column(table.schema.get_field_index(name), name, pa.array(values, pa.binary()))
+    return table
+
+
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Owner id, owner size, hash (48 bits, or 64 where they were sent) and place of every value of one bucket."""
     runs = joined(table, "runs", np.uint32)

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.llm import (
-    contamination, fingerprints, language, licenses, likelihood, repeated_passages, sequence_packing, similarity_join,
-    toxicity, url_lists,
+    contamination, fingerprints, language, licenses, likelihood, packing, repeated_passages, sequence_packing,
+    similarity_join, toxicity, url_lists,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long"
@@ -189,6 +189,14 @@ def test_likelihoods_match_counts(spark, docs, texts):
         assert math.isclose(r.score, urn(own[:-1]), rel_tol=1e-5)
 
 
+def test_spread_columns_come_back():
+    kinds = {"a": (np.int64, True), "b": (np.float64, False), "c": (np.uint16, True)}
+    values = {"a": [-2**63, 2**63 - 1, 0, 5], "b": [0.1, -1e300, 0.0, 3.0], "c": [65535, 0, 7, 7]}
+    made = {k: pa.array([np.array(values[k], kinds[k][0]).tobytes(), None, b""], pa.binary()) for k in kinds}
+    batch = pa.record_batch(made)
+    assert packing.gather_columns(pa.Table.from_batches([packing.spread_columns(batch, kinds)]), kinds).to_pydict() == batch.to_pydict()
+
+
 def test_likelihood_of_odd_texts(spark):
     pieces = likelihood.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
     rows = [(1, None, True), (2, "", False), (3, "x" * 20_000 + " b b", False)]
