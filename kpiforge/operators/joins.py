@@ -27,25 +27,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def attach(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], cols: Sequence[str],
-           how: str = "inner") -> DataFrame:
-    """Add ``cols`` of ``dim`` to ``fact`` by key; with ``how='inner'`` unmatched facts drop out."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return fact.join(dim.select(*keys, *cols), keys, how)
-
-
 def keep_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (a semi join; ``keys`` is a small computed list)."""
     on = [on] if isinstance(on, str) else list(on)
     return df.join(F.broadcast(keys.select(*on).distinct()), on, "left_semi")
 
 
-def with_global_stat(df: DataFrame, **aggs) -> DataFrame:
-    """Give every row table-wide scalars, e.g. ``with_global_stat(df, overall=F.avg('y'))``."""
-    stats = df.agg(*[expr.alias(name) for name, expr in aggs.items()])
-    return df.crossJoin(F.broadcast(stats))
-
-
 # A key with at least this many fact rows is hot; at most HOT_KEYS_MAX of the hottest are split off.
 HOT_ROWS = 1_000_000
 HOT_KEYS_MAX = 10_000

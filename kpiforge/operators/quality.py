@@ -34,11 +34,6 @@ def dedupe_ignoring(df: DataFrame, ignore: str, keep: str = "min") -> DataFrame:
     return df.groupBy(*rest).agg(pick.alias(ignore)).select(*df.columns)
 
 
-def split_invalid(df: DataFrame, invalid: Column) -> tuple[DataFrame, DataFrame]:
-    """(rows where ``invalid`` is false, rows where it is true); NULL predicates go to neither."""
-    return df.where(~invalid), df.where(invalid)
-
-
 def null_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 3.0,
                   flag_col: str | None = None, sizes: tuple[int, int] | None = None) -> DataFrame:
     """Blank values above the group's ``Q3 + k * (Q3 - Q1)``; the fence is upper-only and strict.
@@ -94,11 +89,6 @@ def missing_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
                       F.try_divide(F.col("missing").cast("double"), F.col("__rows").cast("double")).alias("share"))
 
 
-def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows with NULL in any of ``columns``."""
-    return df.dropna(subset=list(columns))
-
-
 AUDIT_SCHEMA = StructType([
     StructField("step_no", IntegerType(), False),
     StructField("step", StringType(), False),

@@ -9,8 +9,8 @@ order statistics are found by a distributed weighted rank:
 
 1. collapse the values to (group, value, count) with a partial aggregate,
    so heavy repeats and hot groups shrink before any shuffle;
-2. split the value range into buckets at approximate quantiles (a bounded
-   sketch aggregate), so one hot group spreads over many tasks;
+2. range-partition these by value, so one hot group spreads over many tasks,
+   and store them with the number of their partition, the bucket;
 3. a running count per (bucket, group), plus per-bucket offsets from a
    small table, gives each distinct value its position range;
 4. a conditional aggregate picks the values at the needed positions.
@@ -21,30 +21,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.operators.joins import join_on
+from kpiforge.session import materialize
 
 # Inputs up to this many non-NULL values use Spark's exact in-memory ``percentile``.
 IN_MEMORY_LIMIT = 2_000_000
-# Target distinct values per bucket on the distributed path, and the bucket cap.
+# Target distinct values per bucket on the distributed path.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
 # Stats tables with at most this many groups are broadcast to the join that uses them.
 BROADCAST_GROUPS = 100_000
 
 
-def _nested_bucket(value: Column, splits: Sequence[float]) -> Column:
-    """Bucket index of ``value`` among sorted ``splits`` (value > split i puts it above i) by binary search."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value <= F.lit(splits[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(splits))
-
-
 def _prob_names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
     if names is not None:
         if len(names) != len(probs):
@@ -92,14 +82,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
 
 def _distributed_quantiles(data: DataFrame, by: list[str], probs: Sequence[float], names: list[str],
                            n_rows: int, rows_per_bucket: int) -> DataFrame:
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket))))
-    splits: list[float] = []
-    if n_buckets > 1:
-        edges = [i / n_buckets for i in range(1, n_buckets)]
-        got = data.agg(F.percentile_approx("__v", edges, 10000).alias("s")).first()["s"]
-        splits = sorted(set(float(x) for x in got))
+    n_buckets = max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
     counts = data.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__w"))
-    counts = counts.withColumn("__b", _nested_bucket(F.col("__v"), splits) if splits else F.lit(0))
+    ranged = counts.repartitionByRange(n_buckets, "__v").withColumn("__b", F.spark_partition_id())
+    counts = materialize(ranged, "value_ranges")
 
     running = Window.partitionBy("__b", *by).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
     local = counts.withColumn("__cum", F.sum("__w").over(running))

@@ -28,7 +28,6 @@ from kpiforge.sources.tables import read_table, write_table
 COUNTRY_FIXES = {"united kingdom": "United Kingdom", "UK": "United Kingdom", "USA": "United States"}
 
 # RFM segment rules, first match wins; scores are 1-4 and rfm_score is their sum.
-SEGMENT_NAMES = ("Champions", "Loyal Customers", "At Risk", "Lost / Churned", "Potential Loyalist")
 
 OUTLIER_K = 3.0
 PURCHASE_COLUMNS = ["order_id", "customer_id", "order_date", "product_category", "unit_price", "quantity",

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.plans.orders import merge_latest
-from kpiforge.plans.storefront import PURCHASE_COLUMNS, clean_purchases, monthly_revenue, rfm_metrics, rfm_scores, \
+from kpiforge.plans.orders import latest_versions
+from kpiforge.plans.storefront import clean_purchases, monthly_revenue, rfm_metrics, rfm_scores, \
     rfm_segments
 from kpiforge.sources.schemas import CHANNEL_SPEND, CHECKOUT_TRIAL, PURCHASES
-from kpiforge.streaming.sinks import newest_batch, read_all_batches, read_batch, read_newest, write_batch
+from kpiforge.streaming.sinks import newest_batch, read_all_batches, read_batch, write_batch
 
 # Files per micro-batch: arrival order is kept one file at a time.
 FILES_PER_TRIGGER = 1
@@ -157,18 +157,16 @@ def segment_migration(spark: SparkSession, source_dir: str, landing_dir: str, sn
 
 
 def upsert_latest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                     files_per_trigger: int = FILES_PER_TRIGGER) -> None:
-    """Merge each arriving batch of purchases into the latest-version order table."""
-    rows = read_arrivals(spark, source_dir, PURCHASES, files_per_trigger)
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        before = newest_batch(spark, table_dir, below=batch_id)
-        current = None if before is None else read_batch(spark, table_dir, before).select(*PURCHASE_COLUMNS)
-        write_batch(merge_latest(current, df), table_dir, batch_id)
+                  files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Add each arriving batch of purchases to an order table that ``read_latest`` reads.
 
-    _run(rows.writeStream.foreachBatch(merge), checkpoint_dir)
+    A batch writes only its own latest version of each order, so its cost follows the batch and not the history.
+    """
+    rows = read_arrivals(spark, source_dir, PURCHASES, files_per_trigger)
+    _run(rows.writeStream.foreachBatch(lambda df, batch_id: write_batch(latest_versions(df), table_dir, batch_id)),
+         checkpoint_dir)
 
 
-def newest_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The most recent result of a per-batch sink."""
-    return read_newest(spark, table_dir)
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest version of each order over all batches that ``upsert_latest`` has written."""
+    return latest_versions(read_all_batches(spark, table_dir, PURCHASES))

@@ -182,3 +182,10 @@ def test_zero_to_null(spark):
 
     df = spark.createDataFrame([(0,), (3,)], "n int")
     assert [r.z for r in df.select(zero_to_null("n").alias("z")).collect()] == [None, 3]
+
+
+def test_many_quantile_buckets(spark):
+    df = spark.range(3000).selectExpr("id % 2 as g", "cast(id * 7 % 3000 as double) as x")
+    few, many = (sorted(map(tuple, exact_quantiles(df, "x", [0.1, 0.5, 1.0], ["g"], in_memory_limit=0,
+                                                   rows_per_bucket=n).collect())) for n in (3000, 2))
+    assert few == many and [r[-1] for r in many] == [2998.0, 2999.0]

@@ -52,3 +52,13 @@ def test_segment_changes_are_recorded(spark, tmp_path):
     latest = read_newest(spark, f"{folder}/snapshots")
     assert latest.count() == 8 and latest.where(F.col("customer_id") == "C0").first().segment == "Champions"
     assert os.path.isdir(f"{folder}/landing")
+
+
+def test_latest_orders_in_any_arrival_order(spark, tmp_path):
+    folder = str(tmp_path)
+    old, new, cheaper = row("O1", "C1", 1, 9.0), row("O1", "C1", 3, 8.0), row("O1", "C1", 3, 7.0)
+    other = row("O2", "C2", 2, None)
+    for batch in ([new, other], [old, other], [cheaper]):
+        write_arrivals(spark, f"{folder}/arrivals", [batch])
+        jobs.upsert_latest(spark, f"{folder}/arrivals", f"{folder}/orders", f"{folder}/ckpt")
+    assert sorted(map(tuple, jobs.read_latest(spark, f"{folder}/orders").collect())) == [cheaper, other]
