@@ -52,25 +52,28 @@ def input_sizes(df: DataFrame, value: str, by: Sequence[str] = ()) -> tuple[int,
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                     names: Sequence[str] | None = None, in_memory_limit: int | None = None,
-                    rows_per_bucket: int | None = None, sizes: tuple[int, int] | None = None) -> DataFrame:
+                    rows_per_bucket: int | None = None, sizes: tuple[int, int] | None = None,
+                    weight: str | None = None) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``by`` group; NULLs are ignored.
 
     Returns one row per group present with a non-NULL value, columns ``by`` and
     one double per probability. Groups with only NULLs are absent; with no
     ``by`` the result is one row, NULL when there are no values. ``sizes``
     may give upper bounds (values, groups) already known to the caller, which
-    saves the sizing job.
+    saves the sizing job. With ``weight``, each row stands for that many rows.
     """
     by = list(by)
     names = _prob_names(probs, names)
     in_memory_limit = IN_MEMORY_LIMIT if in_memory_limit is None else in_memory_limit
     rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
-    data = df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    times = F.lit(1) if weight is None else F.col(weight)
+    data = df.select(*by, F.col(value).cast("double").alias("__v"), times.cast("long").alias("__w"))
+    data = data.where(F.col("__v").isNotNull())
 
     n_rows, n_groups = sizes if sizes is not None else input_sizes(data, "__v", by)
 
     if n_rows <= in_memory_limit:
-        q = F.percentile(F.col("__v"), F.array(*[F.lit(float(p)) for p in probs]))
+        q = F.percentile(F.col("__v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("__w"))
         stats = data.groupBy(*by).agg(q.alias("__q"))
         stats = stats.select(*by, *[F.col("__q")[i].alias(nm) for i, nm in enumerate(names)])
     else:
@@ -83,7 +86,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
 def _distributed_quantiles(data: DataFrame, by: list[str], probs: Sequence[float], names: list[str],
                            n_rows: int, rows_per_bucket: int) -> DataFrame:
     n_buckets = max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
-    counts = data.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__w"))
+    counts = data.groupBy(*by, "__v").agg(F.sum("__w").alias("__w"))
     ranged = counts.repartitionByRange(n_buckets, "__v").withColumn("__b", F.spark_partition_id())
     counts = materialize(ranged, "value_ranges")
 

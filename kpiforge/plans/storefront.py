@@ -158,13 +158,15 @@ def write_cleaned_purchases(cleaned: CleanedPurchases, out: str) -> tuple[DataFr
 
 def price_outlier_report(purchases: DataFrame, outlier_k: float = OUTLIER_K) -> DataFrame:
     """Per category: quartiles, upper fence, prices strictly above it and all rows, after steps 1-3."""
-    screened = screened_purchases(purchases)
-    q = exact_quantiles(screened, "unit_price", [0.25, 0.75], ["product_category"], names=["q1", "q3"])
+    # Prices repeat, so one row per category and price stands for all rows that have it.
+    prices = materialize(screened_purchases(purchases).groupBy("product_category", "unit_price")
+                         .agg(F.count(F.lit(1)).alias("rows")), "category_prices")
+    q = exact_quantiles(prices, "unit_price", [0.25, 0.75], ["product_category"], names=["q1", "q3"], weight="rows")
     q = q.withColumn("fence", F.col("q3") + F.lit(outlier_k) * (F.col("q3") - F.col("q1")))
-    counted = join_on(screened, q, ["product_category"], "left").groupBy("product_category").agg(
+    counted = join_on(prices, q, ["product_category"], "left").groupBy("product_category").agg(
         F.first("q1").alias("q1"), F.first("q3").alias("q3"), F.first("fence").alias("fence"),
-        F.count_if(F.col("unit_price") > F.col("fence")).alias("flagged"),
-        F.count(F.lit(1)).alias("rows"))
+        F.sum(F.when(F.col("unit_price") > F.col("fence"), F.col("rows")).otherwise(0)).alias("flagged"),
+        F.sum("rows").alias("rows"))
     return counted
 
 
