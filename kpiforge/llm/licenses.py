@@ -9,29 +9,67 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.words import NOT_ALNUM, find_words, slices
+from kpiforge.llm.words import NOT_ALNUM, Words, find_words, slices
 
 #: Phrases that name a license wherever their words stand together.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Notices by label.
+_GPL_REST = (
+    "[this <3> is distributed in the hope that it will be useful but without any warranty without even the implied warranty "
+    "of merchantability or fitness for a particular purpose see the gnu general public license for more details] "
+    "[you should have received a copy of the gnu general public license along with this <3> "
+    "[if not see [http] [https] [www] gnu org licenses] [if not write to the free software foundation [inc]]]")
+
+#: Notices by label. A license that is granted by its own text has that text whole; the others are named by a notice.
 TEMPLATES = [
     ("mit", "[released] [licensed] [distributed] under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-            "documentation files [the software] to deal in the software without restriction"),
+            "documentation files the software to deal in the software without restriction including without limitation the "
+            "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+            "persons to whom the software is furnished to do so subject to the following conditions <1> the above copyright "
+            "notice and this permission notice [including the next paragraph] shall be included in all copies or substantial "
+            "portions of the software <1> the software is provided as is without warranty of any kind express or implied "
+            "including but not limited to the warranties of merchantability fitness for a particular purpose and "
+            "noninfringement in no event shall <15> be liable for any claim damages or other liability whether in an action "
+            "of contract tort or otherwise arising from out of or in connection with the software or the use or other "
+            "dealings in the software"),
     ("apache-2", "licensed under the apache license version 2 0 [the license] [you may not use this <3> except in "
-                 "compliance with the license]"),
+                 "compliance with the license [you may obtain a copy of the license at <2> apache org licenses license 2 0] "
+                 "[unless required by applicable law or agreed to in writing software distributed under the license is "
+                 "distributed on an as is basis without warranties or conditions of any kind either express or implied "
+                 "see the license for the specific language governing permissions and limitations under the license]]"),
     ("cc-by-nc", "[this <3> is] licensed under [a] [the] [creative commons] cc by nc [2 0] [3 0] [4 0]"),
-    ("gpl-3", "[this <3> is] licensed under the gnu general public license version 3 [or any later version]"),
-    ("gpl-2", "[this <3> is] licensed under the gnu general public license version 2 [or any later version]"),
+    *(("cc-by-nc", f"[this <3> is] licensed under [a] [the] creative commons attribution {name} [1 0] [2 0] [2 5] [3 0] [4 0] "
+                   "[generic] [unported] [international] [public] license") for name in ("noncommercial", "non commercial")),
+    *((f"gpl-{v}", f"[this <3> is] licensed under the gnu general public license version {v} [or [at your option] any later "
+                   "version]") for v in (1, 2, 3)),
+    *((f"gpl-{v}", "[this <3> is free software] [you can] [you may] redistribute it and or modify it under the terms of the gnu "
+                   f"general public license {named} [of the license] [or at your option any later version] {_GPL_REST}")
+      for v in (1, 2, 3) for named in (f"as published by the free software foundation [either] version {v}",
+                                       f"version {v} [as published by the free software foundation]")),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
-            "the following conditions are met"),
+            "the following conditions are met <1> redistributions of source code must retain the above copyright notice this "
+            "list of conditions and the following disclaimer <1> redistributions in binary form must reproduce the above "
+            "copyright notice this list of conditions and the following disclaimer in the documentation and or other materials "
+            "provided with the distribution [<1> all advertising materials mentioning features or use of this software must "
+            "display the following acknowledgement this product includes software developed by <20>] "
+            "[<1> neither the <1> of <20> may be used to endorse or promote products derived from this software without "
+            "specific prior written permission] [<1> the name of <15> may not be used to endorse or promote products derived "
+            "from this software without specific prior written permission] this software is provided by <15> as is and any "
+            "express or implied warranties including but not limited to the implied warranties of merchantability and fitness "
+            "for a particular purpose are disclaimed in no event shall <15> be liable for any direct indirect incidental "
+            "special exemplary or consequential damages including but not limited to procurement of substitute goods or "
+            "services loss of use data or profits or business interruption however caused and on any theory of liability "
+            "whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use "
+            "of this software even if advised of the possibility of such damage"),
     ("all-rights-reserved", "[copyright <8>] all rights reserved"),
 ]
 
@@ -100,11 +138,34 @@ class TokenAutomaton:
         return end
 
 
+@cache
 def word_hash(word: str) -> int:
     return int(find_words(pa.array([word]), NOT_ALNUM, lower=True).hashes[0])
 
 
-def _runs(words, run: list[int]) -> np.ndarray:
+@cache
+def _quoted() -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the templates' words with typographic quotes around them, ascending, and the hashes without."""
+    plain = sorted({w for _, t in TEMPLATES for w in re.sub(r"<\d+>|[\[\]]", " ", t).split()})
+    forms = [(a + w + b, w) for w in plain for a in ("", "“", "‘") for b in ("", "”", "’") if a or b]
+    hashes, bare = (find_words(pa.array(x), NOT_ALNUM).hashes for x in zip(*forms))
+    order = np.argsort(hashes)
+    return hashes[order], bare[order]
+
+
+def _unquote(words: Words) -> Words:
+    """The same words, where typographic quotes do not count. ASCII quotes already end a word."""
+    quoted, bare = _quoted()
+    own = np.flatnonzero(words.data[words.starts] == 0xE2)  # the first byte of all these quotes
+    own = np.union1d(own, np.flatnonzero(words.data[np.maximum(words.ends - 3, words.starts)] == 0xE2))
+    at = np.minimum(np.searchsorted(quoted, words.hashes[own]), len(quoted) - 1)
+    known = quoted[at] == words.hashes[own]
+    hashes = words.hashes.copy()
+    hashes[own[known]] = bare[at[known]]
+    return replace(words, hashes=hashes)
+
+
+def _runs(words: Words, run: list[int]) -> np.ndarray:
     """Word indexes where the hashes of ``run`` stand one after another in one text."""
     at = np.flatnonzero(words.hashes[:len(words.hashes) - len(run) + 1] == np.uint64(run[0])) if len(words.hashes) >= len(run) else np.empty(0, int)
     for k, value in enumerate(run[1:], 1):
@@ -140,7 +201,7 @@ def with_licenses(docs: DataFrame) -> DataFrame:
                     for at in _runs(words, hashes).tolist():
                         doc = int(np.searchsorted(words.first, at, side="right")) - 1
                         places.setdefault(doc, []).append((at - int(words.first[doc]), label))
-                notices: dict[int, list[dict]] = {}
+                words, notices = _unquote(words), {}
                 for automaton in automata:
                     cores = np.searchsorted(words.first, _runs(words, automaton.core), side="right") - 1
                     for doc in np.unique(cores).tolist():

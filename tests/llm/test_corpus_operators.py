@@ -216,6 +216,48 @@ def test_license_templates(spark):
         (2, 0, 4, ["mit"]), (0, None, None, ["all-rights-reserved"])]
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the “Software”), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED “AS IS”, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived
+from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+THE REGENTS OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+
+
+def test_license_texts_count_only_whole(spark):
+    # The changed wordings are made up for this test.
+    two_clauses = BSD[:BSD.index("3. Neither")] + BSD[BSD.index("THIS SOFTWARE"):]
+    rows = [(MIT, ["mit"]), (MIT.replace("sublicense", "keep"), []), (MIT[:300], []), (BSD, ["bsd"]), (two_clauses, ["bsd"]),
+            (BSD.replace("must retain", "may drop"), []), (BSD.replace("STRICT", "NO"), []), (GPL.format(3), ["gpl-3"]),
+            (GPL.format(2), ["gpl-2"]), (GPL.format(3).replace("General", "Lesser General"), []),
+            ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ["cc-by-nc"]),
+            ("Licensed under a Creative Commons Attribution 4.0 International License.", [])]
+    table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    found = licenses.with_licenses(table).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == [labels for _, labels in rows]
+    assert [(n.start, n.end) for n in found[0].notices] == [(0, found[0].n_words)]
+
+
 def test_url_lists_hold_from_day_to_day(spark):
     entries = spark.createDataFrame([("bad.org", "block", "2024-01-10"), ("bad.org", "allow", "2024-02-01"),
                                      ("good.bad.org", "allow", "2024-01-15"), (None, "block", "2024-01-01")],
