@@ -34,6 +34,8 @@ UNCOVERED, LONGEST = float(np.log(1e-6)), 16
 #: Share of words that are spelled in pieces instead of taken whole, and the number of words after which a text's own
 #: words weigh as much as the corpus.
 SPELLED, URN = 0.05, 2000.0
+#: A word used more often than this is common: it is counted ahead, as its uses would outgrow the task of its bucket.
+COMMON = 1_000_000
 _SPACE = "▁"
 
 
@@ -180,39 +182,110 @@ def fit_pieces(texts: DataFrame, pieces: Pieces) -> tuple[Pieces, int]:
     return Pieces(pieces.hashes, np.log(uses / uses.sum())), total
 
 
+@dataclass
+class CommonWords:
+    """Sorted hashes of the common words, and how often each comes in the learning documents."""
+
+    hashes: np.ndarray
+    seen: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each hash is a common word, and its number."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool), np.zeros(len(hashes), int)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.hashes[at] == hashes, at
+
+
+def common_words(docs: DataFrame) -> CommonWords:
+    """The words that come more than COMMON times in ``docs`` (doc_id, text, learn), so at most one for as many words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = find_words(part.column("text"), lower=True)
+                chosen, kind, counts = _distinct(words)
+                learn = part.column("learn").to_numpy(zero_copy_only=False)
+                seen = np.bincount(kind, learn.repeat(words.counts), len(chosen)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(words.hashes[chosen].view(np.int64)), pa.array(counts, pa.int64()),
+                                                  pa.array(seen)], ["word", "uses", "seen"])
+
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        docs = docs.join(repeated, "doc_id", "left_anti").unionByName(
+            docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    rows = docs.select("text", "learn").mapInArrow(run, "word long, uses long, seen long").groupBy("word").agg(
+        F.sum("uses").alias("uses"), F.sum("seen").alias("seen")).where(F.col("uses") > COMMON).collect()
+    hashes = np.array([r.word for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return CommonWords(hashes[order], np.array([r.seen for r in rows], np.int64)[order])
+
+
+def _shares(doc: np.ndarray, word: np.ndarray, counts: np.ndarray, seen: np.ndarray, spelled: np.ndarray, total: int,
+            n_docs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What some words add to their documents: known words, and the logarithms for both scores. Documents use ``word``
+    ``counts`` times; ``seen`` and ``spelled`` tell of each word its uses in the learning documents and its lattice score."""
+    known = np.bincount(doc, counts * (seen[word] > 0), n_docs).astype(np.uint32)
+    logs = np.bincount(doc, counts * np.log10(seen[word] + 0.5), n_docs)
+    whole = np.log((1 - SPELLED) * seen / max(1, total), out=np.full(len(seen), -np.inf), where=seen > 0)
+    first = (np.logaddexp(whole, np.log(SPELLED) + spelled) + np.log(URN))[word]
+    again = np.flatnonzero(counts > 1)
+    gain = first.copy()
+    gain[again] += log_rising(1 + np.exp(first[again]), counts[again] - 1)
+    return known, logs, np.bincount(doc, gain / np.log(10), n_docs).astype(np.float32)
+
+
 #: Beside the packed columns, the different words of a slice: their hashes and the bits of their lattice scores.
 _KINDS = {"kind_high": "high", "kind_low": "low", "score_low": "place", "score_high": "place_high"}
-SENT = PACKED + "".join(f", {name} binary" for name in _KINDS)
+#: What the common words add to a document, as it travels to the document's home.
+_ADDED = {"known": np.uint32, "logs": np.float64, "scores": np.float32}
+SENT = PACKED + "".join(f", {name} binary" for name in (*_KINDS, *_ADDED))
 #: Columns that travel spread, and whether as steps: ids, numbers and hashes mostly ascend.
 _SENT_BYTES = {"owners": (np.int64, True), "runs": (np.uint32, False), "high": (np.uint32, False),
                 "place": (np.uint16, True), "kind_high": (np.uint32, True)}
 
 
-def _send(bits: int, pieces: Pieces):
-    """Each document's words to their buckets, as numbers into the different words of its slice; a document's totals to
-    its home, under negative bucket numbers."""
+def _send(bits: int, pieces: Pieces, common: CommonWords, total: int):
+    """Each document's words to their buckets, as numbers into the different words of its slice; a document's totals and
+    what its common words add to its home, under negative bucket numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words = find_words(part.column("text"), lower=True)
                 ids, learn = part.column("doc_id").to_numpy(), part.column("learn").to_numpy(zero_copy_only=False)
+                added = [np.zeros(len(ids), kind) for kind in _ADDED.values()]
                 if len(words.hashes):
                     chosen, kind, _ = _distinct(words)
                     hashes, scores = words.hashes[chosen], word_scores(words, chosen, pieces).astype(np.float32)
-                    bucket = (hashes >> np.uint64(64 - bits)).astype(np.int64)  # ascending, as the hashes are
-                    kinds = pack(bucket, np.zeros(len(chosen), int), np.zeros(1), np.zeros(1), hashes,
-                                 scores.view(np.uint32).astype(np.int64), bits)
                     key, counts = np.unique(words.owners() * len(chosen) + kind, return_counts=True)
                     owner, kind = key // len(chosen), key % len(chosen)
-                    number = np.arange(len(chosen)) - np.searchsorted(bucket, bucket)
-                    # Both have one row for each bucket, in order. Counts travel as the upper half of a hash.
-                    sent = pack(bucket[kind], owner, ids, learn, counts.astype(np.uint64) << np.uint64(32), number[kind], width=32)
-                    for name, column in _KINDS.items():
-                        sent = sent.append_column(name, kinds.column(column))
-                    yield spread_columns(sent, _SENT_BYTES)
-                home = pack(-1 - homes(ids, bits), np.arange(len(ids)), ids, words.counts)
+                    often, at = common.find(hashes)
+                    if often.any():
+                        own = often[kind]
+                        added = _shares(owner[own], kind[own], counts[own], np.where(often, common.seen[at], 0),
+                                        scores.astype(float), total, len(ids))
+                        owner, counts, kind = owner[~own], counts[~own], (np.cumsum(~often) - 1)[kind[~own]]
+                        hashes, scores = hashes[~often], scores[~often]
+                    if len(hashes):
+                        bucket = (hashes >> np.uint64(64 - bits)).astype(np.int64)  # ascending, as the hashes are
+                        kinds = pack(bucket, np.zeros(len(hashes), int), np.zeros(1), np.zeros(1), hashes,
+                                     scores.view(np.uint32).astype(np.int64), bits)
+                        number = np.arange(len(hashes)) - np.searchsorted(bucket, bucket)
+                        # Both have one row for each bucket, in order. Counts travel as the upper half of a hash.
+                        sent = pack(bucket[kind], owner, ids, learn, counts.astype(np.uint64) << np.uint64(32), number[kind], width=32)
+                        for name, column in _KINDS.items():
+                            sent = sent.append_column(name, kinds.column(column))
+                        for name in _ADDED:
+                            sent = sent.append_column(name, pa.nulls(sent.num_rows, pa.binary()))
+                        yield spread_columns(sent, _SENT_BYTES)
+                bucket = -1 - homes(ids, bits)
+                home = pack(bucket, np.arange(len(ids)), ids, words.counts)
                 for name in _KINDS:
                     home = home.append_column(name, pa.nulls(home.num_rows, pa.binary()))
+                order = np.argsort(bucket, kind="stable")  # as packed
+                rows = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+                for name, values in zip(_ADDED, added):
+                    home = home.append_column(name, pa.array([values[r].tobytes() for r in rows] if len(common.hashes) else
+                                                             [None] * len(rows), pa.binary()))
                 yield spread_columns(home, _SENT_BYTES)
     return run
 
@@ -228,7 +301,12 @@ def _count(bits: int, total: int):
         table = gather_columns(table, _SENT_BYTES)
         bucket, made = key[0].as_py(), {k: [] for k in ("home", "owners", "known", "logs", "scores", "totals", "kinds")}
         if bucket < 0:
-            rows = [(-1 - bucket, joined(table, "owners", np.int64), None, None, None, joined(table, "sizes", np.uint32), 0)]
+            owners = joined(table, "owners", np.int64)
+            rows = [(-1 - bucket, owners, None, None, None, joined(table, "sizes", np.uint32), 0)]
+            added = [joined(table, name, kind) for name, kind in _ADDED.items()]
+            if len(added[0]):
+                ids, once = np.unique(owners, return_index=True)
+                rows.append((-1 - bucket, ids, *(x[once] for x in added), None, 0))
         else:
             owners, extra, _, number = unpack(table)
             counts = joined(table, "high", np.uint32).astype(np.int64)
@@ -244,14 +322,7 @@ def _count(bits: int, total: int):
                 _, once = np.unique(doc * len(spelled) + word, return_index=True)
                 extra, word, counts, doc = (x[once] for x in (extra, word, counts, doc))
             seen = np.bincount(word, counts * extra, len(spelled))
-            known = np.bincount(doc, counts * (seen[word] > 0)).astype(np.uint32)
-            logs = np.bincount(doc, counts * np.log10(seen[word] + 0.5))
-            whole = np.log((1 - SPELLED) * seen / max(1, total), out=np.full(len(seen), -np.inf), where=seen > 0)
-            first = (np.logaddexp(whole, np.log(SPELLED) + spelled) + np.log(URN))[word]
-            again = np.flatnonzero(counts > 1)
-            gain = first.copy()
-            gain[again] += log_rising(1 + np.exp(first[again]), counts[again] - 1)
-            scores = np.bincount(doc, gain / np.log(10)).astype(np.float32)
+            known, logs, scores = _shares(doc, word, counts, seen, spelled, total, len(ids))
             home = homes(ids, bits)
             order = np.argsort(home, kind="stable")
             cuts = np.flatnonzero(np.append(True, np.diff(home[order]) > 0))
@@ -293,8 +364,8 @@ def text_likelihoods(docs: DataFrame, pieces: Pieces) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("learn", F.lit(False)).cast("int").alias("learn"))
     docs = docs.where("doc_id is not null")
     pieces, words = fit_pieces(docs.where("learn = 1"), pieces)
-    bits = bucket_bits(docs)
-    parts = docs.mapInArrow(_send(bits, pieces), SENT).groupBy("bucket").applyInArrow(_count(bits, words), PARTS)
+    bits, common = bucket_bits(docs), common_words(docs)
+    parts = docs.mapInArrow(_send(bits, pieces, common, words), SENT).groupBy("bucket").applyInArrow(_count(bits, words), PARTS)
     rows = stage(parts.groupBy("home").applyInArrow(
         _collect, "doc_id long, n_words long, n_known long, logs double, score double, kinds long"), "word_counts")
     rows = rows.join(docs.select("doc_id", "learn").distinct(), "doc_id", "left")
@@ -302,7 +373,7 @@ def text_likelihoods(docs: DataFrame, pieces: Pieces) -> DataFrame:
     totals = rows.agg(ends.alias("ends"), (F.sum(F.when(F.col("learn") == 1, F.col("n_words")).otherwise(0)) + ends).alias("tokens"),
                       F.sum("kinds").alias("kinds")).first()
     ends, tokens = totals.ends or 0, totals.tokens or 0
-    kinds = (totals.kinds or 0) + (1 if ends else 0)
+    kinds = (totals.kinds or 0) + int((common.seen > 0).sum()) + (1 if ends else 0)
     scale = float(np.log10(tokens + 0.5 * (kinds + 1)))
     n = F.col("n_words") + 1
     end = float(np.log10((ends + 0.5) / (tokens + 1)))

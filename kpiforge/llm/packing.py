@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from kpiforge.llm.words import mix
 from kpiforge.session import materialize
 
-#: Text that one bucket stands for, so that a bucket's values fit a task's memory at any corpus size.
+#: Text that one bucket stands for on average. All uses of one value meet in one bucket, so a value that a large share of
+#: the texts has needs care of its own.
 BUCKET_TEXT_BYTES = 16_000_000
 
 PACKED = ("bucket long, owners binary, sizes binary, runs binary, high binary, low binary, lowest binary, "

@@ -156,7 +156,9 @@ def test_word_probability_sums_over_all_segmentations():
     assert np.allclose(np.exp(scores), [total(b" abc"), total(b" b"), total(b" xab")])
 
 
-def test_likelihoods_match_counts(spark, docs, texts):
+@pytest.mark.parametrize("common", [likelihood.COMMON, 3, 0])
+def test_likelihoods_match_counts(spark, docs, texts, common, monkeypatch):
+    monkeypatch.setattr(likelihood, "COMMON", common)
     pieces = likelihood.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
     table = docs.withColumn("learn", F.col("doc_id") % 3 > 0)
     rows = likelihood.text_likelihoods(table.union(table.where("doc_id % 5 = 0")), pieces).collect()
@@ -189,6 +191,18 @@ def test_likelihoods_match_counts(spark, docs, texts):
         assert math.isclose(r.score, urn(own[:-1]), rel_tol=1e-5)
 
 
+def test_common_words_stay_out_of_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "COMMON", 50)
+    rows = [(i, f"in w{i} in", i % 2) for i in range(100)]
+    common = likelihood.common_words(spark.createDataFrame([*rows, rows[1]], "doc_id long, text string, learn int"))
+    assert common.hashes.tolist() == likelihood.find_words(pa.array(["in"])).hashes.tolist() and common.seen.tolist() == [100]
+    pieces = likelihood.Pieces(np.array([likelihood.piece_hash(b" in")], np.uint64), np.zeros(1))
+    batch = pa.record_batch(dict(zip(("doc_id", "text", "learn"), map(pa.array, zip(*rows)))))
+    sent = pa.Table.from_batches(likelihood._send(3, pieces, common, 150)(iter([batch])))
+    sizes = {r["bucket"]: len(r["owners"]) // 8 for r in sent.to_pylist() if r["bucket"] >= 0}
+    assert sum(sizes.values()) == 100 and max(sizes.values()) < 50
+
+
 def test_spread_columns_come_back():
     kinds = {"a": (np.int64, True), "b": (np.float64, False), "c": (np.uint16, True)}
     values = {"a": [-2**63, 2**63 - 1, 0, 5], "b": [0.1, -1e300, 0.0, 3.0], "c": [65535, 0, 7, 7]}
