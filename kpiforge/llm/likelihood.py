@@ -29,8 +29,8 @@ from kpiforge.llm.packing import (PACKED, bucket_bits, gather_columns, homes, jo
 from kpiforge.llm.words import Words, find_words, slices
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Log probability of a byte that is spelled out, and the longest piece in bytes.
-UNCOVERED, LONGEST = float(np.log(1e-6)), 16
+#: Log probability of a byte that is spelled out.
+UNCOVERED = float(np.log(1e-6))
 #: Share of words that are spelled in pieces instead of taken whole, and the number of words after which a text's own
 #: words weigh as much as the corpus.
 SPELLED, URN = 0.05, 2000.0
@@ -41,10 +41,12 @@ _SPACE = "▁"
 
 @dataclass
 class Pieces:
-    """Sorted hashes of the pieces (a word's first piece carries its leading space) and the logarithms of their weights."""
+    """Sorted hashes of the pieces (a word's first piece carries its leading space), the logarithms of their weights, and
+    the bytes of the longest piece, which spare the search for longer ones."""
 
     hashes: np.ndarray
     weights: np.ndarray
+    longest: int = 2**31
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -55,11 +57,11 @@ class Pieces:
         ranked = sorted((i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))),
                         key=lambda i: -model.get_score(i))
         texts = [model.id_to_piece(i).lower().replace(_SPACE, " ").encode() for i in ranked]
-        first = {t: r for r, t in reversed([*enumerate(texts)]) if t.strip() and len(t) <= LONGEST}
+        first = {t: r for r, t in reversed([*enumerate(texts)]) if t.strip()}
         hashes = np.array([piece_hash(t) for t in first], np.uint64)
         weights = 1 / (np.array([*first.values()]) + 1.0)
         order = np.argsort(hashes)
-        return cls(hashes[order], np.log(weights / weights.sum())[order])
+        return cls(hashes[order], np.log(weights / weights.sum())[order], max(map(len, first)))
 
     def __post_init__(self):
         # Most runs of letters are no piece; a table of hash bits tells so without a search.
@@ -98,7 +100,7 @@ def _layers(words: Words, chosen: np.ndarray, pieces: Pieces) -> Iterator[tuple[
     for end in range(1, width + 1):
         own = order[:np.searchsorted(-lengths[order], -end, side="right")]
         hashes[end - 1] = np.zeros(len(chosen), np.uint64)
-        hashes.pop(end - 1 - LONGEST, None)
+        hashes.pop(end - 1 - pieces.longest, None)
         for start, value in hashes.items():
             value[own] = value[own] * np.uint64(_BASE) + table[own, end - 1] + np.uint64(1)
             known, at = pieces.find(value[own])
@@ -179,7 +181,7 @@ def fit_pieces(texts: DataFrame, pieces: Pieces) -> tuple[Pieces, int]:
     uses = np.full(len(pieces.hashes), 0.1)
     for piece, n in found.items():
         uses[piece] += n
-    return Pieces(pieces.hashes, np.log(uses / uses.sum())), total
+    return Pieces(pieces.hashes, np.log(uses / uses.sum()), pieces.longest), total
 
 
 @dataclass

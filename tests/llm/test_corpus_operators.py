@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from kpiforge.llm import (
     contamination, fingerprints, language, licenses, likelihood, packing, repeated_passages, sequence_packing,
@@ -211,6 +212,18 @@ def test_spread_columns_come_back():
     assert packing.gather_columns(pa.Table.from_batches([packing.spread_columns(batch, kinds)]), kinds).to_pydict() == batch.to_pydict()
 
 
+def test_long_pieces_are_used():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY)
+    model = SentencePieceProcessor(model_file=path)
+    texts = [model.id_to_piece(i).lower().replace("▁", " ") for i in range(model.get_piece_size())]
+    word = max((t for t in texts if t[0] == " " and t[1:].isalpha()), key=lambda t: len(t.encode()))
+    pieces = likelihood.Pieces.load(path)
+    assert len(word.encode()) > 16 and pieces.longest >= len(word.encode())
+    found = likelihood.find_words(pa.array([word]))
+    whole = pieces.weights[pieces.find(np.array([likelihood.piece_hash(word.encode())], np.uint64))[1]]
+    assert likelihood.word_scores(found, np.arange(1), pieces) >= whole
+
+
 def test_likelihood_of_odd_texts(spark):
     pieces = likelihood.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
     rows = [(1, None, True), (2, "", False), (3, "x" * 20_000 + " b b", False)]
