@@ -6,6 +6,7 @@ its partition. Words are found on UTF-8 bytes (every separator is ASCII) and are
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -112,3 +113,32 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         stop = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+
+
+def short_slices(texts: pa.Array, separators: bytes = SPACES) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Like ``slices``, with texts of more than SLICE_BYTES cut between words: (places in ``texts``, pieces of text).
+
+    Each pair holds about SLICE_BYTES, unless a single word is longer. Places ascend, without gaps.
+    """
+    inside = re.compile(b"[^" + re.escape(separators) + b"]*")
+    places, pieces, size = [], [], 0
+    for place, text in enumerate(texts):
+        data = text.as_buffer() if text.is_valid else None
+        data, at = memoryview(data) if data is not None else memoryview(b""), 0
+        while True:
+            end = len(data) if len(data) - at <= SLICE_BYTES else inside.match(data, at + SLICE_BYTES).end()
+            places.append(place)
+            pieces.append(data[at:end])
+            size, at = size + end - at, end
+            if size >= SLICE_BYTES:
+                yield np.array(places), _as_texts(pieces)
+                places, pieces, size = [], [], 0
+            if at >= len(data):
+                break
+    if places:
+        yield np.array(places), _as_texts(pieces)
+
+
+def _as_texts(pieces: list[memoryview]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, pieces)], dtype=np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(pieces))])
