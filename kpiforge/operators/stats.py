@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from kpiforge.functions.tails import chi_square_upper_p, normal_two_sided_p, student_t_two_sided_p
 from kpiforge.operators.joins import join_on
 from kpiforge.operators.quantiles import exact_quantiles
+from kpiforge.operators.ranking import global_rank
+from kpiforge.session import materialize
 
 
 def _stack(df: DataFrame, variables: Sequence[str], keep: Sequence[Column], as_text: bool) -> DataFrame:
@@ -208,21 +210,24 @@ def two_proportion_summary(df: DataFrame, arm: str, converted: str, control: str
     return s.drop("__x1", "__x2")
 
 
-def logistic_drivers(df: DataFrame, features: Sequence[str], label: Column, c: float = 1.0,
-                     max_iter: int = 1000, tol: float = 1e-10) -> DataFrame:
-    """L2-penalised logistic regression on z-scored features, coefficients ranked by magnitude.
+def fit_logistic(df: DataFrame, features: Sequence[str], label: Column, c: float = 1.0,
+                 max_iter: int = 1000, tol: float = 1e-10) -> DataFrame:
+    """Fit an L2-penalised logistic regression on z-scored features; return all that scoring needs as a table.
 
-    Minimises the summed log-loss plus ``||w||^2 / (2c)`` with a free,
-    unpenalised intercept. MLlib averages the loss, so its ``regParam`` is
-    ``1 / (c * n)``. Columns: feature, coefficient, direction, rank.
+    Minimises the summed log-loss plus ``||w||^2 / (2c)`` with a free, unpenalised intercept. MLlib averages the loss, so
+    its ``regParam`` is ``1 / (c * n)``. One row per feature: feature, mean, deviation, coefficient, and the intercept,
+    which is the same in every row. Write the table to keep the model; ``apply_logistic`` scores rows with it.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
     features = list(features)
-    z = standardize(df.withColumn("__label", F.when(label, F.lit(1.0)).otherwise(F.lit(0.0))), features,
-                    prefix="__z_", keep=["__label"])
-    assembled = VectorAssembler(inputCols=[f"__z_{f}" for f in features], outputCol="__features").transform(z)
+    measured = df.agg(*[F.avg(f).alias(f"__mu_{i}") for i, f in enumerate(features)],
+                      *[F.stddev_pop(f).alias(f"__sd_{i}") for i, f in enumerate(features)]).first()
+    scale = [(f, measured[f"__mu_{i}"], measured[f"__sd_{i}"]) for i, f in enumerate(features)]
+    z = df.select(F.when(label, 1.0).otherwise(0.0).alias("__label"),
+                  *[_z_score(*s).alias(f"__z_{i}") for i, s in enumerate(scale)])
+    assembled = VectorAssembler(inputCols=[f"__z_{i}" for i in range(len(features))], outputCol="__features").transform(z)
     assembled = assembled.select("__features", "__label").cache()
     try:
         n = assembled.count()
@@ -231,12 +236,52 @@ def logistic_drivers(df: DataFrame, features: Sequence[str], label: Column, c: f
                                    maxIter=max_iter, tol=tol, family="binomial").fit(assembled)
     finally:
         assembled.unpersist()
-    spark = df.sparkSession
-    coef = [float(x) for x in model.coefficients.toArray()]
-    table = spark.createDataFrame([(f, v) for f, v in zip(features, coef)], "feature string, coefficient double")
+    rows = [(*s, float(w), float(model.intercept)) for s, w in zip(scale, model.coefficients.toArray())]
+    return df.sparkSession.createDataFrame(
+        rows, "feature string, mean double, deviation double, coefficient double, intercept double")
+
+
+def _z_score(feature: str, mean: float | None, deviation: float | None) -> Column:
+    return (F.col(feature) - F.lit(mean)) / F.lit(deviation) if deviation else F.lit(0.0)
+
+
+def apply_logistic(df: DataFrame, model: DataFrame, probability: str = "probability",
+                   top_feature: str = "top_feature") -> DataFrame:
+    """Score every row of ``df`` with a model from ``fit_logistic``, with column expressions only.
+
+    ``top_feature`` is the feature that raises the row's score the most, or lowers it the least (ties: the first by name).
+    A row without one of the features has neither.
+    """
+    fitted = model.collect()  # one row per feature
+    parts = {r.feature: _z_score(r.feature, r["mean"], r.deviation) * F.lit(r.coefficient) + F.lit(0.0) for r in fitted}
+    score = sum(parts.values(), F.lit(fitted[0].intercept))
+    ranked = F.array_min(F.array(*[F.struct((-v).alias("v"), F.lit(f).alias("feature")) for f, v in parts.items()]))
+    return df.withColumns({probability: 1 / (1 + F.exp(-score)), top_feature: F.when(score.isNotNull(), ranked["feature"])})
+
+
+def logistic_drivers(df: DataFrame, features: Sequence[str], label: Column, c: float = 1.0) -> DataFrame:
+    """The features of ``fit_logistic`` ranked by the size of their coefficient: feature, coefficient, direction, rank."""
     order = Window.partitionBy(F.lit(0)).orderBy(F.abs(F.col("coefficient")).desc(), F.col("feature"))
-    return table.select(
+    return fit_logistic(df, features, label, c).select(
         "feature", "coefficient",
         F.when(F.col("coefficient") > 0, F.lit("increases attrition risk"))
         .otherwise(F.lit("decreases attrition risk")).alias("direction"),
         F.row_number().over(order).cast("int").alias("rank"))
+
+
+def ranking_quality(df: DataFrame, score: str, positive: str, by: str, rows_per_bucket: int | None = None) -> DataFrame:
+    """(by, auc): per group, the share of (positive, negative) pairs of rows in which the positive has the higher score.
+
+    Equal scores count half; without pairs the result is NULL. Rows of equal score are counted together and ranked by
+    range, so a group may be of any size. ``positive`` is a 0/1 column.
+    """
+    counts = df.groupBy(by, score).agg(F.sum(positive).alias("__p"), F.sum(1 - F.col(positive)).alias("__n"))
+    counts = materialize(counts, "score_counts")
+    ranked = global_rank(counts, [by, score], "__upto", rows_per_bucket, weight="__n")
+    groups = counts.groupBy(by).agg(F.sum("__p").alias("__ps"), F.sum("__n").alias("__ns"))
+    # One row per group.
+    before = F.sum("__ns").over(Window.partitionBy(F.lit(0)).orderBy(by).rowsBetween(Window.unboundedPreceding, -1))
+    groups = groups.withColumn("__before", F.coalesce(before, F.lit(0)))
+    below = F.col("__upto") - F.col("__before") - F.col("__n") / 2
+    return ranked.join(F.broadcast(groups), by).groupBy(by).agg(F.try_divide(
+        F.sum(F.col("__p") * below), F.first("__ps").cast("double") * F.first("__ns")).alias("auc"))

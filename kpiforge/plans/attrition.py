@@ -12,12 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions.expressions import shortest_decimal_text
+from kpiforge.functions.expressions import seeded_hash, shortest_decimal_text
 from kpiforge.operators.quality import audit_table, dedupe_ignoring, fill_median, missing_profile
 from kpiforge.operators.quantiles import exact_quantiles
 from kpiforge.operators.scoring import rescale_min_max, rule_score
-from kpiforge.operators.stats import (chi_square_tests, correlation_matrix, crosstab, logistic_drivers,
-                                      rate_by, standardize, welch_tests)
+from kpiforge.operators.stats import (apply_logistic, chi_square_tests, correlation_matrix, crosstab, fit_logistic,
+                                      logistic_drivers, ranking_quality, rate_by, standardize, welch_tests)
 from kpiforge.session import materialize, run_folder, stage_scope
 from kpiforge.sources.tables import read_table, write_table
 
@@ -30,6 +30,7 @@ MODEL_FEATURES = ["job_satisfaction", "work_life_balance", "environment_satisfac
                   "job_level", "training_times_last_year"]
 CORRELATED = ["age", "monthly_income", "years_at_company", "years_since_last_promotion", "distance_from_home_km",
               "job_satisfaction", "work_life_balance", "environment_satisfaction", "training_times_last_year"]
+FOLDS = 5
 PROFILE_VARIABLES = ["overtime", "job_satisfaction", "department"]
 
 
@@ -85,6 +86,47 @@ def attrition_logistic_drivers(cleaned: DataFrame, c: float = 1.0) -> DataFrame:
     return logistic_drivers(with_overtime_flag(cleaned), MODEL_FEATURES, left_company(), c=c)
 
 
+def fit_attrition_model(cleaned: DataFrame, c: float = 1.0) -> DataFrame:
+    """The model behind ``attrition_logistic_drivers`` as a table that ``attrition_scores`` can apply later."""
+    return fit_logistic(with_overtime_flag(cleaned), MODEL_FEATURES, left_company(), c=c)
+
+
+def attrition_scores(employees: DataFrame, model: DataFrame) -> DataFrame:
+    """``employees`` (cleaned) with their ``leave_probability`` and the ``top_driver`` of it."""
+    return apply_logistic(with_overtime_flag(employees), model, "leave_probability", "top_driver").drop("overtime_flag")
+
+
+def held_out_scores(cleaned: DataFrame, folds: int = FOLDS, seed: int = 42) -> DataFrame:
+    """(employee_id, fold, left, leave_probability, base_rate): each employee scored by a model that has not seen them.
+
+    Folds follow a seeded hash of employee_id. ``base_rate`` is the share of leavers among the other folds.
+    """
+    dealt = materialize(cleaned.withColumn("fold", (seeded_hash("employee_id", "fold", seed) % folds).cast("int"))
+                        .withColumn("left", F.when(left_company(), 1).otherwise(0)), "employee_folds")
+    sizes = {r.fold: (r.n, r.left) for r in dealt.groupBy("fold").agg(F.count("*").alias("n"), F.sum("left").alias("left")).collect()}
+    scored = None
+    for fold in sizes:
+        rest = [s for f, s in sizes.items() if f != fold]
+        if not rest:
+            raise ValueError("all employees are in one fold: there is nobody to fit a model on")
+        rate = sum(left for _, left in rest) / sum(n for n, _ in rest)
+        own = attrition_scores(dealt.where(F.col("fold") == fold), fit_attrition_model(dealt.where(F.col("fold") != fold)))
+        own = own.select("employee_id", "fold", "left", "leave_probability", F.lit(rate).alias("base_rate"))
+        scored = own if scored is None else scored.unionByName(own)
+    return scored
+
+
+def model_validation(scored: DataFrame) -> DataFrame:
+    """How well held-out employees are ranked (auc) and predicted (log-loss, beside that of the mere base rate), per fold."""
+    def loss(probability: str):
+        return F.avg(-F.log(F.when(F.col("left") == 1, F.col(probability)).otherwise(1 - F.col(probability))))
+
+    per = scored.groupBy("fold").agg(F.count("*").alias("employees"), F.sum("left").alias("leavers"),
+                                     loss("leave_probability").alias("log_loss"), loss("base_rate").alias("baseline_log_loss"))
+    return per.join(ranking_quality(scored, "leave_probability", "left", "fold"), "fold").select(
+        "fold", "employees", "leavers", "auc", "log_loss", "baseline_log_loss")
+
+
 def feature_zscores(cleaned: DataFrame) -> DataFrame:
     """employee_id and the population z-score of each model feature."""
     return standardize(with_overtime_flag(cleaned), MODEL_FEATURES, prefix="z_", keep=["employee_id"])
@@ -181,6 +223,27 @@ def run_attrition_logistic_drivers(spark: SparkSession, tables_dir: str) -> Data
     return attrition_logistic_drivers(_cleaned(spark, tables_dir))
 
 
+def run_attrition_model_scoring(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Fit the model on all employees, then score those still employed; write the model and the scores below ``out``."""
+    with stage_scope(spark, "attrition_model_scoring"):
+        out = out or run_folder(spark, "attrition_model_scoring")
+        cleaned = materialize(_cleaned(spark, tables_dir), "employees_clean")
+        write_table(fit_attrition_model(cleaned).coalesce(1), f"{out}/model")
+        employed = cleaned.where(~F.coalesce(left_company(), F.lit(False)))
+        scores = attrition_scores(employed, spark.read.parquet(f"{out}/model"))
+        write_table(scores.select("employee_id", "department", "leave_probability", "top_driver"), f"{out}/scores")
+        return spark.read.parquet(f"{out}/scores")
+
+
+def run_attrition_model_validation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write each employee's held-out probability and the validation table below ``out``; return the latter."""
+    with stage_scope(spark, "attrition_model_validation"):
+        out = out or run_folder(spark, "attrition_model_validation")
+        write_table(held_out_scores(_cleaned(spark, tables_dir)), f"{out}/held_out_scores")
+        write_table(model_validation(spark.read.parquet(f"{out}/held_out_scores")).coalesce(1), f"{out}/validation")
+        return spark.read.parquet(f"{out}/validation")
+
+
 def run_attrition_driver_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attrition_report(spark, tables_dir)
 

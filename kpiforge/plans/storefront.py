@@ -27,8 +27,6 @@ from kpiforge.sources.tables import read_table, write_table
 # Known misspellings of shopper countries and their canonical names (whole, case-sensitive values).
 COUNTRY_FIXES = {"united kingdom": "United Kingdom", "UK": "United Kingdom", "USA": "United States"}
 
-# RFM segment rules, first match wins; scores are 1-4 and rfm_score is their sum.
-
 OUTLIER_K = 3.0
 PURCHASE_COLUMNS = ["order_id", "customer_id", "order_date", "product_category", "unit_price", "quantity",
                     "discount_pct", "ingested_at"]
@@ -50,13 +48,14 @@ def read_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shoppers")
 
 
-def _screened() -> Column:
+def is_sale() -> Column:
+    """The row is an order of a known category: neither a return nor without a quantity."""
     return (F.col("quantity") >= 0) & F.col("product_category").isNotNull()
 
 
 def screened_purchases(purchases: DataFrame) -> DataFrame:
     """Steps 1-3: exact copies dropped, rows with NULL or negative quantity dropped, NULL category dropped."""
-    return dedupe_exact(purchases).where(_screened())
+    return dedupe_exact(purchases).where(is_sale())
 
 
 AUDIT_STEPS = ("dedupe_exact", "drop_returns", "drop_missing_quantity", "drop_missing_category",
@@ -90,7 +89,7 @@ def clean_purchases(purchases: DataFrame, outlier_k: float = OUTLIER_K, checkpoi
     deduped = dedupe_exact(purchases)
     if checkpoint:
         deduped = materialize(deduped, "purchases_deduped")
-    keep = _screened()
+    keep = is_sale()
     early = deduped.agg(
         F.count(F.lit(1)).alias("dedup"),
         F.count_if(F.col("quantity") < 0).alias("returns"),

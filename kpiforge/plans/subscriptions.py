@@ -26,6 +26,7 @@ OBS_END = dt.date(2024, 12, 31)
 CATEGORICAL = ["plan", "acquisition_channel"]
 NUMERIC = ["avg_logins_per_month", "support_tickets_opened", "nps_score"]
 MAX_OFFSET = 12
+FORECAST_END = dt.date(2025, 3, 31)
 
 
 class CleanedLedger(NamedTuple):
@@ -61,6 +62,26 @@ def active_at(subs: DataFrame, as_of=OBS_END, start: str = "signup_date", end: s
     return subs.where((F.col(start) <= t) & (F.col(end).isNull() | (F.col(end) > t)))
 
 
+def renewals(subs: DataFrame, as_of=OBS_END, until=FORECAST_END) -> DataFrame:
+    """Each row active at ``as_of`` with every ``renewal_date`` after it, up to ``until`` and before the churn date.
+
+    A subscription renews a whole number of months after signup, on the last day of months that lack that day: 31
+    January is followed by 28 February and 31 March. Only renewals inside the window are computed, however long ago the
+    customer signed up.
+    """
+    low, high = F.greatest(F.lit(1), month_diff("signup_date", _obs(as_of))), month_diff("signup_date", _obs(until))
+    dated = active_at(subs, as_of).where(high >= low).withColumn("__months", F.explode(F.sequence(low, high)))
+    dated = dated.withColumn("renewal_date", F.add_months("signup_date", F.col("__months"))).drop("__months")
+    day = F.col("renewal_date")
+    return dated.where((day > _obs(as_of)) & (day <= _obs(until)) & (F.col("churn_date").isNull() | (F.col("churn_date") > day)))
+
+
+def renewal_billing(subs: DataFrame, as_of=OBS_END, until=FORECAST_END) -> DataFrame:
+    """Renewals and the recurring revenue due on each day after ``as_of`` up to ``until`` that has any."""
+    return renewals(subs, as_of, until).groupBy("renewal_date").agg(
+        F.count("*").alias("renewals"), F.sum(F.col("mrr").cast("decimal(38,12)")).cast("double").alias("mrr_due"))
+
+
 def monthly_ledger(subs: DataFrame, obs_end=OBS_END) -> DataFrame:
     """Per month end from the first signup month to ``obs_end``: active customers, MRR, churns, opening.
 
@@ -341,6 +362,10 @@ def run_active_subscriptions_at(spark: SparkSession, tables_dir: str, as_of=OBS_
     return active_at(_cleaned(spark, tables_dir), as_of)
 
 
+def run_renewal_billing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return renewal_billing(_cleaned(spark, tables_dir))
+
+
 def run_subscription_active_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active_months(_cleaned(spark, tables_dir))
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the six operational tables the jobs read.
+"""Declared schemas of the operational tables the jobs read.
 
 Jobs read with these schemas instead of inferring types, so a drifted file
 fails loudly at the scan instead of silently changing a column's type.
@@ -44,6 +44,9 @@ PLAN_SUBSCRIPTIONS = _schema(
     ("support_tickets_opened", IntegerType()), ("nps_score", DoubleType()), ("churn_date", DateType()),
     ("is_churned", BooleanType()))
 
+MRR_HISTORY = _schema(
+    ("customer_id", StringType()), ("month", DateType()), ("mrr", DoubleType()), ("revision", IntegerType()))
+
 SCHEMAS = {
     "shoppers": SHOPPERS,
     "purchases": PURCHASES,
@@ -51,4 +54,5 @@ SCHEMAS = {
     "checkout_trial": CHECKOUT_TRIAL,
     "employees": EMPLOYEES,
     "plan_subscriptions": PLAN_SUBSCRIPTIONS,
+    "mrr_history": MRR_HISTORY,
 }

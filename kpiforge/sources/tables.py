@@ -32,19 +32,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructTy
     return nan_to_null(reader.load(f"{tables_dir.rstrip('/')}/{name}.{fmt}"))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             date_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Header CSV; an empty field is missing. Without a schema, types are inferred and ``date_columns`` parsed."""
-    reader = spark.read.option("header", True).option("emptyValue", None)
-    if schema is not None:
-        df = reader.schema(schema).csv(path)
-    else:
-        df = reader.option("inferSchema", True).csv(path)
-        for name in date_columns:
-            df = df.withColumn(name, F.to_date(F.col(name)))
-    return nan_to_null(df)
-
-
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
                 partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` to ``path`` (overwrite by default) and return the path."""
@@ -53,11 +40,3 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
-
-
-def write_csv(df: DataFrame, path: str, order_by: tuple[str, ...] = ()) -> str:
-    """Overwrite a result table as header CSV, sorted by ``order_by`` when given."""
-    if order_by:
-        df = df.orderBy(*order_by)
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return path

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["shoppers", "purchases", "channel_spend", "checkout_trial", "employees", "plan_subscriptions"]
+TABLES = ["shoppers", "purchases", "channel_spend", "checkout_trial", "employees", "plan_subscriptions", "mrr_history"]
 
 
 def data_dir(sf: str) -> str:
