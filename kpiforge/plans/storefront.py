@@ -493,10 +493,6 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_purchases(read_purchases(spark, tables_dir)).orders
 
 
-def run_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_revenue(_cleaned(spark, tables_dir))
-
-
 def run_second_order_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return second_order_timing(_cleaned(spark, tables_dir))
 
@@ -505,10 +501,6 @@ def run_approx_monthly_buyers(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx_monthly_buyers(_cleaned(spark, tables_dir))
 
 
-def run_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return category_revenue(_cleaned(spark, tables_dir))
-
-
 def run_rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm_metrics(_cleaned(spark, tables_dir))
 

@@ -59,7 +59,7 @@ def test_rank_over_many_buckets(spark, buckets):
 
 
 def test_staged_copies_can_be_released(spark, data_root):
-    storefront.run_monthly_revenue(spark, f"{data_root}/sf0.001").count()
+    storefront.run_rfm_metrics(spark, f"{data_root}/sf0.001").count()
     staged = [p.replace("file:", "") for p in session._RELEASABLE]
     assert staged and all(os.path.isdir(p) for p in staged)
     session.release_stages(spark)

@@ -62,3 +62,46 @@ def test_latest_orders_in_any_arrival_order(spark, tmp_path):
         write_arrivals(spark, f"{folder}/arrivals", [batch])
         jobs.upsert_latest(spark, f"{folder}/arrivals", f"{folder}/orders", f"{folder}/ckpt")
     assert sorted(map(tuple, jobs.read_latest(spark, f"{folder}/orders").collect())) == [cheaper, other]
+
+
+def test_ingest_outlives_empty_files(spark, tmp_path):
+    folder = str(tmp_path)
+    rows = [row("O1", "C1", 1, 9.0), row("O2", "C2", 2, 8.0)]
+    for batch in ([], rows, [], [rows[0]]):
+        write_arrivals(spark, f"{folder}/arrivals", [batch])
+        jobs.ingest_purchases(spark, f"{folder}/arrivals", f"{folder}/landing", f"{folder}/ckpt")
+        jobs.upsert_latest(spark, f"{folder}/arrivals", f"{folder}/orders", f"{folder}/ckpt2")
+        jobs.live_monthly_revenue(spark, f"{folder}/arrivals", f"{folder}/landing3", f"{folder}/monthly", f"{folder}/ckpt3")
+        jobs.segment_migration(spark, f"{folder}/arrivals", f"{folder}/landing4", f"{folder}/snapshots",
+                               f"{folder}/changes", f"{folder}/ckpt4")
+    landed = read_all_batches(spark, f"{folder}/landing", PURCHASES)
+    assert sorted(map(tuple, landed.collect())) == rows
+    assert sorted(map(tuple, jobs.read_latest(spark, f"{folder}/orders").collect())) == rows
+    assert [r.orders for r in read_newest(spark, f"{folder}/monthly").collect()] == [2]
+    assert read_newest(spark, f"{folder}/snapshots").count() == 2
+
+
+def test_order_table_itself_has_one_row_per_order(spark, tmp_path):
+    folder = str(tmp_path)
+    for day in (1, 2, 3):
+        write_arrivals(spark, f"{folder}/arrivals", [[row(f"O{i}", "C1", day, 10.0 + i) for i in range(day, 30, day)]])
+        jobs.upsert_latest(spark, f"{folder}/arrivals", f"{folder}/orders", f"{folder}/ckpt", buckets=5)
+    table = jobs.read_latest(spark, f"{folder}/orders").collect()
+    newest = {f"O{i}": max(d for d in (1, 2, 3) if i % d == 0 and i >= d) for i in range(1, 30)}
+    assert {r.order_id: r.order_date.day for r in table} == newest and len(table) == 29
+
+
+def test_customer_totals_follow_the_batch_job(spark, tmp_path):
+    folder = str(tmp_path)
+    first = [row(f"O{i}", f"C{i % 9}", 1 + i % 20, 10.0 + i % 7) for i in range(60)]
+    second = [row(f"O{i}", f"C{i % 9}", 1 + i % 20, 11.0 + i % 7, hour=3) for i in range(0, 60, 11)] + first[:5]
+    for batch in (first, second):
+        write_arrivals(spark, f"{folder}/arrivals", [batch])
+        jobs.segment_migration(spark, f"{folder}/arrivals", f"{folder}/landing", f"{folder}/snapshots",
+                               f"{folder}/changes", f"{folder}/ckpt")
+    everything = spark.createDataFrame(first + second, PURCHASES)
+    rfm = storefront.rfm_metrics(storefront.clean_purchases(everything).orders)
+    expected = {r.customer_id: (r.frequency, round(r.monetary, 6), r.segment) for r in
+                storefront.rfm_segments(storefront.rfm_scores(rfm, allow_equal_edges=True)).collect()}
+    found = read_newest(spark, f"{folder}/snapshots").collect()
+    assert {r.customer_id: (r.orders, round(float(r.spent), 6), r.segment) for r in found} == expected
