@@ -29,7 +29,7 @@ MATCHES = "array<struct<item_id:long,containment:double>>"
 class ItemIndex:
     """Smallest hashes of test items, by shingle length and item size."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], min_words: int = 1):
         words = find_words(pa.array([t for _, t in items], pa.string()), NOT_ALNUM, lower=True)
         owners = words.owners()
         self.ids = [i for i, _ in items]
@@ -41,7 +41,7 @@ class ItemIndex:
             # An item shorter than a shingle is one shingle of all its words.
             whole = (words.counts == length) if length < SHINGLE else (words.counts >= length)
             cuts = np.searchsorted(owner, np.arange(len(items) + 1))
-            for k in np.flatnonzero(whole):
+            for k in np.flatnonzero(whole & (words.counts >= min_words)):
                 self.sets[k] = own = np.unique(hashes[cuts[k]:cuts[k + 1]])
                 largest = 2 ** int(np.ceil(np.log2(len(own))))
                 reach = largest - -(-largest * PERCENT // 100) + 1
@@ -76,12 +76,13 @@ class ItemIndex:
         return [sorted(f, key=lambda m: m["item_id"]) for f in found]
 
 
-def with_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+def with_test_items(docs: DataFrame, items: DataFrame, min_words: int = 1) -> DataFrame:
     """Every row of ``docs`` (text and others) with ``test_items``: the ``items`` (item_id, text) that it contains.
 
     Letters, digits and their order count; case and punctuation do not. A NULL or empty text contains nothing, and an
     item without words or without an id is in no document. Of items that share an id each is searched for. With no
-    match the array is empty. An earlier test_items column is replaced.
+    match the array is empty. An earlier test_items column is replaced. Items of fewer than ``min_words`` words are not
+    searched for: most documents have such an answer as "yes" without knowing the test.
     """
     items = items.select(F.col("item_id").cast("long"), "text").dropna()
     chars = items.select(F.sum(F.length("text"))).first()[0] or 0
@@ -89,7 +90,7 @@ def with_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     docs = docs.drop("test_items").withColumn("test_items", F.array().cast(MATCHES))
     for k in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        index = ItemIndex([tuple(r) for r in own.collect()])
+        index = ItemIndex([tuple(r) for r in own.collect()], min_words)
 
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from kpiforge.llm.words import slices
 
 ORDER = 4
 #: Documents of each language that its model is fitted on, chosen by a hash of their ids.
-SAMPLE_DOCS = 1_000
+SAMPLE_DOCS, SAMPLE_CHARS = 1_000, 20_000_000
 #: A text is rejected when its cross-entropy is this many standard deviations above its language's mean.
 REJECT = 6.0
 UNKNOWN = "und"
@@ -34,7 +34,11 @@ def letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     everything else is one word break. Rare characters beyond the first plane share codes with others."""
     raw = np.frombuffer(" ".join(["", *(t or "" for t in texts), ""]).encode("utf-32-le", "replace"), np.uint32)
     starts = np.cumsum([0, *(len(t or "") + 1 for t in texts)])
-    codes = np.where(raw < 65536, _LETTERS[raw & 0xFFFF], (raw & 0xFFFF).astype(np.uint16))
+    codes = _LETTERS[raw & 0xFFFF]
+    far = np.flatnonzero(raw >= 65536)
+    if len(far):
+        kinds, kind = np.unique(raw[far], return_inverse=True)
+        codes[far] = np.array([max(33, c & 0xFFFF) if chr(c).isalpha() else 32 for c in kinds.tolist()], np.uint16)[kind]
     keep = np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))
     keep[starts] = True
     return codes[keep], (np.cumsum(keep) - 1)[starts]
@@ -61,6 +65,15 @@ class KneserNey:
 
     @classmethod
     def fit(cls, texts: list[str]) -> KneserNey:
+        """Fit on all texts; how well texts of the language usually fit is measured on every fifth, by a model of the rest."""
+        model, kept_out = cls._fit(texts), texts[::5]
+        rest = [t for k, t in enumerate(texts) if k % 5]
+        entropy = (cls._fit(rest) if rest else model).entropy(kept_out)
+        model.mean, model.deviation = float(entropy.mean()), float(max(0.05, entropy.std()))
+        return model
+
+    @classmethod
+    def _fit(cls, texts: list[str]) -> KneserNey:
         codes, starts = letters(texts)
         runs, counts = np.unique(np.delete(_runs(codes, ORDER), starts), return_counts=True)
         levels = [(runs, counts)]
@@ -79,10 +92,7 @@ class KneserNey:
             grams.append((runs, chance))
             backoff.append((contexts, weight))
             below = lambda r, g=grams[-1]: g[1][np.searchsorted(g[0], r)]
-        model = cls(grams, backoff, float(backoff[0][1][0]) / 65536)
-        entropy = model.entropy(texts)
-        model.mean, model.deviation = float(entropy.mean()), float(max(0.05, entropy.std()))
-        return model
+        return cls(grams, backoff, float(backoff[0][1][0]) / 65536)
 
     def bits(self, runs: np.ndarray) -> np.ndarray:
         """Code length of the last character of each packed run, given those before it."""
@@ -110,16 +120,24 @@ def entropies(texts: list[str | None], models: dict[str, KneserNey]) -> tuple[np
     return sums / lengths[:, None], np.add.reduceat((codes != 32).astype(np.int64), starts[:-1])
 
 
-def fit_models(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, KneserNey]:
-    """A model for each ``lang`` of ``docs`` (doc_id, text, lang). NULL texts and languages are not learned from."""
-    known = docs.where("lang is not null and text is not null and length(text) > 0").select("doc_id", "text", "lang")
-    langs = [r.lang for r in known.select("lang").distinct().collect()]
-    models = {}
-    for lang in sorted(langs):
-        rows = known.where(F.col("lang") == lang).select("doc_id", F.xxhash64("doc_id").alias("place"))
-        picked = F.broadcast(rows.orderBy("place", "doc_id").limit(sample_docs).select("doc_id"))
-        models[lang] = KneserNey.fit([r.text for r in known.join(picked, "doc_id").select("text").limit(2 * sample_docs).collect()])
-    return models
+def fit_models(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> dict[str, KneserNey]:
+    """A model for each ``lang`` of ``docs`` (doc_id, text, lang). NULL texts and languages are not learned from.
+
+    Each is fitted on ``sample_docs`` documents at most, and on no more once these hold ``sample_chars`` characters.
+    """
+    known = docs.where("lang is not null and text is not null and length(text) > 0").select(
+        "doc_id", "text", "lang", F.xxhash64("doc_id").alias("place"))
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    first = known.select("lang", "doc_id", "place", F.length("text").alias("size"), F.row_number().over(order).alias("n"))
+    first = first.where(F.col("n") <= sample_docs)
+    so_far = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    picked = first.select("lang", "doc_id", so_far.alias("so_far")).where(F.col("so_far") < sample_chars)
+    # At most sample_docs rows a language.
+    rows = known.join(F.broadcast(picked.select("lang", "doc_id").distinct()), ["lang", "doc_id"])
+    texts: dict[str, list[str]] = {}
+    for row in rows.dropDuplicates(["lang", "doc_id"]).orderBy("lang", "place", "doc_id").select("lang", "text").collect():
+        texts.setdefault(row.lang, []).append(row.text)
+    return {lang: KneserNey.fit(own) for lang, own in texts.items()}
 
 
 def with_language(docs: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
@@ -157,9 +175,12 @@ def with_language(docs: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The language of every row of the ``documents`` table; one in four documents is held out of the learning."""
+    """The language of every row of the ``documents`` table; one in four documents is held out of the learning.
+
+    ``language`` is the same as ``lang_pred``, or ``und`` where the text fits none of the languages well.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = with_language(docs.select("doc_id", "text"), fit_models(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), F.col("nearest_language").alias("lang_pred"),
-                        F.col("language_score").alias("score"))
+                        F.col("language_score").alias("score"), "language")

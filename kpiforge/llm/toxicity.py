@@ -32,6 +32,8 @@ STEM, FUZZY = 4, 5
 #: A term must be this many times as common in toxic documents, and be in this many and this share of them. With less
 #: support, some of the many rare words would stand in toxic documents by chance alone.
 ODDS, SUPPORT, SHARE = 20, 7, 0.004
+#: A likelihood ratio that chance reaches about once in 10,000 terms.
+CERTAINTY = 15
 #: A quoted hit counts for this part of its weight; quotation is looked for this many characters around it.
 QUOTED, CONTEXT = 0.2, 60
 
@@ -147,8 +149,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def choose_terms(rows: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, bool]:
     """Terms from (term, toxic documents, clean documents): the shortest telling beginnings, each as long as all its
     documents agree; a word that is complete there is a whole word."""
-    telling = {t: a for t, a, b in rows if a >= max(SUPPORT, SHARE * toxic)
-               and (a + 0.5) / (toxic + 1) >= ODDS * (b + 0.5) / (clean + 1) * min(1.0, clean / 2000 + 0.1)}
+    def certainty(a: int, b: int) -> float:  # log-likelihood ratio against a term that is as common in both classes
+        parts = ((a, toxic), (b, clean))
+        return 2 * sum(n * math.log(n * (toxic + clean) / ((a + b) * size)) for n, size in parts if n)
+
+    telling = {t: a for t, a, b in rows if a >= max(SUPPORT, SHARE * toxic) and a * clean >= ODDS * b * toxic
+               and certainty(a, b) >= CERTAINTY}
     chosen: dict[str, bool] = {}
     for term in sorted(telling, key=lambda t: (len(t), t)):
         if any(term[:k] in chosen for k in range(STEM, len(term) + 1)):

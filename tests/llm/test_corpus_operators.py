@@ -84,18 +84,38 @@ def test_test_items_are_found_inside_long_texts(spark):
     items = spark.createDataFrame([(1, item), (2, "two words"), (3, None), (4, ""), (None, "w1 w2")], "item_id long, text string")
     found = contamination.with_test_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
     assert {r.doc_id: [m.item_id for m in r.test_items] for r in found} == {1: [1], 2: [], 3: [], 4: [], 5: [2], 6: []}
+    found = contamination.with_test_items(spark.createDataFrame(rows, "doc_id long, text string"), items, 3).collect()
+    assert {r.doc_id for r in found if r.test_items} == {1}
 
 
 def test_packing_keeps_text_capacity_and_conflicts(docs, texts):
-    places = sequence_packing.pack_documents(docs, capacity=300, source_limit=2).where("doc_id is not null").collect()
+    places = sequence_packing.pack_documents(docs, capacity=300).where("doc_id is not null").collect()
     sizes = {}
     for p in places:
         sizes.setdefault(p.sequence_id, []).append(p)
     assert all(sum(p.n_chars for p in own) <= 300 for own in sizes.values())
-    assert all(max(sum(p.doc_id % 2 == s for p in own) for s in (0, 1)) <= 2 for own in sizes.values())
+    assert all(len({texts[p.doc_id] for p in own}) == len(own) for own in sizes.values())
     pieces = {i: sorted((p.start, p.n_chars) for p in places if p.doc_id == i) for i in range(len(texts))}
     assert all("".join(t[a:a + n] for a, n in pieces[i]) == t for i, t in enumerate(texts) if t)
-    assert sequence_packing.best_fit([6, 5, 4, 4], ["a"] * 4, [1, 2, 2, 3], 10, 4) == [0, 1, 0, 1]
+    assert sequence_packing.best_fit([6, 5, 4, 4], ["a"] * 4, [1, 2, 2, 3], 10, 1) == [0, 1, 0, 1]
+    # Two of eight sources with a quarter of the text each: half of a sequence at most.
+    assert sequence_packing.best_fit([2] * 8, list("aabbcdef"), range(8), 8, 0.25) == [0, 0, 0, 0, 1, 1, 1, 1]
+    assert sequence_packing.best_fit([2] * 4 + [1] * 24, ["a"] * 4 + list(range(24)), range(28), 8, 0.25)[:4] == [0, 0, 1, 1]
+
+
+def test_packing_fills_sequences_of_one_source_and_spreads_copies():
+    assert max(sequence_packing.best_fit([100] * 5000, ["a"] * 5000, range(5000), 1000)) == 499
+    copies = sequence_packing.best_fit([100] * 2000 + [50] * 2000, ["a"] * 4000, [1] * 2000 + [2] * 2000, 1000)
+    assert copies == [*range(2000), *range(2000)]
+
+
+def test_packing_keeps_texts_whose_id_is_missing_or_repeated(spark):
+    rows = [(None, "no id", "a"), (None, "nor here", "a"), (1, "first text", "b"), (1, "another text", "b"), (1, "first text", "b"),
+            (2, None, "b"), (3, "", None)]
+    packed = sequence_packing.training_sequences(spark.createDataFrame(rows, "doc_id long, text string, source string"), 7).collect()
+    pieces = [(i, t) for r in packed for i, t in zip(r.doc_ids, r.texts)]
+    cut = [(i, t[k:k + 7]) for i, t, _ in rows if t for k in range(0, len(t), 7)]
+    assert sorted(pieces, key=str) == sorted(cut, key=str)
 
 
 def test_fingerprint_search_finds_all_within_radius(spark):
