@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.contamination import with_test_items
+from kpiforge.llm.contamination import SHINGLE, with_test_items
 from kpiforge.llm.repeated_passages import without_repeats
 from kpiforge.llm.sequence_packing import training_sequences
 from kpiforge.llm.similarity_join import similar_documents
@@ -36,8 +36,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that contain no test item."""
-    checked = with_test_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    """Documents that contain no test item of at least a shingle; shorter ones stand in many texts that know no test."""
+    checked = with_test_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), SHINGLE)
     return checked.where(F.size("test_items") == 0).select(docs.columns)
 
 
