@@ -8,8 +8,9 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
 3. The matrix holds, for each shingle, the groups whose members have it among their rarest ones. Linked documents
    share such a shingle, so only pairs of groups that meet in the matrix can hold a link.
 4. For such a pair, each member's overlap with the other group's token union bounds its similarity to all members
-   at once. Only members that pass are compared, and the pair yields a spanning forest of its links, never all pairs.
-5. Links are contracted to components.
+   at once. Only members that pass are compared, and the pair yields the number of each member's links and a spanning
+   forest of them, never all pairs.
+5. Links are contracted to components, and their numbers added up. An entry counts for all documents with its set.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ PERCENT = 80
 #: Bounds of a group: members, and members times tokens (the size of its comparison table).
 GROUP_DOCS = 256
 GROUP_CELLS = 4_000_000
+#: Copies of one set that meet its number of links in one task.
+COPIES_PER_TASK = 10_000
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -137,23 +140,23 @@ def _gather(key: tuple, table: pa.Table) -> pa.Table:
                      "key_high": pa.array(out[2], pa.int64()), "least": pa.array(out[3], pa.int64())})
 
 
-GROUPS = "group_id long, least long, members binary, sizes binary, runs binary, tokens binary"
+GROUPS = "group_id long, least long, members binary, copies binary, sizes binary, runs binary, tokens binary"
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut sorted entries into groups that share their smallest token and respect the bounds."""
     def made(rows: list) -> pa.RecordBatch:
-        ids, least, sizes, tokens = zip(*rows)
+        ids, least, sizes, tokens, copies = zip(*rows)
         runs = [len(t) // 8 for t in tokens]
-        values = [ids[0], least[0], np.array(ids, np.int64).tobytes(), np.array(sizes, np.uint32).tobytes(),
-                  np.array(runs, np.uint32).tobytes(), b"".join(tokens)]
+        values = [ids[0], least[0], np.array(ids, np.int64).tobytes(), np.array(copies, np.int64).tobytes(),
+                  np.array(sizes, np.uint32).tobytes(), np.array(runs, np.uint32).tobytes(), b"".join(tokens)]
         return pa.RecordBatch.from_arrays([pa.array([v], pa.int64() if i < 2 else pa.binary())
                                            for i, v in enumerate(values)],
-                                          ["group_id", "least", "members", "sizes", "runs", "tokens"])
+                                          ["group_id", "least", "members", "copies", "sizes", "runs", "tokens"])
 
     rows, total = [], 0
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "least", "n_shingles", "tokens"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "least", "n_shingles", "tokens", "copies"))):
             if rows and (row[1] != rows[-1][1] or len(rows) == GROUP_DOCS
                          or (len(rows) + 1) * (total + len(row[3]) // 8) > GROUP_CELLS):
                 yield made(rows)
@@ -197,7 +200,7 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
 
 
 def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the members of two groups."""
+    """Links (a, b) between the members of two groups, and (a, n) for a member with n links there."""
     for batch in batches:
         for i in range(batch.num_rows):
             get = lambda c, kind: np.frombuffer(batch.column(c)[i].as_py(), kind)
@@ -220,16 +223,30 @@ def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (a, m, x), (b, n, y) = tables
             both = np.rint(x @ y.T).astype(np.int64)
             p, q = np.nonzero(100 * both >= PERCENT * (m[:, None] + n[None, :] - both))
+            apart = a[p] != b[q]  # a group also meets itself
+            p, q = p[apart], q[apart]
             left, right = _forest(a[p], b[q])
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64()),
+                                              pa.nulls(len(left), pa.int64())], ["a", "b", "n"])
+            own = batch.column("a_members")[i] == batch.column("b_members")[i]
+            for ids, at, other, members, copies in ((a, p, b[q], "b_members", "b_copies"), (b, q, a[p], "a_members", "a_copies")):
+                members, copies = get(members, np.int64), get(copies, np.int64)
+                order = np.argsort(members)
+                n = np.bincount(at, copies[order[np.searchsorted(members, other, sorter=order)]], len(ids)).astype(np.int64)
+                some = n > 0
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.nulls(int(some.sum()), pa.int64()), pa.array(n[some])],
+                                                 ["a", "b", "n"])
+                if own:
+                    break
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text; other columns are ignored).
+    """(doc_id, n_shingles, component_id, n_links) of every doc_id of ``docs`` (doc_id, text; other columns are ignored).
 
-    Words are runs of non-space characters, A-Z in lower case. ``component_id`` is the smallest doc_id reachable over
-    links. NULL or blank texts have no shingles and no links. Rows without a doc_id are left out; rows that repeat a
-    doc_id count as one document with the shingles of the smallest text. An empty table gives an empty result.
+    Words are runs of non-space characters, A-Z in lower case. ``n_links`` is the number of other documents that are
+    similar to this one, copies included; ``component_id`` is the smallest doc_id reachable over links. NULL or blank
+    texts have no shingles and no links. Rows without a doc_id are left out; rows that repeat a doc_id are compared as
+    documents of their own and have a row each. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text")).where("doc_id is not null")
     bits = bucket_bits(docs)
@@ -238,25 +255,45 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = stage(shared.groupBy("home").applyInArrow(_gather, SETS), "shingle_sets")
 
     same = sets.where("key_low is not null").groupBy("n_shingles", "key_low", "key_high")
-    copies = same.agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    copied = sets.join(copies, ["n_shingles", "key_low", "key_high"]).where("doc_id != a")
-    copied = stage(copied.select("a", F.col("doc_id").alias("b")), "copies")
-    entries = sets.where("tokens is not null").join(copied, F.col("doc_id") == F.col("b"), "left_anti")
+    copies = same.agg(F.min("doc_id").alias("a"), F.count("*").alias("copies")).where("copies > 1")
+    copied = sets.join(copies, ["n_shingles", "key_low", "key_high"])
+    copied = stage(copied.select("a", F.col("doc_id").alias("b"), "copies"), "copies")
+    later, first = copied.where("a != b"), copied.where("a = b").select(F.col("a").alias("first"), "copies")
+    entries = sets.where("tokens is not null").join(later, F.col("doc_id") == F.col("b"), "left_anti")
+    entries = entries.join(first, F.col("doc_id") == F.col("first"), "left").fillna(1, ["copies"])
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = entries.select("doc_id", "least", "n_shingles", "tokens").repartitionByRange(partitions, "least", "doc_id")
+    entries = entries.select("doc_id", "least", "n_shingles", "tokens", "copies").repartitionByRange(partitions, "least", "doc_id")
     groups = stage(entries.sortWithinPartitions("least", "doc_id").mapInArrow(_groups, GROUPS), "groups")
     matrix = groups.mapInArrow(_matrix, "token long, group_id long")
     a, b = matrix.select("token", F.col("group_id").alias("a")), matrix.select("token", F.col("group_id").alias("b"))
     pairs = a.join(b, "token").where("a < b").select("a", "b").distinct()
     pairs = pairs.union(groups.where(F.octet_length("members") > 8).select("group_id", "group_id"))
     for side in "ab":
-        own = groups.select(*(F.col(c).alias(f"{side}_{c}") for c in ("group_id", "members", "sizes", "runs", "tokens")))
+        own = groups.select(*(F.col(c).alias(f"{side}_{c}") for c in ("group_id", "members", "copies", "sizes", "runs", "tokens")))
         pairs = pairs.join(own, F.col(side) == F.col(f"{side}_group_id")).drop(f"{side}_group_id")
-    links = pairs.mapInArrow(_open, "a long, b long").union(copied)
-    found = components(links)
-    return sets.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    links = stage(pairs.mapInArrow(_open, "a long, b long, n long"), "links")
+    found = components(links.where("b is not null").select("a", "b").union(later.select("a", "b")))
+    facts = found.select("node", "component", F.lit(None).cast("long").alias("n_links")).union(
+        _link_counts(links.where("n is not null"), copied))
+    facts = facts.groupBy("node").agg(F.min("component").alias("component"), F.max("n_links").alias("n_links"))
+    return sets.join(facts, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+
+
+def _link_counts(counts: DataFrame, copied: DataFrame) -> DataFrame:
+    """(node, component, n_links): the links of each entry, and for each copy those of its entry and to other copies."""
+    per = counts.groupBy("a").agg(F.sum("n").alias("n"))
+    # A set with very many copies meets them in several tasks.
+    parts = F.ceil(F.col("copies") / COPIES_PER_TASK).cast("int")
+    first = copied.where("a = b").select("a", parts.alias("parts"))
+    spread = per.join(first, "a", "left").select("a", "n", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
+    placed = copied.withColumn("part", F.pmod(F.xxhash64("b"), parts).cast("int"))
+    both = placed.join(spread, ["a", "part"], "left").select(
+        F.col("b").alias("node"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    single = per.join(first, "a", "left_anti").select("a", "n")
+    return both.union(single).select("node", F.lit(None).cast("long"), "n_links")
 
 
 def similarity_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

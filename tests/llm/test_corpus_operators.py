@@ -47,8 +47,11 @@ def docs(spark, texts):
     return spark.createDataFrame([*rows, (None, "no id", None, None, None)], SCHEMA)
 
 
-def test_similar_documents_match_all_pairs(docs, texts):
-    sets = []
+@pytest.mark.parametrize("together", [10_000, 2])
+def test_similar_documents_match_all_pairs(docs, texts, monkeypatch, together):
+    monkeypatch.setattr(similarity_join, "COPIES_PER_TASK", together)
+    monkeypatch.setattr(similarity_join, "GROUP_DOCS", 4 if together == 2 else 256)
+    sets, links = [], [0] * len(texts)
     for text in texts:
         w = words((text or "").lower() if (text or "").isascii() else text)
         sets.append({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
@@ -57,8 +60,10 @@ def test_similar_documents_match_all_pairs(docs, texts):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((part[a], part[b]))
             part = [low if p == high else p for p in part]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similar_documents(docs).collect()}
-    assert found == {i: (len(sets[i]), part[i]) for i in range(len(texts))}
+            links[a] += 1
+            links[b] += 1
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similarity_join.similar_documents(docs).collect()}
+    assert found == {i: (len(sets[i]), part[i], links[i]) for i in range(len(texts))} and max(links) > 5
 
 
 def test_repeated_passages_match_a_scan(docs, texts):
