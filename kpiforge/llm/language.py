@@ -127,9 +127,11 @@ def fit_models(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: in
     """
     known = docs.where("lang is not null and text is not null and length(text) > 0").select(
         "doc_id", "text", "lang", F.xxhash64("doc_id").alias("place"))
-    order = Window.partitionBy("lang").orderBy("place", "doc_id")
-    first = known.select("lang", "doc_id", "place", F.length("text").alias("size"), F.row_number().over(order).alias("n"))
-    first = first.where(F.col("n") <= sample_docs)
+    first = known.select("lang", "doc_id", "place", F.length("text").alias("size"))
+    # Every task sends its first; a round over parts of a language keeps the last one small.
+    for part in ([F.pmod(F.xxhash64("place"), F.lit(64))], []):
+        order = Window.partitionBy("lang", *part).orderBy("place", "doc_id")
+        first = first.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
     so_far = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     picked = first.select("lang", "doc_id", so_far.alias("so_far")).where(F.col("so_far") < sample_chars)
     # At most sample_docs rows a language.

@@ -127,7 +127,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text and others), its text without repeated passages, with n_words and n_removed.
 
     NULL texts stay NULL and have no words. Rows without a doc_id keep their text and are compared with nothing. Rows
-    that repeat both doc_id and text count as one document. Shorter texts than a window stay whole. The smaller doc_id
+    that repeat both doc_id and text count as one document. Where a doc_id names several texts, the places found in one
+    are cut from all of them, so give such rows ids of their own first. Shorter texts than a window stay whole. The smaller doc_id
     keeps a passage that several have. Other columns stay; n_words, n_removed and places are replaced or dropped.
     """
     docs = docs.drop("places", "n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
