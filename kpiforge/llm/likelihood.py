@@ -5,16 +5,16 @@ weight in proportion to 1 / (r + 1), and the weights are then fitted to the word
 probability is the sum over all ways to cut it into pieces, found by a forward recursion in log space. Any byte may also
 be spelled out at a small fixed probability, so every text has one.
 
-Every word of the learning documents is a piece of its own too, as likely as it is common, so the lattice grows with the
-corpus. Words come back within a text: each is drawn from the lattice or repeats an earlier word of its text (a Polya
-urn), so a text's language and topic count without being named.
-
-Beside it stands a word-count baseline whose counts come from all learning documents.
+Two more scores stand beside it. The adapted score also takes whole words of the learning documents, as likely as they are
+common, and lets a word repeat an earlier one of its text (a Polya urn), so it knows the corpus, and a text's language and
+topic count without being named. The base score rests on smoothed word counts of the learning documents alone.
 """
 
 from __future__ import annotations
 
+import math
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,6 +36,10 @@ UNCOVERED = float(np.log(1e-6))
 SPELLED, URN = 0.05, 2000.0
 #: A word used more often than this is common: it is counted ahead, as its uses would outgrow the task of its bucket.
 COMMON = 1_000_000
+#: Words of more bytes are walked one at a time; others together, in tables of at most this many cells.
+LONG, CELLS = 256, 4_000_000
+#: A long word is searched for pieces in blocks of this many bytes.
+BLOCK = 1_000_000
 _SPACE = "▁"
 
 
@@ -92,7 +96,7 @@ def _layers(words: Words, chosen: np.ndarray, pieces: Pieces) -> Iterator[tuple[
     lengths = (words.ends - words.starts)[chosen] + 1
     width = int(lengths.max())
     order = np.argsort(-lengths, kind="stable")
-    table = np.full((len(chosen), width), 32, np.uint64)
+    table = np.full((len(chosen), width), 32, np.uint8)
     for k in range(1, width):
         own = order[:np.searchsorted(-lengths[order], -k, side="left")]
         table[own, k] = words.data[words.starts[chosen[own]] + k - 1]
@@ -109,7 +113,68 @@ def _layers(words: Words, chosen: np.ndarray, pieces: Pieces) -> Iterator[tuple[
 
 
 def word_scores(words: Words, chosen: np.ndarray, pieces: Pieces, counts: np.ndarray | None = None):
-    """Log marginal probability of each chosen word; with ``counts`` also the expected uses of each piece."""
+    """Log marginal probability of each chosen word; with ``counts`` also the expected uses of each piece.
+
+    Words of like length share a table, so memory keeps to the bytes of the words, however long the longest is.
+    """
+    lengths = (words.ends - words.starts)[chosen] + 1
+    total, uses = np.empty(len(chosen)), np.zeros(len(pieces.hashes))
+    doublings = np.ceil(np.log2(lengths)).astype(int)
+    for k in np.unique(doublings):
+        alike = np.flatnonzero(doublings == k)
+        for own in np.array_split(alike, len(alike) if 2**k > LONG else -(-len(alike) * 2**k // CELLS)):
+            count = None if counts is None else counts[own]
+            if 2**k > LONG:
+                word = chosen[own[0]]
+                text = np.append(np.uint8(32), words.data[words.starts[word]:words.ends[word]])
+                total[own], used = _long_score(text, pieces, count)
+            else:
+                total[own], used = _short_scores(words, chosen[own], pieces, count)
+            uses += used
+    return total if counts is None else (total, uses)
+
+
+def _steps(text: np.ndarray, first: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, piece, log weight) of all steps from the BLOCK places after ``first``, by start; piece -1 spells a byte."""
+    value = np.zeros(min(BLOCK, len(text) - first), np.uint64)
+    places = np.arange(first, first + len(value))
+    found = [(places, places + 1, np.full(len(places), -1))]
+    for size in range(1, min(pieces.longest, len(text) - first) + 1):
+        value = value[:len(text) - first - size + 1]
+        value = value * np.uint64(_BASE) + text[first + size - 1:first + size - 1 + len(value)] + np.uint64(1)
+        own, at = pieces.find(value)
+        found.append((first + own, first + own + size, at))
+    starts, ends, at = map(np.concatenate, zip(*found))
+    order = np.argsort(starts, kind="stable")
+    return starts[order], ends[order], at[order], np.where(at < 0, UNCOVERED, pieces.weights[at])[order]
+
+
+def _long_score(text: np.ndarray, pieces: Pieces, count: np.ndarray | None) -> tuple[float, np.ndarray | int]:
+    """The score of one word, given as bytes with its leading space, and the expected uses of the pieces."""
+    def walk(sums: array, origins: np.ndarray, targets: np.ndarray, gains: np.ndarray) -> None:
+        for origin, target, gain in zip(origins.tolist(), targets.tolist(), gains.tolist()):
+            new, old = sums[origin] + gain, sums[target]
+            sums[target] = max(new, old) + math.log1p(math.exp(-abs(new - old)))
+
+    blocks = range(0, len(text), BLOCK)
+    forward = array("d", [0.0]) + array("d", [-math.inf]) * len(text)
+    for first in blocks:
+        starts, ends, _, gains = _steps(text, first, pieces)
+        walk(forward, starts, ends, gains)
+    if count is None:
+        return forward[-1], 0
+    backward = array("d", [-math.inf]) * len(text) + array("d", [0.0])
+    uses, reached, left = np.zeros(len(pieces.hashes)), np.frombuffer(forward), np.frombuffer(backward)
+    for first in reversed(blocks):
+        starts, ends, at, gains = _steps(text, first, pieces)
+        walk(backward, ends[::-1], starts[::-1], gains[::-1])
+        share = np.exp(reached[starts] + gains + left[ends] - forward[-1]) * count
+        uses += np.bincount(at[at >= 0], share[at >= 0], len(uses))
+    return forward[-1], uses
+
+
+def _short_scores(words: Words, chosen: np.ndarray, pieces: Pieces, counts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | int]:
+    """The scores of some words together, and the expected uses of the pieces."""
     lengths = (words.ends - words.starts)[chosen] + 1
     width = int(lengths.max())
     forward = np.full((width + 1, len(chosen)), -np.inf)
@@ -125,7 +190,7 @@ def word_scores(words: Words, chosen: np.ndarray, pieces: Pieces, counts: np.nda
         forward[end, own] = np.logaddexp(forward[end, own], forward[start, own] + gain)
     total = forward[lengths, np.arange(len(chosen))]
     if counts is None:
-        return total
+        return total, 0
     backward = np.full((width + 1, len(chosen)), -np.inf)
     backward[lengths, np.arange(len(chosen))] = 0
     uses = np.zeros(len(pieces.hashes))
@@ -240,7 +305,8 @@ def _shares(doc: np.ndarray, word: np.ndarray, counts: np.ndarray, seen: np.ndar
 _KINDS = {"kind_high": "high", "kind_low": "low", "score_low": "place", "score_high": "place_high"}
 #: What the common words add to a document, as it travels to the document's home.
 _ADDED = {"known": np.uint32, "logs": np.float64, "scores": np.float32}
-SENT = PACKED + "".join(f", {name} binary" for name in (*_KINDS, *_ADDED))
+#: Each document's score under the lattice of pieces travels the same way.
+SENT = PACKED + "".join(f", {name} binary" for name in (*_KINDS, *_ADDED, "lattice"))
 #: Columns that travel spread, and whether as steps: ids, numbers and hashes mostly ascend.
 _SENT_BYTES = {"owners": (np.int64, True), "runs": (np.uint32, False), "high": (np.uint32, False),
                 "place": (np.uint16, True), "kind_high": (np.uint32, True)}
@@ -254,10 +320,12 @@ def _send(bits: int, pieces: Pieces, common: CommonWords, total: int):
             for part in slices(batch):
                 words = find_words(part.column("text"), lower=True)
                 ids, learn = part.column("doc_id").to_numpy(), part.column("learn").to_numpy(zero_copy_only=False)
-                added = [np.zeros(len(ids), kind) for kind in _ADDED.values()]
+                added, lattice = [np.zeros(len(ids), kind) for kind in _ADDED.values()], np.zeros(len(ids))
                 if len(words.hashes):
                     chosen, kind, _ = _distinct(words)
-                    hashes, scores = words.hashes[chosen], word_scores(words, chosen, pieces).astype(np.float32)
+                    hashes, scores = words.hashes[chosen], word_scores(words, chosen, pieces)
+                    lattice = np.bincount(words.owners(), scores[kind], len(ids)) / np.log(10)
+                    scores = scores.astype(np.float32)
                     key, counts = np.unique(words.owners() * len(chosen) + kind, return_counts=True)
                     owner, kind = key // len(chosen), key % len(chosen)
                     often, at = common.find(hashes)
@@ -276,7 +344,7 @@ def _send(bits: int, pieces: Pieces, common: CommonWords, total: int):
                         sent = pack(bucket[kind], owner, ids, learn, counts.astype(np.uint64) << np.uint64(32), number[kind], width=32)
                         for name, column in _KINDS.items():
                             sent = sent.append_column(name, kinds.column(column))
-                        for name in _ADDED:
+                        for name in (*_ADDED, "lattice"):
                             sent = sent.append_column(name, pa.nulls(sent.num_rows, pa.binary()))
                         yield spread_columns(sent, _SENT_BYTES)
                 bucket = -1 - homes(ids, bits)
@@ -288,27 +356,29 @@ def _send(bits: int, pieces: Pieces, common: CommonWords, total: int):
                 for name, values in zip(_ADDED, added):
                     home = home.append_column(name, pa.array([values[r].tobytes() for r in rows] if len(common.hashes) else
                                                              [None] * len(rows), pa.binary()))
+                home = home.append_column("lattice", pa.array([lattice[r].tobytes() for r in rows], pa.binary()))
                 yield spread_columns(home, _SENT_BYTES)
     return run
 
 
-PARTS = "home long, owners binary, known binary, logs binary, scores binary, totals binary, kinds long"
+PARTS = "home long, owners binary, known binary, logs binary, scores binary, totals binary, lattice binary, kinds long"
 _PART_BYTES = {"owners": (np.int64, True), "known": (np.uint32, False), "logs": (np.float64, False),
-                 "scores": (np.float32, False), "totals": (np.uint32, False)}
+                 "scores": (np.float32, False), "totals": (np.uint32, False), "lattice": (np.float64, False)}
 
 
 def _count(bits: int, total: int):
     """Count the words of one bucket in the learning documents, and send each document its share of both scores."""
     def run(key: tuple, table: pa.Table) -> pa.Table:
         table = gather_columns(table, _SENT_BYTES)
-        bucket, made = key[0].as_py(), {k: [] for k in ("home", "owners", "known", "logs", "scores", "totals", "kinds")}
+        bucket, made = key[0].as_py(), {k: [] for k in ("home", "owners", "known", "logs", "scores", "totals", "lattice", "kinds")}
         if bucket < 0:
             owners = joined(table, "owners", np.int64)
-            rows = [(-1 - bucket, owners, None, None, None, joined(table, "sizes", np.uint32), 0)]
+            rows = [(-1 - bucket, owners, None, None, None, joined(table, "sizes", np.uint32),
+                     joined(table, "lattice", np.float64), 0)]
             added = [joined(table, name, kind) for name, kind in _ADDED.items()]
             if len(added[0]):
                 ids, once = np.unique(owners, return_index=True)
-                rows.append((-1 - bucket, ids, *(x[once] for x in added), None, 0))
+                rows.append((-1 - bucket, ids, *(x[once] for x in added), None, None, 0))
         else:
             owners, extra, _, number = unpack(table)
             counts = joined(table, "high", np.uint32).astype(np.int64)
@@ -328,7 +398,7 @@ def _count(bits: int, total: int):
             home = homes(ids, bits)
             order = np.argsort(home, kind="stable")
             cuts = np.flatnonzero(np.append(True, np.diff(home[order]) > 0))
-            rows = [(int(home[o[0]]), ids[o], known[o], logs[o], scores[o], None, 0) for o in np.split(order, cuts[1:])]
+            rows = [(int(home[o[0]]), ids[o], known[o], logs[o], scores[o], None, None, 0) for o in np.split(order, cuts[1:])]
             rows[0] = (*rows[0][:-1], int((seen > 0).sum()))
         for row in rows:
             for name, value in zip(made, row):
@@ -342,7 +412,7 @@ def _collect(table: pa.Table) -> pa.Table:
     table = gather_columns(table, _PART_BYTES)
     whole = table.filter(pc.is_valid(table.column("totals")))
     ids, at = np.unique(joined(whole, "owners", np.int64), return_index=True)
-    totals = joined(whole, "totals", np.uint32)[at]
+    totals, lattice = joined(whole, "totals", np.uint32)[at], joined(whole, "lattice", np.float64)[at]
     part = table.filter(pc.is_valid(table.column("known")))
     place = np.searchsorted(ids, joined(part, "owners", np.int64))
     known = np.bincount(place, joined(part, "known", np.uint32), len(ids))
@@ -352,15 +422,15 @@ def _collect(table: pa.Table) -> pa.Table:
     add = lambda values, last, kind: pa.array([*values.tolist(), last], kind)
     return pa.table({"doc_id": add(ids, None, pa.int64()), "n_words": add(totals, 0, pa.int64()),
                      "n_known": add(known.astype(np.int64), 0, pa.int64()), "logs": add(logs, 0.0, pa.float64()),
-                     "score": add(scores, 0.0, pa.float64()), "kinds": add(np.zeros(len(ids), int), kinds, pa.int64())})
+                     "lattice": add(lattice, 0.0, pa.float64()), "adapted": add(scores, 0.0, pa.float64()), "kinds": add(np.zeros(len(ids), int), kinds, pa.int64())})
 
 
 def text_likelihoods(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document of ``docs`` (doc_id, text, learn).
+    """(doc_id, n_tokens, n_known, train_tokens, base_score, score, adapted_score) of every document of ``docs`` (doc_id, text, learn).
 
     Tokens are words (A-Z in lower case) and one end for each text. Counts come from the rows where ``learn`` is true.
-    ``base_score`` and ``score`` are log10 probabilities under smoothed word counts and under the lattice, whose end
-    costs the share of ends among the learning tokens. NULL and empty texts have only their end. Rows without a doc_id
+    ``base_score``, ``score`` and ``adapted_score`` are log10 probabilities: under smoothed word counts, under the lattice
+    of pieces, and under the lattice with known words and repeats. An end costs its share of the learning tokens in both. NULL and empty texts have only their end. Rows without a doc_id
     are left out, and rows that repeat one count once; only the fit of the pieces takes rows as they come.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("learn", F.lit(False)).cast("int").alias("learn"))
@@ -369,7 +439,7 @@ def text_likelihoods(docs: DataFrame, pieces: Pieces) -> DataFrame:
     bits, common = bucket_bits(docs), common_words(docs)
     parts = docs.mapInArrow(_send(bits, pieces, common, words), SENT).groupBy("bucket").applyInArrow(_count(bits, words), PARTS)
     rows = stage(parts.groupBy("home").applyInArrow(
-        _collect, "doc_id long, n_words long, n_known long, logs double, score double, kinds long"), "word_counts")
+        _collect, "doc_id long, n_words long, n_known long, logs double, lattice double, adapted double, kinds long"), "word_counts")
     rows = rows.join(docs.select("doc_id", "learn").distinct(), "doc_id", "left")
     ends = F.sum(F.coalesce("learn", F.lit(0)))
     totals = rows.agg(ends.alias("ends"), (F.sum(F.when(F.col("learn") == 1, F.col("n_words")).otherwise(0)) + ends).alias("tokens"),
@@ -383,7 +453,8 @@ def text_likelihoods(docs: DataFrame, pieces: Pieces) -> DataFrame:
         "doc_id", n.alias("n_tokens"), (F.col("n_known") + (1 if ends else 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + float(np.log10(ends + 0.5)) - n * scale).alias("base_score"),
-        (F.col("score") + F.col("n_words") * float(np.log10(1 - 10 ** end)) + end).alias("score"))
+        *((F.col(own) + F.col("n_words") * float(np.log10(1 - 10 ** end)) + end).alias(name)
+          for own, name in (("lattice", "score"), ("adapted", "adapted_score"))))
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -392,4 +463,4 @@ def document_likelihoods(spark: SparkSession, tables_dir: str, vocabulary: str |
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", (~held_out).alias("learn"))
     pieces = Pieces.load(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return text_likelihoods(docs, pieces).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                                                 "train_tokens", "base_score", "score")
+                                                 "train_tokens", "base_score", "score", "adapted_score")

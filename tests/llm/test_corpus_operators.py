@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -182,6 +183,27 @@ def test_word_probability_sums_over_all_segmentations():
     assert np.allclose(np.exp(scores), [total(b" abc"), total(b" b"), total(b" xab")])
 
 
+def test_long_words_score_like_short_ones(monkeypatch):
+    pieces = likelihood.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
+    found = likelihood.find_words(pa.array(["the internationalisation of somethingorotherwithoutspaces é x"]))
+    counts = np.arange(1, len(found.hashes) + 1)
+    expected, uses = likelihood.word_scores(found, np.arange(len(counts)), pieces, counts)
+    monkeypatch.setattr(likelihood, "LONG", 0)
+    monkeypatch.setattr(likelihood, "BLOCK", 7)
+    scores, used = likelihood.word_scores(found, np.arange(len(counts)), pieces, counts)
+    assert np.allclose(scores, expected, rtol=1e-12) and np.allclose(used, uses, atol=1e-9)
+
+
+def test_one_unbroken_string_costs_little_memory():
+    pieces = likelihood.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
+    found = likelihood.find_words(pa.array([" ".join(f"w{i}" for i in range(20_000)) + " " + "abcdefghij" * 10_000]))
+    tracemalloc.start()
+    likelihood.word_scores(found, np.arange(20_001), pieces, np.ones(20_001))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300_000_000
+
+
 @pytest.mark.parametrize("common", [likelihood.COMMON, 3, 0])
 def test_likelihoods_match_counts(spark, docs, texts, common, monkeypatch):
     monkeypatch.setattr(likelihood, "COMMON", common)
@@ -214,7 +236,9 @@ def test_likelihoods_match_counts(spark, docs, texts, common, monkeypatch):
         expected = sum(math.log10((counts.get(w, 0) + 0.5) / (n + 0.5 * (v + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), n)
         assert math.isclose(r.base_score, expected, rel_tol=1e-9)
-        assert math.isclose(r.score, urn(own[:-1]), rel_tol=1e-5)
+        assert math.isclose(r.adapted_score, urn(own[:-1]), rel_tol=1e-5)
+        lattice = math.log(end) + sum(math.log((1 - end) * spelled[w]) for w in own[:-1])
+        assert math.isclose(r.score, lattice / math.log(10), rel_tol=1e-9)
 
 
 def test_common_words_stay_out_of_the_buckets(spark, monkeypatch):
