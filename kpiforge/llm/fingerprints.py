@@ -9,6 +9,7 @@ of the blocks, so with one table for each choice of agreeing blocks they meet in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -18,30 +19,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.llm.packing import stage
-from kpiforge.llm.words import find_words, mix, slices
+from kpiforge.llm.words import find_words, mix, pair_hash, short_slices, slices
 
 RADIUS = 3
 #: More blocks make longer keys (64 * (BLOCKS - RADIUS) / BLOCKS bits) and more tables.
 BLOCKS = 6
+#: Up to this many keys of queries (some 30 MB) are sent to every task; more are shuffled.
+BROADCAST_KEYS = 1_000_000
 
 
 def simhash(texts: pa.Array) -> np.ndarray:
-    """The 64-bit fingerprint of each text; a text without words has 0."""
-    words = find_words(texts, lower=True)
-    at, pairs = words.windows(2)
-    owner = np.concatenate([words.owners(), words.owners()[at]])
-    hashes = np.concatenate([mix(words.hashes, 3), pairs])
-    weight = np.concatenate([np.clip((words.ends - words.starts) // 4, 1, 3), np.full(len(pairs), 3)]).astype(np.int8)
-    order = np.argsort(owner, kind="stable")
-    owner, hashes, weight = owner[order], hashes[order], weight[order]
-    out = np.zeros(len(texts), np.uint64)
-    if len(owner):
+    """The 64-bit fingerprint of each text; a text without words has 0. Votes are summed a few megabytes of text at a time."""
+    sums = np.zeros((len(texts), 64), np.int64)
+    before, last = -1, np.uint64(0)  # the text and hash of the last word so far: a text may go on in the next slice
+    for places, part in short_slices(texts):
+        words = find_words(part, lower=True)
+        if not len(words.hashes):
+            continue
+        text = places[words.owners()]
+        at, pairs = words.windows(2)
+        owner, hashes = np.concatenate([text, text[at]]), np.concatenate([mix(words.hashes, 3), pairs])
+        weight = np.concatenate([np.clip((words.ends - words.starts) // 4, 1, 3), np.full(len(pairs), 3)]).astype(np.int8)
+        if text[0] == before:
+            joint = pair_hash(last, words.hashes[0])
+            owner, hashes, weight = np.append(owner, before), np.append(hashes, joint), np.append(weight, np.int8(3))
+        before, last = text[-1], words.hashes[-1]
+        order = np.argsort(owner, kind="stable")
+        owner, hashes, weight = owner[order], hashes[order], weight[order]
         bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").view(np.int8)
-        votes = (2 * bits - 1) * weight[:, None]
         heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        sums = np.add.reduceat(votes, heads, axis=0, dtype=np.int32)
-        out[owner[heads]] = np.packbits(sums > 0, axis=1, bitorder="little").view("<u8")[:, 0]
-    return out
+        sums[owner[heads]] += np.add.reduceat((2 * bits - 1) * weight[:, None], heads, axis=0, dtype=np.int64)
+    return np.packbits(sums > 0, axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -87,7 +95,10 @@ def near_fingerprints(index: DataFrame, queries: DataFrame, radius: int = RADIUS
     index. All matches are found, whatever their number.
     """
     side = lambda df: df.select("fingerprint").dropna().distinct().select("fingerprint", _tables("fingerprint", radius, blocks))
-    found = side(queries).withColumnRenamed("fingerprint", "query").join(side(index), "table")
+    probes = side(queries).withColumnRenamed("fingerprint", "query")
+    # Spark judges the queries before they are repeated for every table, so their size is checked here.
+    few = queries.select("fingerprint").distinct().count() * math.comb(blocks, radius) <= BROADCAST_KEYS
+    found = side(index).join(F.broadcast(probes) if few else probes.hint("merge"), "table")
     apart = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
     return found.where(apart <= radius).select("query", "fingerprint").distinct()
 

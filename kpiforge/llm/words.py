@@ -35,6 +35,11 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pair_hash(first: np.uint64, second: np.uint64) -> np.uint64:
+    """The hash that ``Words.windows(2)`` gives two neighbouring words."""
+    return mix(np.array([first]) * _BASE + second, 1)[0]
+
+
 @dataclass
 class Words:
     """Words of several texts, in order. Word w of text t is ``first[t] + w``; starts and ends are byte places."""

@@ -136,6 +136,26 @@ def test_fingerprint_search_finds_all_within_radius(spark):
     assert same[0] == same[1] and same[2] == same[3] == 0
 
 
+def test_fingerprints_are_signs_of_weighted_votes(texts, monkeypatch):
+    made = fingerprints.simhash(pa.array(texts))
+    for text, found in zip(texts, made):
+        split, votes = likelihood.find_words(pa.array([text]), lower=True), [0] * 64
+        terms = [(int(h), min(3, max(1, int(n) // 4))) for h, n in zip(fingerprints.mix(split.hashes, 3), split.ends - split.starts)]
+        terms += [(int(h), 3) for h in split.windows(2)[1]]
+        for h, weight in terms:
+            votes = [v + (weight if h >> k & 1 else -weight) for k, v in enumerate(votes)]
+        assert int(found) == sum(1 << k for k, v in enumerate(votes) if v > 0)
+    monkeypatch.setattr("kpiforge.llm.words.SLICE_BYTES", 50)
+    assert (fingerprints.simhash(pa.array(texts)) == made).all()
+
+
+def test_many_queries_find_the_same_fingerprints(spark, monkeypatch):
+    table = spark.createDataFrame([(k * 5,) for k in range(60)], "fingerprint long")
+    few = {tuple(r) for r in fingerprints.near_fingerprints(table, table).collect()}
+    monkeypatch.setattr(fingerprints, "BROADCAST_KEYS", 0)
+    assert few == {tuple(r) for r in fingerprints.near_fingerprints(table, table).collect()}
+
+
 def test_toxicity_finds_misspelled_terms_and_spares_quotes(spark):
     draw = random.Random(1)
     plain = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(30))
