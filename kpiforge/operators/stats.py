@@ -124,27 +124,21 @@ def standardize(df: DataFrame, columns: Sequence[str], prefix: str = "z_", keep:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows, as (x, y, correlation).
 
-    NULL where either side is constant; the diagonal is 1 otherwise. Each row
-    is expanded into its (pair, x, y) values and one grouped aggregate, partial
-    per task, computes the co-moments of all pairs.
+    NULL where either side is constant; the diagonal is 1 otherwise. One aggregate over the rows as they are keeps the
+    co-moments of all pairs at once.
     """
     columns = list(columns)
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    expanded = df.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.col(columns[i]).cast("double").alias("x"),
-                 F.col(columns[j]).cast("double").alias("y"))
-        for k, (i, j) in enumerate(pairs)])).alias("p")).select("p.*")
-    moments = expanded.groupBy("k").agg(F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
-                                        F.regr_syy("y", "x").alias("syy"))
-    names = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"))
-                      for k, (i, j) in enumerate(pairs)])
-    pair_names = df.sparkSession.range(1).select(F.inline(names))
+    value = [F.col(c).cast("double") for c in columns]
+    moments = df.agg(F.array(*[
+        F.struct(F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"), F.regr_sxy(value[j], value[i]).alias("sxy"),
+                 F.regr_sxx(value[j], value[i]).alias("sxx"), F.regr_syy(value[j], value[i]).alias("syy"))
+        for i, j in pairs]).alias("pairs")).select(F.inline("pairs"))
     sxy, sxx, syy = F.col("sxy"), F.col("sxx"), F.col("syy")
     corr = (F.when((F.col("x") == F.col("y")) & (sxx > 0), F.lit(1.0))
             .when((F.col("x") != F.col("y")) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy))))
-    upper = F.broadcast(pair_names).join(moments, "k", "left").select("x", "y", corr.alias("correlation"))
-    lower = upper.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "correlation")
-    return upper.unionByName(lower)
+    sides = F.array(F.struct("x", "y"), F.when(F.col("x") != F.col("y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y"))))
+    return moments.select(corr.alias("correlation"), F.explode(F.array_compact(sides)).alias("side")).select("side.*", "correlation")
 
 
 def box_stats(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -191,13 +185,22 @@ def two_proportion_summary(df: DataFrame, arm: str, converted: str, control: str
     s = df.where(a.isin(control, treatment)).agg(
         F.count_if(a == control).cast("long").alias("n_control"),
         F.count_if(a == treatment).cast("long").alias("n_treatment"),
-        F.coalesce(F.sum(F.when(a == control, y)), F.lit(0.0)).alias("__x1"),
-        F.coalesce(F.sum(F.when(a == treatment, y)), F.lit(0.0)).alias("__x2"))
+        F.coalesce(F.sum(F.when(a == control, y)), F.lit(0.0)).alias("x_control"),
+        F.coalesce(F.sum(F.when(a == treatment, y)), F.lit(0.0)).alias("x_treatment"))
+    return two_proportion_tests(s, z_crit)
+
+
+def two_proportion_tests(s: DataFrame, z_crit: float = 1.96) -> DataFrame:
+    """The test and interval of ``two_proportion_summary`` for every row of counts.
+
+    ``n_control`` and ``n_treatment`` count the users of a row, ``x_control`` and ``x_treatment`` those who converted;
+    the latter two are replaced by the results.
+    """
     n1, n2 = F.col("n_control").cast("double"), F.col("n_treatment").cast("double")
-    s = (s.withColumn("p_control", F.try_divide(F.col("__x1"), n1))
-         .withColumn("p_treatment", F.try_divide(F.col("__x2"), n2)))
+    s = (s.withColumn("p_control", F.try_divide(F.col("x_control"), n1))
+         .withColumn("p_treatment", F.try_divide(F.col("x_treatment"), n2)))
     p1, p2 = F.col("p_control"), F.col("p_treatment")
-    pooled = F.try_divide(F.col("__x1") + F.col("__x2"), n1 + n2)
+    pooled = F.try_divide(F.col("x_control") + F.col("x_treatment"), n1 + n2)
     se_pooled = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
     s = s.withColumn("z", F.try_divide(p2 - p1, se_pooled))
     s = s.withColumn("p_value", normal_two_sided_p(F.col("z")))
@@ -207,7 +210,7 @@ def two_proportion_summary(df: DataFrame, arm: str, converted: str, control: str
          .withColumn("ci_low", F.col("lift") - F.lit(z_crit) * se)
          .withColumn("ci_high", F.col("lift") + F.lit(z_crit) * se)
          .withColumn("relative_lift", F.try_divide(F.col("lift"), p1)))
-    return s.drop("__x1", "__x2")
+    return s.drop("x_control", "x_treatment")
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: Column, c: float = 1.0,

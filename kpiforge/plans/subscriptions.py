@@ -208,6 +208,31 @@ def ltv_by_plan(cleaned: DataFrame, obs_end=OBS_END) -> DataFrame:
     return per.withColumn("ltv_rank", F.row_number().over(order).cast("int"))
 
 
+def value_curve(cleaned: DataFrame, obs_end=OBS_END) -> DataFrame:
+    """Per plan and month since signup: customers at risk, churned, share surviving and revenue expected up to then.
+
+    Survival is the product of the months' kept shares (Kaplan-Meier): customers who are still active when the
+    observation ends leave ``at_risk`` without counting as churned. Unlike one constant churn rate, the curve shows
+    when customers leave. Plans run up to their longest tenure, months in which nobody leaves included.
+    """
+    mrr = F.col("mrr").cast("decimal(28,12)")
+    tenures = censor_churn(cleaned, obs_end).groupBy("plan", exposure_months(obs_end).alias("tenure")).agg(
+        F.count("*").alias("rows"), F.count("churn_date").alias("churned"), F.sum(mrr).alias("mrr"), F.count("mrr").alias("paying"))
+    # From here on a plan has one row per month at most.
+    plan, order = Window.partitionBy("plan"), Window.partitionBy("plan").orderBy("tenure")
+    rest = order.rowsBetween(0, Window.unboundedFollowing)
+    steps = tenures.select(
+        "plan", "tenure", "churned", F.sum("rows").over(rest).alias("at_risk"),
+        (F.sum("mrr").over(plan).cast("double") / F.sum("paying").over(plan)).alias("mean_mrr"),
+        F.lag("tenure", 1, 0).over(order).alias("before")).withColumn("month", F.explode(F.sequence(F.col("before") + 1, F.col("tenure"))))
+    churned = F.when(F.col("month") == F.col("tenure"), F.col("churned")).otherwise(F.lit(0).cast("long"))
+    months = Window.partitionBy("plan").orderBy("month")
+    kept = steps.withColumn("churned", churned).withColumn(
+        "survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(months))
+    before = F.coalesce(F.sum("survival").over(months.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    return kept.select("plan", "month", "at_risk", "churned", "survival", (F.col("mean_mrr") * (1 + before)).alias("cumulative_value"))
+
+
 def ltv_report(ltv: DataFrame) -> DataFrame:
     """LTV table rounded for publication: money 2 places, churn 4, lifetime 1."""
     return ltv.select("plan", round_half_even("avg_mrr", 2).alias("avg_mrr"),
@@ -384,3 +409,7 @@ def run_subscription_hazard_score(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_subscription_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_profile(_cleaned(spark, tables_dir))
+
+
+def run_subscription_value_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return value_curve(_cleaned(spark, tables_dir))

@@ -10,7 +10,7 @@ from tests.compare import assert_same
 
 MODULES = [importlib.import_module(f"kpiforge.plans.{m}")
            for m in ("storefront", "orders", "attrition", "marketing", "experiments", "subscriptions", "campaigns", "price_ledger",
-                     "recurring_revenue")]
+                     "recurring_revenue", "acquisition")]
 JOBS = {name: getattr(m, f"run_{name}") for m in MODULES for name in available() if hasattr(m, f"run_{name}")}
 
 
