@@ -48,7 +48,7 @@ def simhash(texts: pa.Array) -> np.ndarray:
         owner, hashes, weight = owner[order], hashes[order], weight[order]
         bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").view(np.int8)
         heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        sums[owner[heads]] += np.add.reduceat((2 * bits - 1) * weight[:, None], heads, axis=0, dtype=np.int64)
+        sums[owner[heads]] += np.add.reduceat((2 * bits - 1) * weight[:, None], heads, axis=0, dtype=np.int32)
     return np.packbits(sums > 0, axis=1, bitorder="little").view("<u8")[:, 0]
 
 
