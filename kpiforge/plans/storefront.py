@@ -357,7 +357,8 @@ def _cohort_cells(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     # Distinct (buyer, month) first: repeat orders, and a single account holding a
     # large share of all rows, collapse map-side before the join to shoppers.
     buyer_months = orders.select("customer_id", month_start("order_date").alias("__order_month")).distinct()
-    joined = buyer_months.join(shoppers.select("customer_id", "signup_date"), "customer_id")
+    # Two columns of millions of shoppers are a small file but a large hash table, so the join is never a broadcast.
+    joined = buyer_months.join(shoppers.select("customer_id", "signup_date").hint("merge"), "customer_id")
     return joined.select(
         "customer_id",
         month_start("signup_date").alias("cohort_month"),

@@ -56,6 +56,13 @@ def test_activity_retention_divides_by_base_offset_buyers(spark):
     assert sized == {0: 0.25, 1: 0.5}
 
 
+@pytest.mark.parametrize("job", [storefront.activity_retention])
+def test_shoppers_are_not_sent_whole_to_every_task(spark, job):
+    plan = plan_text(job(storefront.read_purchases(spark, tables()), storefront.read_shoppers(spark, tables())))
+    joins = [line for line in plan.splitlines() if "Join [customer_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def subs_rows(spark, rows):
     # Made-up subscription rows for the test.
     full = [(f"S{i}", s, "Basic", "Organic", m, 5.0, 1, None, c, c is not None) for i, (s, c, m) in enumerate(rows)]
