@@ -56,7 +56,7 @@ def test_activity_retention_divides_by_base_offset_buyers(spark):
     assert sized == {0: 0.25, 1: 0.5}
 
 
-@pytest.mark.parametrize("job", [storefront.activity_retention])
+@pytest.mark.parametrize("job", [storefront.activity_retention, storefront.activity_retention_by_cohort_size])
 def test_shoppers_are_not_sent_whole_to_every_task(spark, job):
     plan = plan_text(job(storefront.read_purchases(spark, tables()), storefront.read_shoppers(spark, tables())))
     joins = [line for line in plan.splitlines() if "Join [customer_id" in line]
